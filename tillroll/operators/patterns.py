@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 1 << 20
 OVERSAMPLE = 32
+# Values per log-scale range: ranges are 1/1024 of a value wide, so a range of
+# cent amounts below $10,000 holds at most 1,000 distinct values.
+LOG_RANGES_PER_E = 1024.0
 _HASH_SPACE = 1 << 30
 
 
@@ -37,6 +40,14 @@ def _hash01(cols: list[str]) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(_HASH_SPACE)) / float(_HASH_SPACE)
 
 
+def fits_one_task(df: DataFrame, rows: int = ROWS_PER_RANGE) -> bool:
+    """True when ``df`` has at most ``rows`` rows, so any window over it is bounded.
+
+    Runs one small job; it reads at most ``rows + 1`` rows of the result.
+    """
+    return df.limit(rows + 1).count() <= rows
+
+
 def range_index(key: Column, bounds: Column) -> Column:
     """Number of elements of the sorted array ``bounds`` that are smaller than ``key``."""
     size = F.size(bounds)
@@ -61,6 +72,8 @@ def global_position(df: DataFrame, order_by: list[Column | str], name: str = "po
     ``order_by`` must be ascending and make rows unique (add the row key as the
     last column); negate a numeric column to sort it descending.
     """
+    if fits_one_task(df, rows_per_range):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
     keys = [f"_k{i}" for i in range(len(order_by))]
     base = df.withColumns({k: _as_col(c) for k, c in zip(keys, order_by)})
     key = F.struct(*[F.col(k) for k in keys])
@@ -96,6 +109,8 @@ def ntile(df: DataFrame, order_by: list[Column | str], tiles: int, name: str,
     Same result as SQL ``NTILE``: with n rows, q = n div tiles and r = n mod tiles,
     the first r tiles hold q + 1 rows and the rest q.
     """
+    if fits_one_task(df, rows_per_range):
+        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
     pos_name = f"_{name}_pos"
     ranked = global_position(df, order_by, pos_name, rows_per_range)
     n = ranked.agg(F.count(F.lit(1)).alias("_ntile_n"))
@@ -116,6 +131,9 @@ def rank_within(df: DataFrame, group_by: list[str], order_by: list[Column | str]
     A group may hold any share of the rows: positions come from the global
     order of (group, order), and each group's first position is an aggregate.
     """
+    if fits_one_task(df, rows_per_range):
+        w = Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by])
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     pos_name = f"_{name}_pos"
     ranked = global_position(df, [*group_by, *order_by], pos_name, rows_per_range)
     ranked = ranked.withColumn("_grp", F.struct(*[F.col(c) for c in group_by]))
@@ -130,53 +148,56 @@ def _ceil_fraction(n: Column, q: Fraction) -> Column:
     return F.floor((n * q.numerator + (q.denominator - 1)) / q.denominator).cast("bigint")
 
 
+def log_range(v: Column) -> Column:
+    """A range number that never decreases as ``v`` grows: about 1,024 ranges per
+    factor e on each side of zero, and zero alone in range 0."""
+    x = v.cast("double")
+    offset = F.lit(800_000)
+    up = F.floor(F.log(F.abs(x)) * F.lit(LOG_RANGES_PER_E)) + offset + 1
+    return F.when(x > 0, up).when(x < 0, -up).otherwise(F.lit(0)).cast("bigint")
+
+
 def quantile_disc(df: DataFrame, group_by: list[str], value: str, q: float | Fraction,
                   name: str = "quantile", count_name: str | None = None,
-                  values_per_range: int = 1 << 16) -> DataFrame:
+                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Exact discrete quantile per group: the smallest value v with at least a
     share q of the group's non-NULL values <= v.
 
     Returns one row per group that has a non-NULL value: the group columns,
     ``name`` and, if ``count_name`` is given, the number of non-NULL values.
-    Only the distinct values of one value range of each group are ever sorted
-    together, so a group of any size is handled by many tasks.
+
+    Large inputs are split on a value scale first: each group's values are
+    counted per log-scale range (a partial aggregate), the range holding the
+    target rank is found from those counts, and only that range's distinct
+    values are sorted.  A group of any size is therefore spread over many tasks.
     """
     q = Fraction(q).limit_denominator(1_000_000)
     g = "_grp"
-    gkey = F.struct(*[F.col(c) for c in group_by]) if group_by else F.lit(0)
-    hist = (df.where(F.col(value).isNotNull())
-            .select(gkey.alias(g), F.col(value).alias("_v"))
-            .groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    stats = (hist.groupBy(g).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_nd"))
-             .withColumn("_ranges", F.greatest(F.lit(1), F.ceil(F.col("_nd") / F.lit(values_per_range))))
-             .withColumn("_rate", F.least(F.lit(1.0), F.lit(float(OVERSAMPLE)) * F.col("_ranges") / F.col("_nd"))))
-
-    sample = (hist.join(stats, g).where((F.col("_ranges") > 1) & (_hash01(["_v"]) < F.col("_rate")))
-              .select(g, "_v", "_ranges"))
+    gkey = F.struct(*[F.col(c) for c in group_by]) if group_by else F.struct(F.lit(0).alias("_all"))
+    rows = df.where(F.col(value).isNotNull()).select(gkey.alias(g), F.col(value).alias("_v"))
     per_group = Window.partitionBy(g)
-    sample = (sample.withColumn("_rn", F.row_number().over(per_group.orderBy("_v")))
-              .withColumn("_m", F.count(F.lit(1)).over(per_group))
-              .withColumn("_step", F.ceil(F.col("_m") / F.col("_ranges"))))
-    bounds = (sample.where((F.col("_rn") % F.col("_step") == 0) & (F.col("_rn") < F.col("_m")))
-              .groupBy(g).agg(F.array_sort(F.collect_list("_v")).alias("_bounds")))
-
-    ranged = (hist.join(bounds, g, "left")
-              .withColumn("_range", F.when(F.col("_bounds").isNull(), F.lit(0))
-                          .otherwise(range_index(F.col("_v"), F.col("_bounds"))))
-              .drop("_bounds"))
-    per_range = ranged.groupBy(g, "_range").agg(F.sum("_c").alias("_rc"))
-    running = F.sum("_rc").over(per_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    target = (per_range.join(stats.select(g, "_n"), g)
-              .withColumn("_k", _ceil_fraction(F.col("_n"), q))
-              .withColumn("_through", running)
-              .withColumn("_before", F.col("_through") - F.col("_rc"))
-              .where((F.col("_before") < F.col("_k")) & (F.col("_through") >= F.col("_k")))
-              .select(g, "_range", "_before", "_k", "_n"))
-    in_range = ranged.join(target, [g, "_range"])
-    cum = F.col("_before") + F.sum("_c").over(per_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    picked = (in_range.withColumn("_cum", cum)
-              .groupBy(g).agg(F.min(F.when(F.col("_cum") >= F.col("_k"), F.col("_v"))).alias(name),
-                              F.max("_n").alias("_n")))
+    upto = Window.unboundedPreceding, Window.currentRow
+
+    if fits_one_task(df, rows_per_range):
+        hist = rows.groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        target = (hist.withColumn("_n", F.sum("_c").over(per_group))
+                  .withColumn("_k", _ceil_fraction(F.col("_n"), q))
+                  .withColumn("_cum", F.sum("_c").over(per_group.orderBy("_v").rowsBetween(*upto))))
+    else:
+        ranged = rows.withColumn("_range", log_range(F.col("_v")))
+        counts = ranged.groupBy(g, "_range").agg(F.count(F.lit(1)).alias("_rc"))
+        chosen = (counts.withColumn("_n", F.sum("_rc").over(per_group))
+                  .withColumn("_k", _ceil_fraction(F.col("_n"), q))
+                  .withColumn("_through", F.sum("_rc").over(per_group.orderBy("_range").rowsBetween(*upto)))
+                  .withColumn("_before", F.col("_through") - F.col("_rc"))
+                  .where((F.col("_before") < F.col("_k")) & (F.col("_through") >= F.col("_k")))
+                  .select(g, "_range", "_before", "_k", "_n"))
+        hist = (ranged.join(chosen.select(g, "_range"), [g, "_range"], "left_semi")
+                .groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+        target = (hist.join(chosen.drop("_range"), g)
+                  .withColumn("_cum", F.col("_before") + F.sum("_c").over(per_group.orderBy("_v").rowsBetween(*upto))))
+    picked = target.groupBy(g).agg(F.min(F.when(F.col("_cum") >= F.col("_k"), F.col("_v"))).alias(name),
+                                   F.max("_n").alias("_n"))
     cols = [F.col(f"{g}.{c}").alias(c) for c in group_by] + [F.col(name)]
     if count_name:
         cols.append(F.col("_n").cast("bigint").alias(count_name))
