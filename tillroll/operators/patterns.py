@@ -65,19 +65,17 @@ def range_index(key: Column, bounds: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), steps), init, step)["lo"]
 
 
-def global_position(df: DataFrame, order_by: list[Column | str], name: str = "position",
-                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the order ``order_by``.
+def key_ranges(df: DataFrame, order_by: list[Column | str],
+               rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, list[str]]:
+    """Add ``_range``: contiguous ranges of the order ``order_by`` holding about
+    ``rows_per_range`` rows each, plus the sort keys as ``_k0``, ``_k1``, ...
 
-    ``order_by`` must be ascending and make rows unique (add the row key as the
-    last column); negate a numeric column to sort it descending.
+    Returns the frame and the key column names.  Range boundaries come from a
+    hash-based sample of the keys, so they depend only on the data.
     """
-    if fits_one_task(df, rows_per_range):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
     keys = [f"_k{i}" for i in range(len(order_by))]
     base = df.withColumns({k: _as_col(c) for k, c in zip(keys, order_by)})
     key = F.struct(*[F.col(k) for k in keys])
-
     stats = (base.agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_ranges", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_range))))
              .withColumn("_rate", F.least(F.lit(1.0), F.lit(float(OVERSAMPLE)) * F.col("_ranges") / F.col("_n"))))
@@ -89,8 +87,22 @@ def global_position(df: DataFrame, order_by: list[Column | str], name: str = "po
               .withColumn("_step", F.ceil(F.col("_m") / F.col("_ranges"))))
     bounds = (sample.where((F.col("_rn") % F.col("_step") == 0) & (F.col("_rn") < F.col("_m")))
               .agg(F.array_sort(F.collect_list(F.struct(*[F.col(k) for k in keys]))).alias("_bounds")))
+    ranged = (base.crossJoin(F.broadcast(bounds)).withColumn("_range", range_index(key, F.col("_bounds")))
+              .drop("_bounds"))
+    return ranged, keys
 
-    ranged = base.crossJoin(F.broadcast(bounds)).withColumn("_range", range_index(key, F.col("_bounds"))).drop("_bounds")
+
+def global_position(df: DataFrame, order_by: list[Column | str], name: str = "position",
+                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the order ``order_by``.
+
+    ``order_by`` must be ascending and make rows unique (add the row key as the
+    last column); negate a numeric column to sort it descending.
+    """
+    if fits_one_task(df, rows_per_range):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
+    ranged, keys = key_ranges(df, order_by, rows_per_range)
+    whole = Window.partitionBy()
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(
         "_offset",
