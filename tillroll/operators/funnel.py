@@ -25,26 +25,29 @@ def funnel_sessions(sessions: DataFrame) -> DataFrame:
                            label.alias("where_they_left"))
 
 
-FUNNEL_MEASURES = [
-    ("1. Sessions", F.lit(True)),
-    ("2. Viewed a department", F.col("reached_department")),
-    ("3. Viewed a product", F.col("reached_product")),
-    ("4. Added to cart", F.col("reached_cart")),
-    ("5. Purchased", F.col("reached_purchase")),
-    ("CHECK: product without department", F.col("reached_product") & ~F.col("reached_department")),
-    ("CHECK: cart without product", F.col("reached_cart") & ~F.col("reached_product")),
-    ("CHECK: purchase without cart", F.col("reached_purchase") & ~F.col("reached_cart")),
-    ("CHECK: purchase without department", F.col("reached_purchase") & ~F.col("reached_department")),
-    ("CHECK: longer than 8 hours", F.col("session_seconds") > 28800),
-]
+def funnel_measures() -> list:
+    """(measure, condition) pairs of the funnel reach report."""
+    return [
+        ("1. Sessions", F.lit(True)),
+        ("2. Viewed a department", F.col("reached_department")),
+        ("3. Viewed a product", F.col("reached_product")),
+        ("4. Added to cart", F.col("reached_cart")),
+        ("5. Purchased", F.col("reached_purchase")),
+        ("CHECK: product without department", F.col("reached_product") & ~F.col("reached_department")),
+        ("CHECK: cart without product", F.col("reached_cart") & ~F.col("reached_product")),
+        ("CHECK: purchase without cart", F.col("reached_purchase") & ~F.col("reached_cart")),
+        ("CHECK: purchase without department", F.col("reached_purchase") & ~F.col("reached_department")),
+        ("CHECK: longer than 8 hours", F.col("session_seconds") > 28800),
+    ]
 
 
 def funnel_reach(funnel: DataFrame) -> DataFrame:
     """Ten measures in one pass over the sessions, then unpivoted."""
-    counts = funnel.agg(*[F.count_if(cond).alias(f"m{i}") for i, (_, cond) in enumerate(FUNNEL_MEASURES)])
+    measures = funnel_measures()
+    counts = funnel.agg(*[F.count_if(cond).alias(f"m{i}") for i, (_, cond) in enumerate(measures)])
     tall = counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("measure"), F.col(f"m{i}").alias("sessions"))
-        for i, (name, _) in enumerate(FUNNEL_MEASURES)])).alias("_m"), F.col("m0").alias("_all"))
+        for i, (name, _) in enumerate(measures)])).alias("_m"), F.col("m0").alias("_all"))
     return tall.select(F.col("_m.measure").alias("measure"), F.col("_m.sessions").cast("bigint").alias("sessions"),
                        pct(F.col("_m.sessions"), F.col("_all"), 1).alias("pct_of_all_sessions"))
 

@@ -205,7 +205,10 @@ def data_quality_report(raw, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
     parts = [dq_referential(raw), dq_unique_keys(raw), dq_header_lines(raw), dq_timestamps(raw),
              dq_future_rows(raw, cfg), dq_money(raw), dq_dimension_drift(raw), dq_country_values(raw),
              dq_null_dimensions(raw), dq_purchase_tieout(raw)]
-    report = reduce(DataFrame.unionByName, parts)
+    return order_report(reduce(DataFrame.unionByName, parts))
+
+
+def order_report(report: DataFrame) -> DataFrame:
     sev = F.when(F.col("severity") == BLOCKER, 1).when(F.col("severity") == WATCH, 2).otherwise(3)
     return report.orderBy(sev, F.col("failing_rows").desc(), "check_name")
 

@@ -6,7 +6,15 @@ Timestamps carry no time zone.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 RAW_DDL = {
     "users": (
@@ -44,7 +52,21 @@ RAW_DDL = {
 
 RAW_TABLES = tuple(RAW_DDL)
 
-RAW_SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in RAW_DDL.items()}
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(), "double": DoubleType(), "string": StringType(), "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """Build a schema from 'name type, ...' without needing a running session."""
+    fields = []
+    for item in ddl.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], nullable=True))
+    return StructType(fields)
+
+
+RAW_SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in RAW_DDL.items()}
 
 # Tables that have a creation time, for load manifests and date profiles.
 CREATED_AT_TABLES = ("users", "order_headers", "order_items", "inventory_items", "web_events")
