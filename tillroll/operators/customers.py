@@ -67,7 +67,8 @@ def first_two_orders(net: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_by_cohort(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF,
-                              windows: tuple[int, int, int] = (90, 180, 365)) -> DataFrame:
+                              windows: tuple[int, int, int] = (90, 180, 365),
+                              rows_bound: int | None = None) -> DataFrame:
     """Share of each first-purchase year buying again within 90, 180 and 365 days,
     counting only customers whose window is fully observed."""
     net = net_sales(items)
@@ -92,7 +93,7 @@ def repeat_purchase_by_cohort(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF,
         F.sum(F.when(obs[year_days], F.coalesce(F.col("_rev12"), F.lit(0).cast("decimal(28,2)")))).alias("_rev_full"),
     )
     medians = quantile_disc(t.where(obs[year_days] & (F.col("_gap") <= year_days)), ["cohort_year"], "_gap",
-                            0.5, "median_days_to_second_order")
+                            0.5, "median_days_to_second_order", rows_bound=rows_bound)
     names = ("repeat_by_month_3_pct", "repeat_by_month_6_pct", "repeat_by_month_12_pct")
     return agg.join(medians, "cohort_year", "left").select(
         "cohort_year",
@@ -156,16 +157,17 @@ def buyer_profile(items: DataFrame) -> DataFrame:
     return per_user.where(F.col("frequency_orders") > 0)
 
 
-def rfm_segments(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, tiles: int = 5) -> DataFrame:
+def rfm_segments(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, tiles: int = 5,
+                 rows_bound: int | None = None) -> DataFrame:
     """Quintile scores over all buyers and a named segment with campaign priority.
 
     The three tilings are distributed rankings over the whole buyer base.
     """
     buyers = buyer_profile(items).withColumn(
         "recency_days", F.datediff(F.lit(cfg.as_of_date), F.col("last_order_date")).cast("bigint"))
-    scored = ntile(buyers, [-F.col("recency_days"), F.col("user_id")], tiles, "r_score")
-    scored = ntile(scored, [F.col("frequency_orders"), F.col("last_order_date"), F.col("user_id")], tiles, "f_score")
-    scored = ntile(scored, [F.col("_rev"), F.col("user_id")], tiles, "m_score")
+    scored = ntile(buyers, [-F.col("recency_days"), F.col("user_id")], tiles, "r_score", rows_bound=rows_bound)
+    scored = ntile(scored, [F.col("frequency_orders"), F.col("last_order_date"), F.col("user_id")], tiles, "f_score", rows_bound=rows_bound)
+    scored = ntile(scored, [F.col("_rev"), F.col("user_id")], tiles, "m_score", rows_bound=rows_bound)
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = rfm_segment_rule(r, f, m)
     priority = None
@@ -248,7 +250,7 @@ def customer_value_curve(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, months: in
     )
 
 
-def clv_summary(curve: DataFrame, cac_ratio: float = 0.7) -> DataFrame:
+def clv_summary(curve: DataFrame, cac_ratio: float = 0.7, rows_bound: int | None = None) -> DataFrame:
     """Average lifetime value by months since first purchase, over observed months."""
     obs = curve.where(F.col("is_observed"))
     agg = obs.groupBy(F.col("month_index").alias("months_since_first_purchase")).agg(
@@ -259,7 +261,8 @@ def clv_summary(curve: DataFrame, cac_ratio: float = 0.7) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
     )
     medians = quantile_disc(obs.withColumnRenamed("month_index", "months_since_first_purchase"),
-                            ["months_since_first_purchase"], "cumulative_gross_margin", 0.5, "median_cumulative_margin")
+                            ["months_since_first_purchase"], "cumulative_gross_margin", 0.5, "median_cumulative_margin",
+                            rows_bound=rows_bound)
     mean_margin = ratio(F.col("_margin"), F.col("_rows"))
     everyone = Window.partitionBy()
     avg_margin = rnd(mean_margin, 2)

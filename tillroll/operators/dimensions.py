@@ -111,10 +111,11 @@ def customer_monthly_state(users: DataFrame, items: DataFrame, cfg: AsOf = DEFAU
     )
 
 
-def vip_threshold(state: DataFrame, q: float = 0.9) -> DataFrame:
+def vip_threshold(state: DataFrame, q: float = 0.9, rows_bound: int | None = None) -> DataFrame:
     """Exact monthly cut-off: discrete q-quantile of running revenue among customers with revenue."""
     with_revenue = state.where(F.col("cum_net_revenue") > 0)
-    return quantile_disc(with_revenue, ["month_start"], "cum_net_revenue", q, "vip_cutoff", "customers").select(
+    return quantile_disc(with_revenue, ["month_start"], "cum_net_revenue", q, "vip_cutoff", "customers",
+                         rows_bound=rows_bound).select(
         "month_start", "customers", "vip_cutoff")
 
 

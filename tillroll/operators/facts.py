@@ -19,7 +19,7 @@ FACT_ORDER_ITEM_COLUMNS = [
 ]
 
 
-def order_sequence(items: DataFrame) -> DataFrame:
+def order_sequence(items: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """Number each customer's live orders 1, 2, ... by (first live line date, order id).
 
     A live order holds a line that is not cancelled.  The numbering is a
@@ -28,12 +28,13 @@ def order_sequence(items: DataFrame) -> DataFrame:
     """
     live = (items.where((F.col("is_cancelled") == F.lit(False)) & F.col("user_id").isNotNull())
             .groupBy("user_id", "order_id").agg(F.min("order_date").alias("_live_date")))
-    return rank_within(live, ["user_id"], ["_live_date", "order_id"], "customer_order_seq").drop("_live_date")
+    return rank_within(live, ["user_id"], ["_live_date", "order_id"], "customer_order_seq",
+                       rows_bound=rows_bound).drop("_live_date")
 
 
-def fact_order_items(items: DataFrame) -> DataFrame:
+def fact_order_items(items: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """``stg_order_items`` with order sequence, new/returning type and loss columns."""
-    seq = order_sequence(items)
+    seq = order_sequence(items, rows_bound)
     joined = items.join(seq, ["user_id", "order_id"], "left")
     cancelled = F.col("is_cancelled") == F.lit(True)
     returned = F.col("is_returned") == F.lit(True)

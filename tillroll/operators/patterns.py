@@ -40,11 +40,15 @@ def _hash01(cols: list[str]) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(_HASH_SPACE)) / float(_HASH_SPACE)
 
 
-def fits_one_task(df: DataFrame, rows: int = ROWS_PER_RANGE) -> bool:
+def fits_one_task(df: DataFrame, rows: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> bool:
     """True when ``df`` has at most ``rows`` rows, so any window over it is bounded.
 
-    Runs one small job; it reads at most ``rows + 1`` rows of the result.
+    ``rows_bound`` is a known upper bound on the rows of ``df`` (for example a
+    source table's row count from Parquet metadata); with it no job runs.
+    Without it one job counts at most ``rows + 1`` rows of ``df``.
     """
+    if rows_bound is not None:
+        return rows_bound <= rows
     return df.limit(rows + 1).count() <= rows
 
 
@@ -93,13 +97,13 @@ def key_ranges(df: DataFrame, order_by: list[Column | str],
 
 
 def global_position(df: DataFrame, order_by: list[Column | str], name: str = "position",
-                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                    rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order ``order_by``.
 
     ``order_by`` must be ascending and make rows unique (add the row key as the
     last column); negate a numeric column to sort it descending.
     """
-    if fits_one_task(df, rows_per_range):
+    if fits_one_task(df, rows_per_range, rows_bound):
         return df.withColumn(name, F.row_number().over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
     ranged, keys = key_ranges(df, order_by, rows_per_range)
     whole = Window.partitionBy()
@@ -115,16 +119,16 @@ def global_position(df: DataFrame, order_by: list[Column | str], name: str = "po
 
 
 def ntile(df: DataFrame, order_by: list[Column | str], tiles: int, name: str,
-          rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+          rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
     """Add ``name``: the tile 1..tiles of each row in the order ``order_by``.
 
     Same result as SQL ``NTILE``: with n rows, q = n div tiles and r = n mod tiles,
     the first r tiles hold q + 1 rows and the rest q.
     """
-    if fits_one_task(df, rows_per_range):
+    if fits_one_task(df, rows_per_range, rows_bound):
         return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
     pos_name = f"_{name}_pos"
-    ranked = global_position(df, order_by, pos_name, rows_per_range)
+    ranked = global_position(df, order_by, pos_name, rows_per_range, rows_bound=rows_per_range + 1)
     n = ranked.agg(F.count(F.lit(1)).alias("_ntile_n"))
     ranked = ranked.crossJoin(F.broadcast(n))
     q = F.floor(F.col("_ntile_n") / tiles)
@@ -136,18 +140,18 @@ def ntile(df: DataFrame, order_by: list[Column | str], tiles: int, name: str,
 
 
 def rank_within(df: DataFrame, group_by: list[str], order_by: list[Column | str], name: str,
-                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... per group in the order ``order_by``.
 
     Rows must be unique on (group, order).  NULL group values form one group.
     A group may hold any share of the rows: positions come from the global
     order of (group, order), and each group's first position is an aggregate.
     """
-    if fits_one_task(df, rows_per_range):
+    if fits_one_task(df, rows_per_range, rows_bound):
         w = Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by])
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     pos_name = f"_{name}_pos"
-    ranked = global_position(df, [*group_by, *order_by], pos_name, rows_per_range)
+    ranked = global_position(df, [*group_by, *order_by], pos_name, rows_per_range, rows_bound=rows_per_range + 1)
     ranked = ranked.withColumn("_grp", F.struct(*[F.col(c) for c in group_by]))
     first = ranked.groupBy("_grp").agg(F.min(pos_name).alias("_first"))
     return (ranked.join(first, "_grp")
@@ -171,7 +175,7 @@ def log_range(v: Column) -> Column:
 
 def quantile_disc(df: DataFrame, group_by: list[str], value: str, q: float | Fraction,
                   name: str = "quantile", count_name: str | None = None,
-                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                  rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
     """Exact discrete quantile per group: the smallest value v with at least a
     share q of the group's non-NULL values <= v.
 
@@ -190,7 +194,7 @@ def quantile_disc(df: DataFrame, group_by: list[str], value: str, q: float | Fra
     per_group = Window.partitionBy(g)
     upto = Window.unboundedPreceding, Window.currentRow
 
-    if fits_one_task(df, rows_per_range):
+    if fits_one_task(df, rows_per_range, rows_bound):
         hist = rows.groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c"))
         target = (hist.withColumn("_n", F.sum("_c").over(per_group))
                   .withColumn("_k", _ceil_fraction(F.col("_n"), q))

@@ -279,7 +279,7 @@ def profile_raw(raw, cfg: AsOf = DEFAULT_AS_OF, top_countries: int = 15) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def ship_timing_investigation(raw, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def ship_timing_investigation(raw, cfg: AsOf = DEFAULT_AS_OF, rows_bound: int | None = None) -> DataFrame:
     """Why lines ship before they are ordered: lag buckets, invalid share by status,
     year and the product's home centre, delivery legs on invalid rows, and medians
     on valid rows."""
@@ -312,8 +312,8 @@ def ship_timing_investigation(raw, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
     good = lines.where(~invalid).withColumn(
         "_o2s", lag).withColumn("_s2d", F.when(F.col("delivered_at") >= F.col("shipped_at"),
                                                F.timestamp_diff("HOUR", F.col("shipped_at"), F.col("delivered_at"))))
-    m1 = quantile_disc(good, [], "_o2s", 0.5, "v").select(F.lit("median hours order to ship").alias("item"), "v")
-    m2 = quantile_disc(good, [], "_s2d", 0.5, "v").select(F.lit("median hours ship to delivery").alias("item"), "v")
+    m1 = quantile_disc(good, [], "_o2s", 0.5, "v", rows_bound=rows_bound).select(F.lit("median hours order to ship").alias("item"), "v")
+    m2 = quantile_disc(good, [], "_s2d", 0.5, "v", rows_bound=rows_bound).select(F.lit("median hours ship to delivery").alias("item"), "v")
     parts.append(m1.unionByName(m2).select(F.lit("valid rows").alias("section"), "item",
                                            F.col("v").cast("double").alias("value"),
                                            F.lit(None).cast("string").alias("detail")))

@@ -26,11 +26,12 @@ def _gap_start(prev_user, prev_ts, gap_seconds: int):
             | (F.timestamp_diff("MICROSECOND", prev_ts, F.col("created_at")) > gap_seconds * 1_000_000))
 
 
-def number_sessions(events: DataFrame, gap_minutes: int = 30, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def number_sessions(events: DataFrame, gap_minutes: int = 30, rows_per_range: int = ROWS_PER_RANGE,
+                    rows_bound: int | None = None) -> DataFrame:
     """Add ``session_number`` to events with ``user_id``, ``created_at`` and ``id``."""
     gap = gap_minutes * 60
     order = ["user_id", "created_at", "id"]
-    if fits_one_task(events, rows_per_range):
+    if fits_one_task(events, rows_per_range, rows_bound):
         w = Window.partitionBy("user_id").orderBy("created_at", "id")
         start = _gap_start(F.lag("user_id").over(w), F.lag("created_at").over(w), gap)
         flagged = events.withColumn("_start", start.cast("int"))
@@ -63,11 +64,11 @@ def number_sessions(events: DataFrame, gap_minutes: int = 30, rows_per_range: in
 
 
 def sessionize_inactivity(web_events: DataFrame, cfg: AsOf = DEFAULT_AS_OF, gap_minutes: int = 30,
-                          rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                          rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
     """Signed-in visitors' sessions from a 30-minute inactivity gap, against the supplied ids."""
     events = (as_of_filter(web_events, "created_at", cfg).where(F.col("user_id").isNotNull())
               .dropDuplicates(["id"]).select("id", "user_id", "created_at", "session_id", "event_type"))
-    numbered = number_sessions(events, gap_minutes, rows_per_range)
+    numbered = number_sessions(events, gap_minutes, rows_per_range, rows_bound)
     per_supplied = numbered.groupBy("user_id", "session_number", "session_id").agg(
         F.min("created_at").alias("_s"), F.max("created_at").alias("_e"), F.count(F.lit(1)).alias("_n"),
         F.bool_or(F.col("event_type") == "purchase").alias("_p"))

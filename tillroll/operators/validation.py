@@ -163,7 +163,8 @@ def mart_validation_report(marts: dict[str, DataFrame], staged_items: DataFrame,
     return reduce(DataFrame.unionByName, parts).orderBy("section", "item")
 
 
-def staging_smoke_report(stg: dict[str, DataFrame], top_markets: int = 8) -> DataFrame:
+def staging_smoke_report(stg: dict[str, DataFrame], top_markets: int = 8,
+                         rows_bound: int | None = None) -> DataFrame:
     """Counts, markets, regions, channel mixes, mapping gaps, money totals,
     timeline share, delivery medians and stock of the staging layer."""
     parts = []
@@ -199,9 +200,9 @@ def staging_smoke_report(stg: dict[str, DataFrame], top_markets: int = 8) -> Dat
                                            ("lost_cancel", "revenue lost to cancellation"),
                                            ("lost_return", "revenue lost to return"), ("aov", "average order value")]))
     parts.append(tall("fulfilment", money_agg, [("valid_share", "% lines with a valid ship timeline")]))
-    m1 = quantile_disc(items, [], "hours_ship_to_delivery", 0.5, "v").select(
+    m1 = quantile_disc(items, [], "hours_ship_to_delivery", 0.5, "v", rows_bound=rows_bound).select(
         F.lit("median hours ship to delivery").alias("item"), "v")
-    m2 = quantile_disc(items, [], "days_delivered_to_return", 0.5, "v").select(
+    m2 = quantile_disc(items, [], "days_delivered_to_return", 0.5, "v", rows_bound=rows_bound).select(
         F.lit("median days delivery to return").alias("item"), "v")
     parts.append(m1.unionByName(m2).select(F.lit("fulfilment").alias("section"), "item",
                                            F.col("v").cast("double").alias("value"),

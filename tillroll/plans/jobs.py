@@ -146,13 +146,13 @@ def dashboard_refresh(spark: SparkSession, raw_root: str, out_root: str | None =
     w = Warehouse(spark, raw_root, cfg)
     fact = materialize(w.fact_order_items)
     position = stock.stock_position(materialize(w.fact_inventory_snapshot), w.dim_products, w.dim_distribution_centers)
-    weekly = materialize(trading.weekly_business_review(fact, cfg))
+    weekly = materialize(trading.weekly_business_review(fact, cfg, rows_bound=w.item_rows))
     computed = {
         "kpi_scorecard": feeds.kpi_scorecard(weekly),
         "weekly_revenue_trend": feeds.weekly_revenue_trend(weekly),
         "new_vs_returning_by_quarter": feeds.new_vs_returning_by_quarter(weekly),
         "cohort_triangle": feeds.cohort_triangle(customers.cohort_retention(fact, cfg)),
-        "segment_revenue": feeds.segment_revenue(customers.rfm_segments(fact, cfg)),
+        "segment_revenue": feeds.segment_revenue(customers.rfm_segments(fact, cfg, rows_bound=w.item_rows)),
         "trapped_cash_top": feeds.trapped_cash_top(position),
         "growth_vs_company": feeds.growth_vs_company(
             trading.category_growth(trading.category_performance(fact, w.dim_products, cfg))),

@@ -72,12 +72,12 @@ def cohort_retention_from_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_purchase_by_cohort(spark, root):
     w = _wh(spark, root)
-    return customers.repeat_purchase_by_cohort(w.fact_order_items, w.cfg)
+    return customers.repeat_purchase_by_cohort(w.fact_order_items, w.cfg, rows_bound=w.item_rows)
 
 
 def rfm_segments(spark, root):
     w = _wh(spark, root)
-    return customers.rfm_segments(w.fact_order_items, w.cfg)
+    return customers.rfm_segments(w.fact_order_items, w.cfg, rows_bound=w.item_rows)
 
 
 def rfm_summary(spark, root): return customers.rfm_summary(rfm_segments(spark, root))
@@ -88,7 +88,10 @@ def customer_value_curve(spark, root):
     return customers.customer_value_curve(w.fact_order_items, w.cfg)
 
 
-def clv_summary(spark, root): return customers.clv_summary(customer_value_curve(spark, root))
+def clv_summary(spark, root):
+    w = _wh(spark, root)
+    curve = customers.customer_value_curve(w.fact_order_items, w.cfg)
+    return customers.clv_summary(curve, rows_bound=24 * w.item_rows)
 
 
 def first_order_return_effect(spark, root):
@@ -99,7 +102,7 @@ def first_order_return_effect(spark, root):
 # Attribution -----------------------------------------------------------------------
 def attribution_by_customer(spark, root):
     w = _wh(spark, root)
-    return attribution.attribution_by_customer(w.fact_sessions, w.fact_order_items, w.dim_customers_current)
+    return attribution.attribution_by_customer(w.fact_sessions, w.fact_order_items, w.customer_attributes)
 
 
 def attribution_by_model(spark, root): return attribution.attribution_by_model(attribution_by_customer(spark, root))
@@ -148,7 +151,7 @@ def margin_leakage_by_category(spark, root):
 
 def weekly_business_review(spark, root):
     w = _wh(spark, root)
-    return trading.weekly_business_review(w.fact_order_items, w.cfg)
+    return trading.weekly_business_review(w.fact_order_items, w.cfg, rows_bound=w.item_rows)
 
 
 def recent_weeks(spark, root): return trading.recent_weeks(weekly_business_review(spark, root))
@@ -165,18 +168,26 @@ def funnel_by_browser(spark, root): return funnel.funnel_by_browser(funnel_sessi
 # Geography and cancellations ------------------------------------------------------------
 def fulfillment_by_market(spark, root):
     w = _wh(spark, root)
-    return geography.fulfillment_by_market(w.fact_order_items, w.dim_customers_current, w.dim_distribution_centers)
+    return geography.fulfillment_by_market(w.fact_order_items, w.customer_attributes, w.dim_distribution_centers)
+
+
+def region_scorecard(spark, root):
+    w = _wh(spark, root)
+    return geography.region_scorecard(fulfillment_by_market(spark, root), rows_bound=w.item_rows)
 
 
-def region_scorecard(spark, root): return geography.region_scorecard(fulfillment_by_market(spark, root))
 def market_growth(spark, root): return geography.market_growth(fulfillment_by_market(spark, root))
-def warehouse_business_case(spark, root): return geography.warehouse_business_case(fulfillment_by_market(spark, root))
+
+
+def warehouse_business_case(spark, root):
+    w = _wh(spark, root)
+    return geography.warehouse_business_case(fulfillment_by_market(spark, root), w.cfg, rows_bound=w.item_rows)
 
 
 def cancellation_features(spark, root):
     w = _wh(spark, root)
     return cancellations.cancellation_features(w.fact_order_items, w.dim_products, w.dim_distribution_centers,
-                                               w.dim_customers_current)
+                                               w.customer_attributes, rows_bound=w.item_rows)
 
 
 def cancellation_cuts(spark, root): return cancellations.cancellation_cuts(cancellation_features(spark, root))
@@ -197,13 +208,17 @@ def dq_null_dimensions(spark, root): return quality.dq_null_dimensions(_wh(spark
 def dq_purchase_tieout(spark, root): return quality.dq_purchase_tieout(_wh(spark, root).raw)
 def data_quality_report(spark, root): return quality.data_quality_report(_wh(spark, root).raw)
 def profile_raw(spark, root): return quality.profile_raw(_wh(spark, root).raw)
-def ship_timing_investigation(spark, root): return quality.ship_timing_investigation(_wh(spark, root).raw)
+def ship_timing_investigation(spark, root):
+    w = _wh(spark, root)
+    return quality.ship_timing_investigation(w.raw, w.cfg, rows_bound=w.item_rows)
 def schema_inventory(spark, root): return catalog.schema_inventory(_wh(spark, root).raw.all())
 def schema_summary(spark, root): return catalog.schema_summary(schema_inventory(spark, root))
 
 
 # Validation ----------------------------------------------------------------------------
-def staging_smoke_report(spark, root): return validation.staging_smoke_report(_wh(spark, root).staging_tables())
+def staging_smoke_report(spark, root):
+    w = _wh(spark, root)
+    return validation.staging_smoke_report(w.staging_tables(), rows_bound=w.item_rows)
 def mart_grain_checks(spark, root): return validation.mart_grain_checks(_wh(spark, root).mart_tables())
 def scd2_integrity(spark, root): return validation.scd2_integrity(_wh(spark, root).dim_customers)
 
@@ -240,4 +255,4 @@ def growth_vs_company(spark, root): return feeds.growth_vs_company(category_grow
 # Sessions --------------------------------------------------------------------------------
 def sessionize_inactivity(spark, root):
     w = _wh(spark, root)
-    return sessions.sessionize_inactivity(w.raw.web_events, w.cfg)
+    return sessions.sessionize_inactivity(w.raw.web_events, w.cfg, rows_bound=w.raw_rows("web_events"))

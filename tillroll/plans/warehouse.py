@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators import dimensions as dims
@@ -38,6 +39,27 @@ class Warehouse:
             return self.spark.read.parquet(layer_path(self.built_root, layer, name))
         return None
 
+    # Size bounds -------------------------------------------------------------
+    @functools.cache
+    def raw_rows(self, table: str) -> int:
+        """Row count of a raw table (answered from Parquet footers)."""
+        return self.raw.table(table).count()
+
+    @functools.cached_property
+    def spine_rows(self) -> int:
+        """Upper bound on customer x month spine rows: customers x months from the
+        earliest signup or order to the as-of month."""
+        first = (self.raw.users.select(F.min("created_at").alias("t"))
+                 .unionByName(self.raw.order_items.select(F.min("created_at").alias("t")))
+                 .agg(F.min("t").alias("t")).first()["t"])
+        start = first.date() if first is not None else self.cfg.as_of_date
+        months = (self.cfg.as_of_date.year - start.year) * 12 + self.cfg.as_of_date.month - start.month + 1
+        return self.raw_rows("users") * max(months, 1)
+
+    @property
+    def item_rows(self) -> int:
+        return self.raw_rows("order_items")
+
     # Staging -----------------------------------------------------------------
     @functools.cached_property
     def stg_users(self) -> DataFrame:
@@ -94,7 +116,7 @@ class Warehouse:
 
     @functools.cached_property
     def vip_threshold(self) -> DataFrame:
-        return dims.vip_threshold(self.customer_monthly_state)
+        return dims.vip_threshold(self.customer_monthly_state, rows_bound=self.spine_rows)
 
     @functools.cached_property
     def vip_threshold_approx(self) -> DataFrame:
@@ -116,7 +138,8 @@ class Warehouse:
     # Facts -------------------------------------------------------------------
     @functools.cached_property
     def fact_order_items(self) -> DataFrame:
-        return self._built("marts", "fact_order_items") or facts.fact_order_items(self.stg_order_items)
+        return self._built("marts", "fact_order_items") or facts.fact_order_items(self.stg_order_items,
+                                                                                  rows_bound=self.item_rows)
 
     @functools.cached_property
     def fact_sessions(self) -> DataFrame:
@@ -127,5 +150,16 @@ class Warehouse:
         return self._built("marts", "fact_inventory_snapshot") or facts.fact_inventory_snapshot(
             self.stg_inventory_items, self.stg_order_items, self.cfg)
 
+    @functools.cached_property
+    def customer_attributes(self) -> DataFrame:
+        """Attributes of every customer's current spell.
+
+        ``dim_customers`` copies these attributes from ``stg_users`` and every
+        staged customer has exactly one current spell (the month spine always
+        reaches the as-of month), so they are read from staging without
+        building the history.
+        """
+        return self.stg_users.select("user_id", "age", "gender", "country", "market", "region", "signup_channel")
+
     def mart_tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MART_TABLES}
