@@ -22,5 +22,7 @@ def oracle_statements() -> dict[str, str]:
         if entry.name.endswith(".sql") and not entry.name.startswith("_"):
             body = entry.read_text().strip().rstrip(";")
             name = entry.name[:-4]
-            out[name] = body.replace("-- uses prelude", prelude + ",", 1) if "-- uses prelude" in body else body
+            if body.startswith("-- uses prelude"):
+                body = prelude + ",\n" + body.removeprefix("-- uses prelude").lstrip()
+            out[name] = body
     return out
