@@ -10,7 +10,9 @@ here split the total order into contiguous key ranges instead:
 3. rows are numbered inside their range, and a per-range count turns those
    numbers into global positions.
 
-Every step is a plain aggregate, window or join over bounded inputs, and the
+On the large path the input is checkpointed first: it is read by several
+branches (sample, counts, numbering), and a checkpoint both avoids computing it
+several times and keeps the plan small when rankings are chained.  Every step is a plain aggregate, window or join over bounded inputs, and the
 sample depends only on the data, so recomputing any branch gives the same
 ranges.  Exact quantiles use the same idea over the distinct values of each
 group.
@@ -23,6 +25,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 ROWS_PER_RANGE = 1 << 20
 OVERSAMPLE = 32
 # Values per log-scale range: ranges are 1/1024 of a value wide, so a range of
@@ -105,7 +109,7 @@ def global_position(df: DataFrame, order_by: list[Column | str], name: str = "po
     """
     if fits_one_task(df, rows_per_range, rows_bound):
         return df.withColumn(name, F.row_number().over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
-    ranged, keys = key_ranges(df, order_by, rows_per_range)
+    ranged, keys = key_ranges(materialize(df), order_by, rows_per_range)
     whole = Window.partitionBy()
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(
@@ -128,7 +132,7 @@ def ntile(df: DataFrame, order_by: list[Column | str], tiles: int, name: str,
     if fits_one_task(df, rows_per_range, rows_bound):
         return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
     pos_name = f"_{name}_pos"
-    ranked = global_position(df, order_by, pos_name, rows_per_range, rows_bound=rows_per_range + 1)
+    ranked = materialize(global_position(df, order_by, pos_name, rows_per_range, rows_bound=rows_per_range + 1))
     n = ranked.agg(F.count(F.lit(1)).alias("_ntile_n"))
     ranked = ranked.crossJoin(F.broadcast(n))
     q = F.floor(F.col("_ntile_n") / tiles)
@@ -151,7 +155,8 @@ def rank_within(df: DataFrame, group_by: list[str], order_by: list[Column | str]
         w = Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by])
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     pos_name = f"_{name}_pos"
-    ranked = global_position(df, [*group_by, *order_by], pos_name, rows_per_range, rows_bound=rows_per_range + 1)
+    ranked = materialize(global_position(df, [*group_by, *order_by], pos_name, rows_per_range,
+                                         rows_bound=rows_per_range + 1))
     ranked = ranked.withColumn("_grp", F.struct(*[F.col(c) for c in group_by]))
     first = ranked.groupBy("_grp").agg(F.min(pos_name).alias("_first"))
     return (ranked.join(first, "_grp")
@@ -200,7 +205,7 @@ def quantile_disc(df: DataFrame, group_by: list[str], value: str, q: float | Fra
                   .withColumn("_k", _ceil_fraction(F.col("_n"), q))
                   .withColumn("_cum", F.sum("_c").over(per_group.orderBy("_v").rowsBetween(*upto))))
     else:
-        ranged = rows.withColumn("_range", log_range(F.col("_v")))
+        ranged = materialize(rows.withColumn("_range", log_range(F.col("_v"))))
         counts = ranged.groupBy(g, "_range").agg(F.count(F.lit(1)).alias("_rc"))
         chosen = (counts.withColumn("_n", F.sum("_rc").over(per_group))
                   .withColumn("_k", _ceil_fraction(F.col("_n"), q))

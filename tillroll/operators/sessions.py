@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators.patterns import ROWS_PER_RANGE, fits_one_task, key_ranges
 from tillroll.operators.staging import as_of_filter
+from tillroll.session import materialize
 
 SESSION_COLUMNS = ["user_id", "session_number", "session_start", "session_end", "event_count",
                    "supplied_session_ids", "converted"]
@@ -39,7 +40,8 @@ def number_sessions(events: DataFrame, gap_minutes: int = 30, rows_per_range: in
             "session_number", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint")
         ).drop("_start")
 
-    ranged, keys = key_ranges(events, order, rows_per_range)
+    ranged, keys = key_ranges(materialize(events), order, rows_per_range)
+    ranged = materialize(ranged)
     in_range = Window.partitionBy("_range").orderBy(*keys)
     whole = Window.partitionBy()
     last_rows = (ranged.groupBy("_range").agg(F.max(F.struct(*keys)).alias("_last"))
