@@ -40,7 +40,10 @@ def _first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
 
 
 def stg_users(users: DataFrame, cfg: AsOf = DEFAULT_AS_OF, min_market: int = 50) -> DataFrame:
-    u = as_of_filter(users, "created_at", cfg)
+    # Personal details are dropped before anything else, so they are never read.
+    u = as_of_filter(users, "created_at", cfg).select(
+        "id", "age", "gender", "state", "city", "postal_code", "country", "latitude", "longitude",
+        "traffic_source", "created_at")
     # An id with differing rows keeps the latest signup, then the smallest city.
     u = _first_per_key(u, "id", [
         -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("created_at")),
