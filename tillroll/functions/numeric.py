@@ -39,7 +39,30 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def pct(num: Column, den: Column, places: int | None = 1) -> Column:
-    """100 x num / den, multiplied before dividing, optionally rounded."""
+def pct_float(num: Column, den: Column, places: int | None = 1) -> Column:
+    """100 x num / den for double inputs, multiplied before dividing, optionally rounded."""
     value = F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double"))
     return value if places is None else rnd(value, places)
+
+
+def pct(num: Column, den: Column, places: int = 1) -> Column:
+    """100 x num / den rounded half away from zero, exactly; for counts and cent amounts."""
+    return ratio_round(num, den, places, 100)
+
+
+def ratio_round(num: Column, den: Column, places: int, mult: int = 1) -> Column:
+    """round(mult * num / den, places), half away from zero, computed exactly.
+
+    Inputs must be exact: integers or amounts with at most two decimals (cents).
+    Both are scaled to integers and the rounded quotient is an integer division,
+    so a true half-way value such as 433.83 / 6 = 72.305 rounds to 72.31 (a
+    double quotient, 72.30499..., would not).  NULL when den is 0 or NULL.
+    """
+    n = (num.cast("decimal(38,2)") * 100).cast("decimal(38,0)")
+    d = (den.cast("decimal(38,2)") * 100).cast("decimal(38,0)")
+    two_d = (F.abs(d) * 2).cast("decimal(38,0)")
+    top = (F.abs(n) * F.lit(2 * mult * 10 ** places) + F.abs(d)).cast("decimal(38,0)")
+    quotient = ((top - F.pmod(top, two_d)) / two_d).cast("decimal(38,0)")
+    sign = F.signum(n) * F.signum(d)
+    value = (quotient * sign).cast("double") / float(10 ** places)
+    return F.when(d != 0, value + F.lit(0.0))

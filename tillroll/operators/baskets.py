@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import dsum, pct, ratio, rnd
+from tillroll.functions.numeric import dsum, pct, ratio, ratio_round, rnd
 from tillroll.operators.customers import net_sales
 
 
@@ -42,7 +42,7 @@ def basket_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
         n.cast("bigint").alias("total_orders"),
         pct(both, n, 3).alias("support_pct"),
         pct(both, na, 2).alias("confidence_a_to_b_pct"),
-        rnd(F.try_divide(na.cast("double") * nb.cast("double"), n.cast("double")), 1).alias("expected_if_unrelated"),
+        ratio_round(na * nb, n, 1).alias("expected_if_unrelated"),
         rnd(lift, 2).alias("lift"),
     )
 
@@ -59,7 +59,7 @@ def basket_size_distribution(items: DataFrame) -> DataFrame:
         "basket_size",
         F.col("orders").cast("bigint").alias("orders"),
         pct(F.col("orders"), F.sum("orders").over(everyone), 1).alias("pct_of_orders"),
-        rnd(ratio(F.col("_rev"), F.col("orders")), 2).alias("avg_order_value"),
+        ratio_round(F.col("_rev"), F.col("orders"), 2).alias("avg_order_value"),
         rnd(F.col("_rev"), 0).alias("net_revenue"),
         pct(F.col("_rev"), F.sum("_rev").over(everyone), 1).alias("pct_of_revenue"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.functions.dates import month_diff, month_start
-from tillroll.functions.numeric import dsum, pct, ratio, rnd
+from tillroll.functions.numeric import dsum, pct, pct_float, ratio, ratio_round, rnd
 from tillroll.operators.patterns import ntile, quantile_disc
 
 
@@ -45,8 +45,8 @@ def cohort_retention(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
         F.col("active_customers").cast("bigint").alias("active_customers"),
         pct(F.col("active_customers"), size, 1).alias("retention_pct"),
         rnd(F.col("_rev"), 2).alias("net_revenue"),
-        rnd(ratio(F.col("_rev"), size), 2).alias("revenue_per_cohort_customer"),
-        rnd(ratio(F.sum("_rev").over(w), size), 2).alias("cumulative_revenue_per_customer"),
+        ratio_round(F.col("_rev"), size, 2).alias("revenue_per_cohort_customer"),
+        ratio_round(F.sum("_rev").over(w), size, 2).alias("cumulative_revenue_per_customer"),
     )
 
 
@@ -100,7 +100,7 @@ def repeat_purchase_by_cohort(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF,
         F.col("customers_acquired").cast("bigint").alias("customers_acquired"),
         F.col("customers_with_full_year").cast("bigint").alias("customers_with_full_year"),
         *[pct(F.col(f"_rep{w}"), F.col(f"_obs{w}"), 1).alias(n) for w, n in zip(windows, names)],
-        rnd(ratio(F.col("_rev_full"), F.col("customers_with_full_year")), 2).alias("revenue_per_customer_first_12m"),
+        ratio_round(F.col("_rev_full"), F.col("customers_with_full_year"), 2).alias("revenue_per_customer_first_12m"),
         F.col("median_days_to_second_order").cast("bigint").alias("median_days_to_second_order"),
     )
 
@@ -178,7 +178,7 @@ def rfm_segments(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, tiles: int = 5,
         "user_id", "recency_days",
         F.col("frequency_orders").cast("bigint").alias("frequency_orders"),
         rnd(F.col("_rev"), 2).alias("monetary_value"),
-        rnd(ratio(F.col("_rev"), F.col("frequency_orders")), 2).alias("avg_order_value"),
+        ratio_round(F.col("_rev"), F.col("frequency_orders"), 2).alias("avg_order_value"),
         "first_order_date", "last_order_date",
         *[F.col(c).cast("bigint").alias(c) for c in ("items_returned", "items_cancelled", "items_kept",
                                                       "items_shipped")],
@@ -211,9 +211,9 @@ def rfm_summary(rfm: DataFrame) -> DataFrame:
         pct(n, F.sum(n).over(everyone), 1).alias("pct_of_base"),
         rnd(F.col("_rev"), 0).alias("lifetime_net_revenue"),
         pct(F.col("_rev"), F.sum("_rev").over(everyone), 1).alias("pct_of_revenue"),
-        rnd(ratio(F.col("_rev"), n), 2).alias("avg_customer_value"),
-        rnd(ratio(F.col("_recency"), n), 0).alias("avg_days_since_last_order"),
-        rnd(ratio(F.col("_orders"), n), 2).alias("avg_orders"),
+        ratio_round(F.col("_rev"), n, 2).alias("avg_customer_value"),
+        ratio_round(F.col("_recency"), n, 0).alias("avg_days_since_last_order"),
+        ratio_round(F.col("_orders"), n, 2).alias("avg_orders"),
         pct(F.col("_returned"), F.col("_shipped"), 1).alias("return_rate_pct"),
         rnd(F.col("_margin"), 0).alias("lifetime_gross_margin"),
     )
@@ -269,11 +269,11 @@ def clv_summary(curve: DataFrame, cac_ratio: float = 0.7, rows_bound: int | None
     return agg.join(medians, "months_since_first_purchase", "left").select(
         "months_since_first_purchase",
         F.col("customers_observed").cast("bigint").alias("customers_observed"),
-        rnd(ratio(F.col("_rev"), F.col("_rows")), 2).alias("avg_cumulative_revenue"),
+        ratio_round(F.col("_rev"), F.col("_rows"), 2).alias("avg_cumulative_revenue"),
         avg_margin.alias("avg_cumulative_margin"),
         rnd(F.col("median_cumulative_margin"), 2).alias("median_cumulative_margin"),
-        rnd(ratio(F.col("_orders"), F.col("_rows")), 2).alias("avg_cumulative_orders"),
-        pct(mean_margin, F.max(mean_margin).over(everyone), 1).alias("pct_of_24_month_value"),
+        ratio_round(F.col("_orders"), F.col("_rows"), 2).alias("avg_cumulative_orders"),
+        pct_float(mean_margin, F.max(mean_margin).over(everyone), 1).alias("pct_of_24_month_value"),
         rnd(F.lit(cac_ratio) * avg_margin, 2).alias("max_affordable_cac"),
     )
 
@@ -312,7 +312,7 @@ def first_order_return_effect(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, days:
     return agg.select(
         "first_order_experience",
         F.col("customers").cast("bigint").alias("customers"),
-        rnd(ratio(F.col("_value"), F.col("customers")), 2).alias("avg_first_order_value"),
+        ratio_round(F.col("_value"), F.col("customers"), 2).alias("avg_first_order_value"),
         F.col("came_back_within_a_year").cast("bigint").alias("came_back_within_a_year"),
         pct(F.col("came_back_within_a_year"), F.col("customers"), 1).alias("repeat_rate_pct"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_AS_OF, OPEN_END, AsOf
 from tillroll.functions.dates import days_between, month_start
 from tillroll.functions.labels import price_band
-from tillroll.functions.numeric import dsum, rnd, ratio
+from tillroll.functions.numeric import dsum, ratio, ratio_round, rnd
 from tillroll.operators.patterns import quantile_disc
 
 
@@ -187,7 +187,7 @@ def dim_customers(segments: DataFrame, users: DataFrame, cfg: AsOf = DEFAULT_AS_
         F.col("_last.cum_net_revenue").alias("net_revenue_to_date"),
         F.col("_last.last_order_date").alias("last_order_date"),
         F.col("_last.days_since_last_order").alias("days_since_last_order"),
-        rnd(ratio(F.col("_last.cum_net_revenue"), F.col("_last.cum_orders")), 2).alias("avg_order_value_to_date"),
+        ratio_round(F.col("_last.cum_net_revenue"), F.col("_last.cum_orders"), 2).alias("avg_order_value_to_date"),
     )
     return out
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
-from tillroll.functions.numeric import dsum, money, rnd
+from tillroll.functions.numeric import dsum, money, ratio_round, rnd
 from tillroll.operators.patterns import rank_within
 
 FACT_ORDER_ITEM_COLUMNS = [
@@ -131,7 +131,8 @@ def fact_inventory_snapshot(units: DataFrame, items: DataFrame, cfg: AsOf = DEFA
     stock = units.groupBy("product_id", "distribution_center_id").agg(
         F.count_if("is_on_hand").alias("units_on_hand"),
         F.sum(F.when(F.col("is_on_hand"), cost).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("_cost"),
-        F.avg(F.when(F.col("is_on_hand"), F.col("days_in_stock"))).alias("_age"),
+        F.sum(F.when(F.col("is_on_hand"), F.col("days_in_stock"))).alias("_age"),
+        F.count(F.when(F.col("is_on_hand"), F.col("days_in_stock"))).alias("_age_n"),
         F.count_if(~F.col("is_on_hand")).alias("units_sold_lifetime"),
     )
     since = F.lit(cfg.days_before(demand_days))
@@ -153,7 +154,7 @@ def fact_inventory_snapshot(units: DataFrame, items: DataFrame, cfg: AsOf = DEFA
         "product_id", "distribution_center_id",
         F.col("units_on_hand").cast("bigint").alias("units_on_hand"),
         rnd(F.col("_cost"), 2).alias("stock_value_at_cost"),
-        rnd(F.col("_age"), 0).alias("avg_days_in_stock"),
+        ratio_round(F.col("_age"), F.col("_age_n"), 0).alias("avg_days_in_stock"),
         F.col("units_sold_lifetime").cast("bigint").alias("units_sold_lifetime"),
         F.coalesce(units90, F.lit(0)).cast("bigint").alias("units_sold_90d"),
         F.coalesce(rnd(F.col("_rev90"), 2), F.lit(0.0)).alias("net_revenue_90d"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import pct, rnd
+from tillroll.functions.numeric import pct, ratio_round, rnd
 
 FUNNEL_SESSION_COLUMNS = [
     "session_id", "session_date", "session_month", "channel", "channel_is_paid", "browser", "is_signed_in",
@@ -78,8 +78,8 @@ def funnel_by_channel(funnel: DataFrame) -> DataFrame:
         pct(F.col("_cart"), n, 1).alias("pct_reaching_cart"),
         rnd(conversion, 1).alias("conversion_pct"),
         pct(F.col("_purchasing"), F.col("_cart"), 1).alias("cart_to_purchase_pct"),
-        rnd(F.try_divide(F.col("_pages").cast("double"), n.cast("double")), 1).alias("avg_pages_viewed"),
-        rnd(F.try_divide(F.col("_seconds").cast("double"), n.cast("double")) / 60.0, 1).alias("avg_minutes_on_site"),
+        ratio_round(F.col("_pages"), n, 1).alias("avg_pages_viewed"),
+        ratio_round(F.col("_seconds"), n * 60, 1).alias("avg_minutes_on_site"),
         pct(F.col("_signed"), n, 1).alias("pct_signed_in"),
         rnd(conversion - _site_conversion(), 1).alias("conversion_vs_site_avg_pts"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
-from tillroll.functions.numeric import dsum, money, pct, ratio, rnd
+from tillroll.functions.numeric import dsum, money, pct, ratio, ratio_round, rnd
 from tillroll.operators.patterns import quantile_disc
 
 
@@ -52,7 +52,7 @@ def region_scorecard(lines: DataFrame, rows_bound: int | None = None) -> DataFra
         rnd(F.col("_rev"), 0).alias("net_revenue"),
         rnd(F.col("_margin"), 0).alias("gross_margin"),
         pct(F.col("_rev"), F.sum("_rev").over(everyone), 1).alias("pct_of_revenue"),
-        rnd(ratio(F.col("_rev"), F.col("customers")), 2).alias("revenue_per_customer"),
+        ratio_round(F.col("_rev"), F.col("customers"), 2).alias("revenue_per_customer"),
         F.col("median_hours_ship_to_delivery").cast("bigint").alias("median_hours_ship_to_delivery"),
         F.col("p90_hours_ship_to_delivery").cast("bigint").alias("p90_hours_ship_to_delivery"),
         pct(F.col("_returned"), F.col("_shipped"), 1).alias("return_rate_pct"),

@@ -19,7 +19,7 @@ from tillroll.functions.labels import (
     unknown_if_blank,
     visit_channel,
 )
-from tillroll.functions.numeric import money, rnd
+from tillroll.functions.numeric import money, pct, rnd
 
 
 def as_of_filter(df: DataFrame, ts_col: str = "created_at", cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -85,7 +85,7 @@ def stg_products(products: DataFrame) -> DataFrame:
         F.col("cost").alias("list_cost"),
         "retail_price",
         rnd(retail - cost, 2).alias("list_margin_amount"),
-        rnd(F.try_divide(((retail - cost) * 100).cast("double"), F.col("retail_price")), 1).alias("list_margin_pct"),
+        pct(retail - cost, retail, 1).alias("list_margin_pct"),
         "distribution_center_id",
         (F.col("retail_price") < 1).alias("is_price_suspect"),
         (F.col("category").isNull() | F.col("brand").isNull()).alias("has_missing_attributes"),

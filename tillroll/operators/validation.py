@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
-from tillroll.functions.numeric import dsum, money, pct, rnd
+from tillroll.functions.numeric import dsum, money, pct, ratio_round, rnd
 from tillroll.operators.patterns import quantile_disc
 from tillroll.operators.quality import grouped, tall
 
@@ -102,7 +102,7 @@ def discount_profile(items: DataFrame) -> DataFrame:
     d = F.col("discount_amount")
     agg = items.agg(F.count(F.lit(1)).alias("items"), F.count_if(d > 0).alias("items_below_list"),
                     F.count_if(d == 0).alias("items_at_list"),
-                    F.avg(F.when(d > 0, money(d))).alias("_avg"))
+                    F.sum(F.when(d > 0, money(d))).alias("_dsum"))
     n = F.col("items")
     return agg.select(
         n.cast("bigint").alias("items"),
@@ -110,7 +110,7 @@ def discount_profile(items: DataFrame) -> DataFrame:
         pct(F.col("items_below_list"), n, 1).alias("pct_below_list"),
         F.col("items_at_list").cast("bigint").alias("items_at_list"),
         pct(F.col("items_at_list"), n, 1).alias("pct_at_list"),
-        rnd(F.col("_avg"), 2).alias("avg_discount_where_discounted"),
+        ratio_round(F.col("_dsum"), F.col("items_below_list"), 2).alias("avg_discount_where_discounted"),
     )
 
 
