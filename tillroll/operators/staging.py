@@ -150,9 +150,11 @@ def stg_order_items(order_items: DataFrame, units: DataFrame, products: DataFram
     """Order lines with the line-status money rules.
 
     ``units`` is ``stg_inventory_items`` and ``products`` is ``stg_products``.
-    Repeated deliveries of a line are copies, so one row per id is kept.
+    Repeated deliveries of a line are exact copies (same id, all columns
+    equal), so removing repeated rows leaves one row per id; ``distinct`` is a
+    hash aggregate that drops copies map-side before the shuffle.
     """
-    items = as_of_filter(order_items, "created_at", cfg).dropDuplicates(["id"])
+    items = as_of_filter(order_items, "created_at", cfg).distinct()
     u = units.select(F.col("inventory_item_id").alias("_unit_id"), F.col("unit_cost").alias("_unit_cost"),
                      F.col("distribution_center_id"))
     p = products.select(F.col("product_id").alias("_product_id"), F.col("list_cost").alias("_list_cost"),
@@ -194,8 +196,8 @@ def stg_order_items(order_items: DataFrame, units: DataFrame, products: DataFram
 
 
 def stg_events(events: DataFrame, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Clickstream events; repeated deliveries of an event are copies and count once."""
-    e = as_of_filter(events, "created_at", cfg).dropDuplicates(["id"])
+    """Clickstream events; repeated deliveries of an event are exact copies and count once."""
+    e = as_of_filter(events, "created_at", cfg).distinct()
     return clean_events(e)
 
 
