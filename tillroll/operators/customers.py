@@ -274,7 +274,7 @@ def clv_summary(curve: DataFrame, cac_ratio: float = 0.7, rows_bound: int | None
         rnd(F.col("median_cumulative_margin"), 2).alias("median_cumulative_margin"),
         ratio_round(F.col("_orders"), F.col("_rows"), 2).alias("avg_cumulative_orders"),
         pct_float(mean_margin, F.max(mean_margin).over(everyone), 1).alias("pct_of_24_month_value"),
-        rnd(F.lit(cac_ratio) * avg_margin, 2).alias("max_affordable_cac"),
+        ratio_round(avg_margin * int(round(cac_ratio * 1000)), F.lit(1000), 2).alias("max_affordable_cac"),
     )
 
 
