@@ -1,4 +1,7 @@
-"""Hand-computed cases for staging, the item fact, sessions and the stock snapshot."""
+"""Hand-computed cases for staging, the item fact, sessions and the stock snapshot.
+
+All rows are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import dsum, pct, ratio, ratio_round, rnd
-from tillroll.operators.customers import net_sales
 
 
 def basket_pairs(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
-from tillroll.functions.dates import month_diff, month_start
+from tillroll.functions.dates import month_diff
 from tillroll.functions.numeric import dsum, pct, pct_float, ratio, ratio_round, rnd
 from tillroll.operators.patterns import ntile, quantile_disc
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_AS_OF, OPEN_END, AsOf
 from tillroll.functions.dates import days_between, month_start
 from tillroll.functions.labels import price_band
-from tillroll.functions.numeric import dsum, ratio, ratio_round, rnd
+from tillroll.functions.numeric import dsum, ratio_round, rnd
 from tillroll.operators.patterns import quantile_disc
 
 

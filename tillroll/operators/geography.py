@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
-from tillroll.functions.numeric import dsum, money, pct, ratio, ratio_round, rnd
+from tillroll.functions.numeric import dsum, pct, ratio_round, rnd
 from tillroll.operators.patterns import quantile_disc
 
 
