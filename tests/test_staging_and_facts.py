@@ -133,3 +133,18 @@ def test_users_dedup_and_markets(spark):
     assert (got[1]["city"], got[1]["country"], got[1]["region"], got[1]["market"]) == ("A", "Brazil", "Latin America", "Other")
     assert (got[2]["country"], got[2]["gender"], got[2]["signup_channel"]) == ("Unknown", "Unknown", "Unknown")
     assert AsOf().last_complete_month == dt.date(2026, 8, 1)
+
+
+def test_cut_off_ignores_session_time_zone(spark, data_dir):
+    from tillroll.plans import queries
+    root = f"{data_dir}/odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    counts = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            counts.append((queries.stg_order_items(spark, root).count(), queries.stg_events(spark, root).count(),
+                           queries.stg_users(spark, root).count()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(set(counts)) == 1

@@ -41,5 +41,13 @@ class AsOf:
 
 DEFAULT_AS_OF = AsOf()
 
+def as_of_ts_literal(cfg: AsOf):
+    """The as-of time as a TIMESTAMP_NTZ literal, parsed from text so that the
+    session time zone never shifts it."""
+    from pyspark.sql import functions as F
+
+    return F.lit(cfg.as_of_ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # Far-future end date of an open Type 2 spell.
 OPEN_END = dt.date(9999, 12, 31)

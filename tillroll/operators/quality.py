@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import DEFAULT_AS_OF, AsOf
+from tillroll.config import AsOf, DEFAULT_AS_OF, as_of_ts_literal
 from tillroll.functions.labels import COUNTRY_ALIASES
 from tillroll.operators.patterns import quantile_disc
 
@@ -125,7 +125,7 @@ def dq_timestamps(raw) -> DataFrame:
 
 
 def dq_future_rows(raw, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    ts = F.lit(cfg.as_of_ts).cast("timestamp_ntz")
+    ts = as_of_ts_literal(cfg)
     future = raw.order_items.where(F.col("created_at") > ts).select("order_id")
     keys = _keys(raw.order_headers, "order_id", "_o")
     item_agg = future.join(keys, future["order_id"] == keys["_o"], "left").agg(
@@ -233,7 +233,7 @@ def grouped(section: str, df: DataFrame, key: F.Column, value: F.Column, detail:
 def profile_raw(raw, cfg: AsOf = DEFAULT_AS_OF, top_countries: int = 15) -> DataFrame:
     """Row counts, date ranges, future rows, value frequencies, catalogue ranges,
     centre list and top countries of the raw layer as one tall report."""
-    ts = F.lit(cfg.as_of_ts).cast("timestamp_ntz")
+    ts = as_of_ts_literal(cfg)
     parts = []
     for name in ("users", "order_headers", "order_items", "products", "inventory_items", "distribution_centers",
                  "web_events"):
@@ -283,7 +283,7 @@ def ship_timing_investigation(raw, cfg: AsOf = DEFAULT_AS_OF, rows_bound: int |
     """Why lines ship before they are ordered: lag buckets, invalid share by status,
     year and the product's home centre, delivery legs on invalid rows, and medians
     on valid rows."""
-    ts = F.lit(cfg.as_of_ts).cast("timestamp_ntz")
+    ts = as_of_ts_literal(cfg)
     items = raw.order_items.where((F.col("created_at") <= ts) & F.col("shipped_at").isNotNull())
     products = raw.products.select(F.col("id").alias("product_id"), F.col("distribution_center_id").alias("_home"))
     lines = items.join(products, "product_id", "left").withColumn(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import DEFAULT_AS_OF, AsOf
+from tillroll.config import AsOf, DEFAULT_AS_OF, as_of_ts_literal
 from tillroll.functions.dates import days_between, hours_between, month_start
 from tillroll.functions.labels import (
     clean_country,
@@ -24,7 +24,7 @@ from tillroll.functions.numeric import money, pct, rnd
 
 def as_of_filter(df: DataFrame, ts_col: str = "created_at", cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Keep rows created at or before the as-of time; NULL times drop out."""
-    return df.where(F.col(ts_col) <= F.lit(cfg.as_of_ts).cast("timestamp_ntz"))
+    return df.where(F.col(ts_col) <= as_of_ts_literal(cfg))
 
 
 def _first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
@@ -106,7 +106,7 @@ def stg_distribution_centers(dcs: DataFrame) -> DataFrame:
 
 def stg_inventory_items(inventory: DataFrame, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
     inv = as_of_filter(inventory, "created_at", cfg)
-    as_of_ts = F.lit(cfg.as_of_ts).cast("timestamp_ntz")
+    as_of_ts = as_of_ts_literal(cfg)
     return inv.select(
         F.col("id").alias("inventory_item_id"),
         "product_id",
