@@ -195,9 +195,18 @@ def stg_order_items(order_items: DataFrame, units: DataFrame, products: DataFram
     )
 
 
-def stg_events(events: DataFrame, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Clickstream events; repeated deliveries of an event are exact copies and count once."""
-    e = as_of_filter(events, "created_at", cfg).distinct()
+SESSION_EVENT_COLUMNS = ("id", "user_id", "session_id", "sequence_number", "created_at", "city", "state", "browser",
+                         "traffic_source", "event_type")
+
+
+def stg_events(events: DataFrame, cfg: AsOf = DEFAULT_AS_OF, for_sessions: bool = False) -> DataFrame:
+    """Clickstream events; repeated deliveries of an event are exact copies and count once.
+
+    The IP address is never read.  ``for_sessions`` keeps only the columns the
+    session fact needs, so the long URIs are not read or shuffled either.
+    """
+    keep = SESSION_EVENT_COLUMNS if for_sessions else [c for c in events.columns if c != "ip_address"]
+    e = as_of_filter(events.select(*keep), "created_at", cfg).distinct()
     return clean_events(e)
 
 
@@ -214,6 +223,7 @@ def clean_events(e: DataFrame) -> DataFrame:
         funnel_step(F.col("event_type")).alias("funnel_step"),
         channel.alias("channel"),
         paid.alias("channel_is_paid"),
-        "browser", "city", "state", "postal_code", "uri",
+        "browser", "city", "state",
+        *[c for c in ("postal_code", "uri") if c in e.columns],
         F.col("user_id").isNotNull().alias("is_signed_in"),
     )

@@ -143,7 +143,12 @@ class Warehouse:
 
     @functools.cached_property
     def fact_sessions(self) -> DataFrame:
-        return self._built("marts", "fact_sessions") or facts.fact_sessions(self.stg_events)
+        built = self._built("marts", "fact_sessions")
+        if built is not None:
+            return built
+        if self.built_root and "staging" in self.built_layers:
+            return facts.fact_sessions(self.stg_events)
+        return facts.fact_sessions(staging.stg_events(self.raw.web_events, self.cfg, for_sessions=True))
 
     @functools.cached_property
     def fact_inventory_snapshot(self) -> DataFrame:

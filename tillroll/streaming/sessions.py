@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators.facts import FACT_SESSION_COLUMNS, finish_sessions, session_aggregates
-from tillroll.operators.staging import as_of_filter, clean_events
+from tillroll.operators.staging import SESSION_EVENT_COLUMNS, as_of_filter, clean_events
 from tillroll.session import checkpoint_dir, materialize, output_root
 from tillroll.sources.schemas import RAW_SCHEMAS
 
@@ -41,7 +41,7 @@ def _source(spark: SparkSession, path: str, files_per_trigger: int | None) -> Da
 
 def session_updates(events: DataFrame, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Streaming per-session aggregate over raw events; emits changed sessions."""
-    fresh = as_of_filter(events, "created_at", cfg).dropDuplicates(["id"])
+    fresh = as_of_filter(events.select(*SESSION_EVENT_COLUMNS), "created_at", cfg).dropDuplicates(["id"])
     return clean_events(fresh).groupBy("session_id").agg(*session_aggregates())
 
 
