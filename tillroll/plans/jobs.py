@@ -81,13 +81,12 @@ def warehouse_build(spark: SparkSession, raw_root: str, out_root: str | None = N
     folders once a day holds enough data to fill files); files are sorted by
     date and the cluster columns so Parquet statistics skip within a folder.
     The customer month spine is read by both the VIP threshold and the segment
-    step, so it is checkpointed once.  Each mart's written row count is checked
+    step, so the facade checkpoints it once.  Each mart's written row count is checked
     against the count observed while writing; a mismatch stops the job.
     """
     out = out_root or output_root(spark)
     _write_staging(Warehouse(spark, raw_root, cfg), out)
     staged = Warehouse(spark, raw_root, cfg, built_root=out, built_layers=("staging",))
-    staged.__dict__["customer_monthly_state"] = materialize(staged.customer_monthly_state)
     item_part, session_part = (("order_date", "session_date") if date_grain == "day"
                                else ("order_month", "session_month"))
     layout = {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators import dimensions as dims
 from tillroll.operators import facts, staging
+from tillroll.session import materialize
 from tillroll.sources.raw import RawTables
 from tillroll.sources.sinks import layer_path
 
@@ -114,9 +115,15 @@ class Warehouse:
     def customer_monthly_state(self) -> DataFrame:
         return dims.customer_monthly_state(self.stg_users, self.stg_order_items, self.cfg)
 
+    @functools.cached_property
+    def history_state(self) -> DataFrame:
+        """The customer month spine, checkpointed: the VIP threshold and the
+        segments both read it, and it is the largest intermediate of the build."""
+        return materialize(self.customer_monthly_state)
+
     @functools.cached_property
     def vip_threshold(self) -> DataFrame:
-        return dims.vip_threshold(self.customer_monthly_state, rows_bound=self.spine_rows)
+        return dims.vip_threshold(self.history_state, rows_bound=self.spine_rows)
 
     @functools.cached_property
     def vip_threshold_approx(self) -> DataFrame:
@@ -124,7 +131,7 @@ class Warehouse:
 
     @functools.cached_property
     def customer_monthly_segment(self) -> DataFrame:
-        return dims.customer_monthly_segment(self.customer_monthly_state, self.vip_threshold)
+        return dims.customer_monthly_segment(self.history_state, self.vip_threshold)
 
     @functools.cached_property
     def dim_customers(self) -> DataFrame:
