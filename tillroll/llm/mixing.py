@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import WORD, stage, table
 
 #: Documents that one task orders at a time.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: int) -> DataFrame:
