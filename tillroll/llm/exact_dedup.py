@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import stage
 from tillroll.session import checkpoint_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this every partition of the state claims megabytes of disk ahead of need.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Bits of the filter that keeps unique texts out of the byte comparison (1 MiB; more only saves shuffling).
 FILTER_BITS = 1 << 23
 
@@ -43,8 +47,9 @@ def register(stream: DataFrame, progress: str, digest: Callable[[Column], Column
     same folder goes on where the first stopped.
     """
     spark = stream.sparkSession
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         counted = (stream.select("doc_id", digest(content()).alias("digest")).groupBy("digest")
                    .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies")))
@@ -52,10 +57,8 @@ def register(stream: DataFrame, progress: str, digest: Callable[[Column], Column
                  .option("checkpointLocation", progress).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-        else:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(progress)
     keep_id, copies = state.schema["value"].dataType.names
     return state.select(F.col("key.digest").alias("digest"), F.col(f"value.{keep_id}").alias("keep_id"),
