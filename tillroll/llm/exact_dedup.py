@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stage
+from tillroll.llm.common import maybe_in, stage
 from tillroll.session import checkpoint_dir
 
 STATE_STORE = {
@@ -16,8 +16,6 @@ STATE_STORE = {
     # Without this every partition of the state claims megabytes of disk ahead of need.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-#: Bits of the filter that keeps unique texts out of the byte comparison (1 MiB; more only saves shuffling).
-FILTER_BITS = 1 << 23
 
 
 def sha256(text: Column) -> Column:
@@ -84,7 +82,7 @@ def duplicate_groups(docs: DataFrame, registry: DataFrame, digest: Callable[[Col
               .join(registry.where("group_size = 1").select("digest"), "digest")
               .select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"))
 
-    hits = _likely_in(digested, repeated).join(repeated, "digest")
+    hits = maybe_in(digested, "digest", repeated).where("maybe").drop("maybe").join(repeated, "digest")
     located = (hits.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
                .groupBy("digest").agg(F.min("text").alias("located_text")))
     compared = stage(hits.join(located, "digest")
@@ -102,21 +100,6 @@ def duplicate_groups(docs: DataFrame, registry: DataFrame, digest: Callable[[Col
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"))
 
 
-def _likely_in(digested: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The rows of ``digested`` whose digest is in ``repeated``, and a few others: a bit filter of fixed size.
-
-    It keeps most unique texts from being shuffled; the join that follows is exact.
-    """
-    place = F.xxhash64("digest").bitwiseAND(F.lit(FILTER_BITS - 1))
-    marks = (repeated.select(place.alias("place"))
-             .select(F.shiftright("place", 6).alias("id"), F.expr("shiftleft(1L, int(place % 64))").alias("bit")))
-    words = (digested.sparkSession.range(FILTER_BITS // 64).join(marks.groupBy("id").agg(F.bit_or("bit").alias("bits")), "id", "left")
-             .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("words"))
-             .select(F.col("words.bits").alias("words")))
-    hit = F.getbit(F.get("words", F.shiftright(place, 6)), (place % 64).cast("int")) == 1
-    return digested.join(F.broadcast(words), hit).drop("words")
-
-
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents with identical texts; the largest ``doc_id`` of each group stays."""
     path = f"{folder}/documents.parquet"
