@@ -67,6 +67,13 @@ def maybe_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return rows.crossJoin(F.broadcast(bits)).withColumn("maybe", hit).drop("_bits")
 
 
+def without_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the column ``key`` of ``keys``; only those that may be are shuffled."""
+    asked = maybe_in(rows, key, keys)
+    return (asked.where("not maybe").unionByName(asked.where("maybe").join(keys.select(key), key, "left_anti"))
+            .select(*rows.columns))
+
+
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of ``batch`` whose texts hold about ``most_bytes`` together; a longer text stands alone."""
     sizes = np.diff(text_offsets(batch.column(column)))

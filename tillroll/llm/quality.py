@@ -19,6 +19,8 @@ SAMPLE = 10_000
 #: Random Fourier features, and the width of the kernel they approximate.
 FEATURES, WIDTH = 384, 3.0
 RIDGE = 1e-3
+#: Scores from here on are accepted.
+ACCEPTED = 0.3
 #: One learned document in so many is kept from the regression to calibrate its scores.
 CALIBRATED = 4
 
@@ -160,10 +162,30 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, docs.select("doc_id").schema.add("score", "double"))
 
 
+def learned_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """The model learned from the rows of ``labels`` outside the held-out fifth."""
+    learned = labels.where(crc_part("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return learn_quality(docs, learned)
+
+
+def accepted_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ACCEPTED, with their columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in text_slices(batch, "text", 1 << 20):
+                part = batch.slice(start, end - start)
+                if shared.value:
+                    part = part.filter(pa.array(shared.value.score(text_statistics(*text_bytes(part.column("text")))) >= ACCEPTED))
+                yield part
+
+    return docs.mapInArrow(accept, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones; ``held_out`` marks the rest."""
     docs = table(spark, folder, "documents")
-    held_out = crc_part("doc_id", 5) == 0
-    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    return (score_quality(docs, learn_quality(docs, labels))
-            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+    return (score_quality(docs, learned_quality(docs, table(spark, folder, "labels")))
+            .select("doc_id", (crc_part("doc_id", 5) == 0).alias("held_out"), "score",
+                    (F.col("score") >= ACCEPTED).cast("int").alias("predicted")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tillroll.llm.common import stage, table, text_slices
+from tillroll.llm.common import stage, table, text_slices, without_keys
 from tillroll.llm.components import components
 
 #: Byte positions that index a fingerprint: any five of the eight hold one of these threes.
@@ -116,8 +116,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, most_bits: int = 3) ->
 def one_of_each_group(docs: DataFrame, words_each: int = 3, most_bits: int = 3) -> DataFrame:
     """The documents whose id is the smallest of their near-duplicate group, and those without an id."""
     groups = near_duplicates(docs, words_each, most_bits)
-    spare = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_spare")).distinct()
-    return docs.join(spare, F.col("doc_id") == F.col("_spare"), "left_anti")
+    return without_keys(docs, "doc_id", stage(groups.where("doc_id <> component_id").select("doc_id"), "near-copies"))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
