@@ -67,11 +67,16 @@ def maybe_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return rows.crossJoin(F.broadcast(bits)).withColumn("maybe", hit).drop("_bits")
 
 
-def without_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not in the column ``key`` of ``keys``; only those that may be are shuffled."""
-    asked = maybe_in(rows, key, keys)
-    return (asked.where("not maybe").unionByName(asked.where("maybe").join(keys.select(key), key, "left_anti"))
-            .select(*rows.columns))
+def packed(rows: DataFrame) -> DataFrame:
+    """Each row whole as ``row``, beside its ``doc_id``, so that columns added meanwhile cannot clash with its own."""
+    return rows.select(F.struct("*").alias("row"), F.col("doc_id"))
+
+
+def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``keys``; only those that may be there are shuffled."""
+    asked = maybe_in(packed(docs), "doc_id", keys)
+    return (asked.where("not maybe").unionByName(asked.where("maybe").join(keys.select("doc_id"), "doc_id", "left_anti"))
+            .select("row.*"))
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:

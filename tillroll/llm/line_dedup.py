@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, maybe_in, stage, table, text_bytes, text_slices
+from tillroll.llm.common import WORD, maybe_in, packed, stage, table, text_bytes, text_slices
 from tillroll.llm.words import mixed, words
 
 #: Lines match when their sets of words have at least this Jaccard similarity, in hundredths.
@@ -151,23 +151,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
 
+def edited(docs: DataFrame) -> DataFrame:
+    """Each document whole as ``row``, its text without the lines that repeat an earlier one, and ``removed``, their numbers."""
+    gone = stage(repeated_lines(docs).select("doc_id", F.col("lines").alias("removed")), "lines-removed")
+    asked = maybe_in(packed(docs), "doc_id", gone)
+    none = F.array().cast("array<int>")
+    kept = F.filter(F.split("row.text", "\n", -1), lambda _, place: ~F.array_contains("removed", place))
+    touched = (asked.where("maybe").join(gone.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+               .select(F.when(F.col("removed").isNull(), F.col("row"))
+                       .otherwise(F.col("row").withField("text", F.array_join(kept, "\n"))).alias("row"),
+                       F.coalesce("removed", none).alias("removed")))
+    return asked.where("not maybe").select("row", none.alias("removed")).unionByName(touched)
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the lines removed that repeat an earlier one, and ``removed``, their numbers.
+    """``docs`` with the lines removed that nearly repeat an earlier line of the corpus.
 
-    A text that loses no line is unchanged; NULL stays NULL.  Documents that
-    share an id are one document to the order of lines, and lose the same line
-    numbers.  Columns other than ``text`` are passed on.
+    A text that loses no line is unchanged; NULL stays NULL, and a text that
+    loses all its lines is empty.  Documents that share an id are one document to
+    the order of lines, and lose the same line numbers.  Other columns are passed
+    on.
     """
-    gone = stage(repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("removed")), "lines-removed")
-    asked = maybe_in(docs, "doc_id", gone.select(F.col("_id").alias("doc_id")))
-    none = F.array().cast("array<int>")
-    kept = F.filter(F.split("text", "\n", -1), lambda _, place: ~F.array_contains("removed", place))
-    touched = (asked.where("maybe").join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id", "maybe")
-               .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-               .withColumn("removed", F.coalesce("removed", none)))
-    return asked.where("not maybe").drop("maybe").withColumn("removed", none).unionByName(touched)
+    return edited(docs).select("row.*")
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that repeat an earlier one."""
-    return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    """All documents without the lines that repeat an earlier one, and the numbers of those lines."""
+    return edited(table(spark, folder, "documents").select("doc_id", "text")).select("row.*", "removed")

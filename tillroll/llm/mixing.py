@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, stage, table
+from tillroll.llm.common import WORD, packed, stage, table
 
 #: Documents that one task orders at a time.
 SLICE_ROWS = 10_000
@@ -117,9 +117,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     times = (F.col("taken") / F.col("size")).cast("int")
     taken = (mix_sources(docs, **options).where(F.col("taken") > 0)
-             .groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max(times).alias("_times")))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-            .withColumn("_lap", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+             .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(times).alias("times")))
+    return (packed(docs).join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, most_bits: int = 3) ->
 def one_of_each_group(docs: DataFrame, words_each: int = 3, most_bits: int = 3) -> DataFrame:
     """The documents whose id is the smallest of their near-duplicate group, and those without an id."""
     groups = near_duplicates(docs, words_each, most_bits)
-    return without_keys(docs, "doc_id", stage(groups.where("doc_id <> component_id").select("doc_id"), "near-copies"))
+    return without_keys(docs, stage(groups.where("doc_id <> component_id").select("doc_id"), "near-copies"))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
