@@ -65,7 +65,10 @@ class ContextTrees:
 
     def __init__(self, counts: Mapping[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(counts)
+        if not counts:
+            return
         seen = np.zeros(256, bool)
+        seen[0] = True  # what stands before a text
         for grams, _ in counts.values():
             seen[grams & 0xFF] = True
         self.letter = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
