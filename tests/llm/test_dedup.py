@@ -77,8 +77,9 @@ def brute_force_lines(rows):
     earlier, gone = [], defaultdict(set)
     for doc_id, text in sorted(rows):
         for number, line in enumerate((text or "").split("\n")):
-            bag = set(re.findall(r"[^\x20\x09-\x0D]+", line))
-            if len(bag) >= line_dedup.LEAST_WORDS:
+            found = re.findall(r"[^\x20\x09-\x0D]+", line)
+            bag = {tuple(found[i:i + 5]) for i in range(len(found) - 4)}
+            if len(bag) >= line_dedup.LEAST_PASSAGES:
                 if any(100 * len(bag & other) >= line_dedup.SIMILAR * len(bag | other) for other in earlier):
                     gone[doc_id].add(number)
                 earlier.append(bag)
@@ -93,7 +94,7 @@ def test_repeated_lines_equal_brute_force(documents):
         lines = []
         for _ in range(rng.randrange(0, 5)):
             line = list(rng.choice(bases))
-            for _ in range(rng.randrange(0, 6)):
+            for _ in range(rng.randrange(0, 3)):
                 line[rng.randrange(len(line))] = f"w{rng.randrange(200)}"
             lines.append(" ".join(line))
         rows.append((doc_id, "\n".join(lines), "en", "a"))

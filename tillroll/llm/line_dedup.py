@@ -12,22 +12,34 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import WORD, maybe_in, packed, stage, table, text_bytes, text_slices
 from tillroll.llm.words import mixed, words
 
-#: Lines match when their sets of words have at least this Jaccard similarity, in hundredths.
+#: Lines match when their sets of passages have at least this Jaccard similarity, in hundredths.
 SIMILAR = 80
-#: Lines with fewer different words are left alone: such short ones recur by chance.
-LEAST_WORDS = 8
-#: Words are ranked by how common their hash's class is; any ranking gives the same matches.
+#: Words in a passage, and the fewest different passages of a line that is compared: shorter ones recur by chance.
+PASSAGE, LEAST_PASSAGES = 5, 4
+#: Passages are ranked by how common their hash's class is; any ranking gives the same matches.
 CLASSES = 1 << 16
 
 
+def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of PASSAGE words in a line: its hash, its line (counted over all texts) and its text."""
+    found = words(data, offsets)
+    feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
+    line = feeds[found.start] + found.text  # texts are apart, as are their lines
+    whole = np.flatnonzero(line[:max(0, len(line) - PASSAGE + 1)] == line[PASSAGE - 1:])
+    value = np.zeros(len(whole), np.uint64)
+    for k in range(PASSAGE):
+        value = mixed(value + found.hash[whole + k])
+    return value, line[whole], found.text[whole]
+
+
 def class_counts(docs: DataFrame) -> np.ndarray:
-    """How many words of the corpus fall into each of CLASSES hash classes."""
+    """How many passages of the corpus fall into each of CLASSES hash classes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
         for batch in batches:
             for start, end in text_slices(batch, "text", 1 << 20):
-                found = words(*text_bytes(batch.column("text")[start:end]))
-                total += np.bincount((found.hash % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+                found, _, _ = passages(*text_bytes(batch.column("text")[start:end]))
+                total += np.bincount((found % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
         yield pa.record_batch([pa.array(np.arange(CLASSES)), pa.array(total)], ["class", "n"])
 
     counts = docs.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
@@ -36,12 +48,12 @@ def class_counts(docs: DataFrame) -> np.ndarray:
     return total
 
 
-def word_sets(docs: DataFrame) -> DataFrame:
-    """One row per line with at least LEAST_WORDS different words.
+def line_sets(docs: DataFrame) -> DataFrame:
+    """One row per line with at least LEAST_PASSAGES different passages.
 
-    ``doc_id``, ``line`` (from 0), ``set`` (a hash of its set of words), ``n``
-    (their number), ``low`` and ``high`` (a bit for each word's hash), and
-    ``prefix``: hashes of the rarest words, so many that similar sets share one.
+    ``doc_id``, ``line`` (from 0), ``set`` (a hash of its set of passages), ``n``
+    (their number), ``low`` and ``high`` (a bit for each passage's hash), and
+    ``prefix``: hashes of the rarest ones, so many that similar sets share one.
     """
     common = docs.sparkSession.sparkContext.broadcast(class_counts(docs))
 
@@ -50,32 +62,31 @@ def word_sets(docs: DataFrame) -> DataFrame:
             for start, end in text_slices(batch, "text", 1 << 20):
                 part = batch.slice(start, end - start)
                 data, offsets = text_bytes(part.column("text"))
-                found = words(data, offsets)
-                feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
-                line = feeds[found.start] + found.text  # texts are apart, as are their lines
-                order = np.lexsort((found.hash, common.value[(found.hash % np.uint64(CLASSES)).astype(np.int64)], line))
-                line, word, text = line[order], found.hash[order], found.text[order]
+                value, line, text = passages(data, offsets)
+                order = np.lexsort((value, common.value[(value % np.uint64(CLASSES)).astype(np.int64)], line))
+                line, value, text = line[order], value[order], text[order]
                 new = np.ones(len(line), bool)
-                new[1:] = (line[1:] != line[:-1]) | (word[1:] != word[:-1])
-                line, word, text = line[new], word[new], text[new]
+                new[1:] = (line[1:] != line[:-1]) | (value[1:] != value[:-1])
+                line, value, text = line[new], value[new], text[new]
                 first = np.flatnonzero(np.diff(line, prepend=-1))
                 n = np.diff(np.append(first, len(line)))
                 if len(first):
-                    bit = np.uint64(1) << (word & np.uint64(63))
-                    high = (word & np.uint64(64)) > 0
-                    numbers = [np.add.reduceat(mixed(word), first), np.bitwise_or.reduceat(np.where(high, 0, bit), first),
+                    bit = np.uint64(1) << (value & np.uint64(63))
+                    high = (value & np.uint64(64)) > 0
+                    numbers = [np.add.reduceat(mixed(value), first), np.bitwise_or.reduceat(np.where(high, 0, bit), first),
                                np.bitwise_or.reduceat(np.where(high, bit, 0), first)]
                 else:
                     numbers = [np.zeros(0, np.uint64)] * 3
-                wide = n >= LEAST_WORDS
+                wide = n >= LEAST_PASSAGES
                 length = np.where(wide, n + (-SIMILAR * n // 100) + 1, 0)
                 rank = np.arange(len(line)) - np.repeat(first, n)
-                prefix = (word[rank < np.repeat(length, n)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                prefix = (value[rank < np.repeat(length, n)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 ends = np.concatenate([[0], np.cumsum(length[wide])]).astype(np.int32)
                 owner = text[first][wide]
+                before = np.concatenate([[0], np.cumsum(data == 0x0A)])[offsets[owner]] + owner
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(owner)),
-                     pa.array((line[first][wide] - owner - feeds[offsets[owner]]).astype(np.int32)),
+                     pa.array((line[first][wide] - before).astype(np.int32)),
                      *(pa.array(x[wide].astype(np.uint64).view(np.int64)) for x in numbers[:1]),
                      pa.array(n[wide].astype(np.int32)),
                      *(pa.array(x[wide].astype(np.uint64).view(np.int64)) for x in numbers[1:]),
@@ -88,11 +99,11 @@ def word_sets(docs: DataFrame) -> DataFrame:
 
 
 def _plausible() -> Column:
-    """Length, position and bit filters for an earlier set ``a`` and a later set ``b`` that share a word.
+    """Length, position and bit filters for an earlier set ``a`` and a later set ``b`` that share a passage.
 
-    Similar sets of a and b words have at least SIMILAR (a + b) / (100 + SIMILAR)
-    in common.  The shared word leaves only what follows it in either order, and
-    every bit that one set has and the other lacks stands for a word not shared.
+    Similar sets of a and b passages have at least SIMILAR (a + b) / (100 + SIMILAR)
+    in common.  The shared one leaves only what follows it in either order, and
+    every bit that one set has and the other lacks stands for a passage not shared.
     """
     a, b = F.col("a.n"), F.col("b.n")
     needed = (a + b) * SIMILAR / (100 + SIMILAR)
@@ -104,14 +115,16 @@ def _plausible() -> Column:
 
 
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Which of the ``pairs`` (sets ``a`` and ``b``) are truly similar, by the words of their lines: column ``b``, once."""
+    """Which of the ``pairs`` (sets ``a`` and ``b``) are truly similar, by the passages of their lines: column ``b``, once."""
     pairs = stage(pairs, "line-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     places = stage(sets.join(asked, "set").select(F.col("first.doc_id").alias("_id"), F.col("first.line").alias("line"), "set"),
                    "line-places")
     lines = maybe_in(docs.select(F.col("doc_id").alias("_id"), "text"), "_id", places).where("maybe").join(places, "_id")
-    bags = stage(lines.select("set", F.array_distinct(F.regexp_extract_all(
-        F.get(F.split("text", "\n", -1), F.col("line")), F.lit(WORD), F.lit(0))).alias("bag")).dropDuplicates(["set"]), "line-words")
+    found = F.regexp_extract_all(F.get(F.split("text", "\n", -1), F.col("line")), F.lit(WORD), F.lit(0))
+    bags = stage(lines.select("set", found.alias("words")).dropDuplicates(["set"]).select("set", F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.size("words") - PASSAGE + 1),
+        lambda at: F.concat_ws(" ", F.slice("words", at, PASSAGE)))).alias("bag")), "line-passages")
     shared = F.size(F.array_intersect("x.bag", "y.bag"))
     return (pairs.join(bags.alias("x"), F.col("a") == F.col("x.set")).join(bags.alias("y"), F.col("b") == F.col("y.set"))
             .where(100 * shared >= SIMILAR * (F.size("x.bag") + F.size("y.bag") - shared)).select("b").distinct())
@@ -121,28 +134,32 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that repeat an earlier one: ``doc_id`` and ``lines``, their numbers from 0.
 
     Lines are ordered by ``doc_id`` and place.  A line goes if the Jaccard
-    similarity of its set of words with that of any earlier line is at least
+    similarity of its set of passages with that of any earlier line is at least
     SIMILAR hundredths, whether that one stays or not.
 
-    Lines with the same set of words are one set, led by the first.  Each set is
-    first held against the earliest one with its rarest word and about its size,
-    which settles the many variants of one line without pairing them; the sets
-    left are joined with all earlier sets that share a word of their prefixes.
+    Lines with the same set of passages are one set, led by the first.  Only
+    passages in the prefixes of several sets can bring sets together.  Each set
+    is first held against the earliest one of about its size at each of its
+    passages, which settles the many variants of one line without pairing them;
+    the sets left are joined with all earlier ones that share a passage.
     """
-    lines = stage(word_sets(docs), "lines")
+    lines = stage(line_sets(docs), "lines")
     sets = stage(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"),
                                           *[F.any_value(c).alias(c) for c in ("n", "low", "high", "prefix")]), "line-sets")
-    sized = sets.select("set", "first", "n", "low", "high", F.lit(0).alias("place"), F.get("prefix", F.lit(0)).alias("rarest"),
-                        F.floor(F.log(F.col("n").cast("double")) / 0.22).alias("scale"))
-    leaders = sized.groupBy("rarest", "scale").agg(F.min_by(F.struct("set", "first", "n", "low", "high", "place"), "first").alias("lead"))
-    leaders = leaders.select("rarest", "scale", "lead.*")
-    led = (leaders.alias("a").join(sized.alias("b"), (F.col("a.rarest") == F.col("b.rarest")) & (F.col("a.scale") == F.col("b.scale"))
-                                   & _plausible()).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")))
+    shared = sets.select(F.explode("prefix").alias("passage")).groupBy("passage").count().where("count > 1")
+    entries = sets.select("set", "first", "n", "low", "high", F.posexplode("prefix").alias("place", "passage"))
+    entries = stage(maybe_in(entries, "passage", stage(shared.select("passage"), "line-shared")).where("maybe").drop("maybe")
+                    .withColumn("scale", F.floor(F.log(F.col("n").cast("double")) / 0.22)), "line-entries")
+
+    lead = F.min_by(F.struct("set", "first", "n", "low", "high", "place"), "first").alias("lead")
+    leaders = entries.groupBy("passage", "scale").agg(lead).select("passage", "scale", "lead.*")
+    led = (leaders.alias("a").join(entries.alias("b"), (F.col("a.passage") == F.col("b.passage"))
+                                   & (F.col("a.scale") == F.col("b.scale")) & _plausible())
+           .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
     settled = stage(_similar(docs, sets, led), "lines-settled")
 
-    entries = sets.select("set", "first", "n", "low", "high", F.posexplode("prefix").alias("place", "word"))
-    open_entries = entries.join(settled, F.col("set") == F.col("b"), "left_anti")
-    met = (entries.alias("a").join(open_entries.alias("b"), (F.col("a.word") == F.col("b.word")) & _plausible())
+    left = entries.join(settled, F.col("set") == F.col("b"), "left_anti")
+    met = (entries.alias("a").join(left.alias("b"), (F.col("a.passage") == F.col("b.passage")) & _plausible())
            .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
     again = settled.unionByName(_similar(docs, sets, met)).select(F.col("b").alias("_set"))
     later = lines.select("doc_id", "line", "set").join(sets.select(F.col("set").alias("_own"), "first"), F.col("set") == F.col("_own"))
