@@ -18,8 +18,8 @@ from tillroll.llm.common import table, text_slices
 
 #: Words are encoded apart from each other: letters, digits, contractions, other characters, white space.
 SPLIT = r""" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-#: Words whose ids a worker remembers at most.
-REMEMBERED = 500_000
+#: Words, and pairs of tokens, that a worker remembers at most.
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -117,6 +117,10 @@ class Vocabulary(dict):
         self[word] = ids = b"".join(map(self.packed.__getitem__, tokens))
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.compatible.clear()
+
     def encode(self, text: str) -> bytes:
         pieces = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text) if self.special else [text]
         return b"".join(self.packed[self.special[piece]] if piece in self.special
@@ -148,12 +152,13 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(path)
         for batch in batches:
-            for start, end in text_slices(batch, "text"):
+            for start, end in text_slices(batch, "text", 1 << 20):
                 part = batch.slice(start, end - start)
                 ids = [known.encode(text) if text else b"" for text in part.column("text").to_pylist()]
                 yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-            if len(known) > REMEMBERED:
-                known.clear()
+                if max(len(known), len(known.compatible)) > REMEMBERED:
+                    known.forget()
+        known.forget()  # the worker may go on to other work
 
     return docs.select("doc_id", "text").mapInArrow(encode, docs.select("doc_id").schema.add("ids", "binary"))
 
@@ -163,7 +168,7 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(path)
         for batch in batches:
-            for start, end in text_slices(batch, "ids"):
+            for start, end in text_slices(batch, "ids", 1 << 20):
                 part = batch.slice(start, end - start)
                 texts = [known.decode(np.frombuffer(ids or b"", "<u4").astype(np.int64)).tobytes().decode(errors="replace")
                          for ids in part.column("ids").to_pylist()]

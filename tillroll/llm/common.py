@@ -51,16 +51,16 @@ def crc_part(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
-def maybe_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+def maybe_in(rows: DataFrame, key: str, keys: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Add ``maybe``: false only where no row of ``keys`` has this value of the column ``key``.
 
-    The answer comes from a bit filter of fixed size that every executor holds,
+    The answer comes from a bit filter of a fixed size, a power of two, that every executor holds,
     so rows with large texts need not be shuffled to find that they have no match.
     """
-    place = F.xxhash64(key).bitwiseAND(F.lit(FILTER_BITS - 1))
+    place = F.xxhash64(key).bitwiseAND(F.lit(filter_bits - 1))
     marks = (keys.select(place.alias("place"))
              .select(F.shiftright("place", 6).alias("id"), F.expr("shiftleft(1L, int(place % 64))").alias("bit")))
-    bits = (rows.sparkSession.range(FILTER_BITS // 64).join(marks.groupBy("id").agg(F.bit_or("bit").alias("bits")), "id", "left")
+    bits = (rows.sparkSession.range(filter_bits // 64).join(marks.groupBy("id").agg(F.bit_or("bit").alias("bits")), "id", "left")
             .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("bits"))
             .select(F.col("bits.bits").alias("_bits")))
     hit = F.getbit(F.get("_bits", F.shiftright(place, 6)), (place % 64).cast("int")) == 1

@@ -18,6 +18,8 @@ SIMILAR = 80
 PASSAGE, LEAST_PASSAGES = 5, 4
 #: Passages are ranked by how common their hash's class is; any ranking gives the same matches.
 CLASSES = 1 << 16
+#: Bits of the filter for passages that several sets share (8 MiB).
+FILTER_BITS = 1 << 26
 
 
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,12 +54,12 @@ def line_sets(docs: DataFrame) -> DataFrame:
     """One row per line with at least LEAST_PASSAGES different passages.
 
     ``doc_id``, ``line`` (from 0), ``set`` (a hash of its set of passages), ``n``
-    (their number), ``low`` and ``high`` (a bit for each passage's hash), and
-    ``prefix``: hashes of the rarest ones, so many that similar sets share one.
+    (their number), and ``prefix``: hashes of the rarest ones, so many that similar
+    sets share one.
     """
     common = docs.sparkSession.sparkContext.broadcast(class_counts(docs))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in text_slices(batch, "text", 1 << 20):
                 part = batch.slice(start, end - start)
@@ -70,13 +72,7 @@ def line_sets(docs: DataFrame) -> DataFrame:
                 line, value, text = line[new], value[new], text[new]
                 first = np.flatnonzero(np.diff(line, prepend=-1))
                 n = np.diff(np.append(first, len(line)))
-                if len(first):
-                    bit = np.uint64(1) << (value & np.uint64(63))
-                    high = (value & np.uint64(64)) > 0
-                    numbers = [np.add.reduceat(mixed(value), first), np.bitwise_or.reduceat(np.where(high, 0, bit), first),
-                               np.bitwise_or.reduceat(np.where(high, bit, 0), first)]
-                else:
-                    numbers = [np.zeros(0, np.uint64)] * 3
+                sets = np.add.reduceat(mixed(value), first) if len(first) else np.zeros(0, np.uint64)
                 wide = n >= LEAST_PASSAGES
                 length = np.where(wide, n + (-SIMILAR * n // 100) + 1, 0)
                 rank = np.arange(len(line)) - np.repeat(first, n)
@@ -87,31 +83,26 @@ def line_sets(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(owner)),
                      pa.array((line[first][wide] - before).astype(np.int32)),
-                     *(pa.array(x[wide].astype(np.uint64).view(np.int64)) for x in numbers[:1]),
-                     pa.array(n[wide].astype(np.int32)),
-                     *(pa.array(x[wide].astype(np.uint64).view(np.int64)) for x in numbers[1:]),
+                     pa.array(sets[wide].view(np.int64)), pa.array(n[wide].astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))],
-                    ["doc_id", "line", "set", "n", "low", "high", "prefix"])
+                    ["doc_id", "line", "set", "n", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sets, f"doc_id {kind}, line int, set long, n int, low long, high long, prefix array<int>")
+        measure, f"doc_id {kind}, line int, set long, n int, prefix array<int>")
 
 
 def _plausible() -> Column:
-    """Length, position and bit filters for an earlier set ``a`` and a later set ``b`` that share a passage.
+    """Order, length and position filters for an earlier set ``a`` and a later set ``b`` that share a passage.
 
     Similar sets of a and b passages have at least SIMILAR (a + b) / (100 + SIMILAR)
-    in common.  The shared one leaves only what follows it in either order, and
-    every bit that one set has and the other lacks stands for a passage not shared.
+    in common, and the shared one leaves only what follows it in either order.
     """
     a, b = F.col("a.n"), F.col("b.n")
-    needed = (a + b) * SIMILAR / (100 + SIMILAR)
-    lacking = sum((F.bit_count(F.col(f"a.{w}").bitwiseAND(F.bitwise_not(F.col(f"b.{w}")))) for w in ("low", "high")), F.lit(0))
-    excess = sum((F.bit_count(F.col(f"b.{w}").bitwiseAND(F.bitwise_not(F.col(f"a.{w}")))) for w in ("low", "high")), F.lit(0))
-    return ((F.col("a.first") < F.col("b.first")) & (100 * a >= SIMILAR * b) & (100 * b >= SIMILAR * a)
-            & (1 + F.least(a - F.col("a.place"), b - F.col("b.place")) > needed - 1e-6)
-            & (a - lacking > needed - 1e-6) & (b - excess > needed - 1e-6))
+    earlier = F.struct("a.doc_id", "a.line") < F.struct("b.doc_id", "b.line")
+    shared = 1 + F.least(a - F.col("a.place"), b - F.col("b.place"))
+    return (earlier & (100 * a >= SIMILAR * b) & (100 * b >= SIMILAR * a)
+            & ((100 + SIMILAR) * shared >= SIMILAR * (a + b)))
 
 
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -145,16 +136,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = stage(line_sets(docs), "lines")
     sets = stage(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                          *[F.any_value(c).alias(c) for c in ("n", "low", "high", "prefix")]), "line-sets")
+                                          F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")), "line-sets")
     shared = sets.select(F.explode("prefix").alias("passage")).groupBy("passage").count().where("count > 1")
-    entries = sets.select("set", "first", "n", "low", "high", F.posexplode("prefix").alias("place", "passage"))
-    entries = stage(maybe_in(entries, "passage", stage(shared.select("passage"), "line-shared")).where("maybe").drop("maybe")
-                    .withColumn("scale", F.floor(F.log(F.col("n").cast("double")) / 0.22)), "line-entries")
-
-    lead = F.min_by(F.struct("set", "first", "n", "low", "high", "place"), "first").alias("lead")
-    leaders = entries.groupBy("passage", "scale").agg(lead).select("passage", "scale", "lead.*")
-    led = (leaders.alias("a").join(entries.alias("b"), (F.col("a.passage") == F.col("b.passage"))
-                                   & (F.col("a.scale") == F.col("b.scale")) & _plausible())
+    entries = sets.select("set", "first.*", "n", F.posexplode("prefix").alias("place", "passage"))
+    entries = stage(maybe_in(entries, "passage", stage(shared.select("passage"), "line-shared"), FILTER_BITS).where("maybe").drop("maybe")
+                    .withColumn("scale", F.floor(F.log(F.col("n").cast("double")) / 0.22).cast("int")), "line-entries")
+
+    same_run = (F.col("a.passage") == F.col("b.passage")) & (F.col("a.scale") == F.col("b.scale"))
+    earliest = entries.groupBy("passage", "scale").agg(F.min("doc_id").alias("doc_id"))
+    leaders = entries.join(earliest, ["passage", "scale", "doc_id"], "left_semi")
+    led = (leaders.alias("a").join(entries.alias("b"), same_run & _plausible())
            .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
     settled = stage(_similar(docs, sets, led), "lines-settled")
 
