@@ -47,9 +47,8 @@ def test_type2_history_spells(spark):
 def test_monetary_quintiles_of_seven_buyers(spark):
     lines = [_line(i, i, i, "2026-01-05 10:00:00", price=float(10 * i)) for i in range(1, 8)]
     fact = _fact(spark, FakeRaw(spark, order_items=lines, products=PRODUCT))
-    for bound in (1, 10**9):
-        rfm = customers.rfm_segments(fact, rows_bound=bound)
-        assert [r["m_score"] for r in rfm.orderBy("monetary_value").collect()] == [1, 1, 2, 2, 3, 4, 5]
+    rfm = customers.rfm_segments(fact)
+    assert [r["m_score"] for r in rfm.orderBy("monetary_value").collect()] == [1, 1, 2, 2, 3, 4, 5]
 
 
 def test_basket_pair_example(spark):
@@ -91,7 +90,7 @@ def test_order_types(spark):
                                    staging.stg_distribution_centers(raw_tables.distribution_centers))
     centres = dimensions.dim_distribution_centers(staging.stg_distribution_centers(raw_tables.distribution_centers),
                                                   staging.stg_inventory_items(raw_tables.inventory_items))
-    feats = cancellations.cancellation_features(fact, dims, centres, staging.stg_users(raw_tables.users), rows_bound=1)
+    feats = cancellations.cancellation_features(fact, dims, centres, staging.stg_users(raw_tables.users))
     positions = sorted({(r["order_id"], r["order_position_all_orders"]) for r in feats.collect()})
     assert positions == [(1, 1), (2, 2), (3, 3)]
     kinds = {r["cancellation_type"]: r["orders"] for r in cancellations.cancellation_order_types(feats).collect()}
@@ -129,7 +128,7 @@ def test_first_order_return_effect(spark):
 def test_repeat_window_must_be_observed(spark):
     lines = [_line(1, 1, 1, "2026-08-01 00:00:00"), _line(2, 2, 1, "2026-08-06 00:00:00")]
     fact = _fact(spark, FakeRaw(spark, order_items=lines, products=PRODUCT))
-    row = customers.repeat_purchase_by_cohort(fact, rows_bound=1).first()
+    row = customers.repeat_purchase_by_cohort(fact).first()
     assert row["customers_acquired"] == 1
     assert row["repeat_by_month_3_pct"] is None and row["customers_with_full_year"] == 0
 

@@ -42,7 +42,7 @@ def test_ship_before_order_is_invalid_but_lag_zero(spark):
     assert row["has_valid_ship_timeline"] is False and row["hours_order_to_ship"] is None
     checks = {r["check_name"]: r["failing_rows"] for r in quality.dq_timestamps(raw_tables).collect()}
     assert checks["shipped before ordered"] == 1
-    report = {r["item"]: r["value"] for r in quality.ship_timing_investigation(raw_tables, rows_bound=1).collect()
+    report = {r["item"]: r["value"] for r in quality.ship_timing_investigation(raw_tables).collect()
               if r["section"] == "lag buckets"}
     assert report == {"1. on time or later": 1.0}
 
@@ -68,15 +68,17 @@ def test_order_sequence_skips_cancelled_orders(spark):
     assert (fact[2]["customer_order_seq"], fact[2]["customer_type"], fact[2]["is_first_order"]) == (1, "New", True)
 
 
-def test_order_sequence_distributed_path_matches(spark):
+def test_orders_are_numbered_per_customer(spark):
     lines = [{"id": i, "order_id": 100 + i // 2, "user_id": (1 if i % 3 else None) if i < 60 else i % 5,
               "product_id": 1, "status": "Complete" if i % 7 else "Cancelled", "sale_price": 5.0,
               "created_at": ts(f"2025-01-{1 + i % 28:02d} 10:00:00")} for i in range(120)]
     raw_tables = FakeRaw(spark, products=[{"id": 1, "cost": 1.0, "retail_price": 10.0}], order_items=lines)
     items = _items(spark, raw_tables)
-    small = facts.order_sequence(items, rows_bound=1)
-    large = facts.order_sequence(items, rows_bound=10**9)
-    assert sorted(small.collect()) == sorted(large.collect())
+    numbered = {(r["user_id"], r["order_id"]): r["customer_order_seq"] for r in facts.order_sequence(items).collect()}
+    by_user = {}
+    for r in facts.live_orders(items).collect():
+        by_user.setdefault(r["user_id"], []).append((r["_live_date"], r["order_id"]))
+    assert numbered == {(u, o): n for u, orders in by_user.items() for n, (_, o) in enumerate(sorted(orders), 1)}
 
 
 def test_session_with_three_purchases(spark):

@@ -17,7 +17,7 @@ def test_stream_restart_matches_batch(spark, data_dir, scratch):
     parts = events.withColumn("_part", F.pmod(F.col("id"), F.lit(4)))
     for p in range(4):
         parts.where(F.col("_part") == p).drop("_part").write.parquet(f"{src}/batch{p}")
-    kwargs = dict(out_root=f"{scratch}/out", checkpoint=f"{scratch}/ckpt", files_per_trigger=1)
+    kwargs = dict(out_root=f"{scratch}/out", files_per_trigger=1)
     staged = f"{scratch}/incoming"
     os.makedirs(staged)
 

@@ -15,7 +15,8 @@ def basket_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
     so bounded by the catalogue) and pairs are formed inside that set; nothing
     is self-joined across orders.
     """
-    net = items.where(F.col("is_net_sale") == F.lit(True)).select("order_id", "product_id")
+    net = (items.where((F.col("is_net_sale") == F.lit(True)) & F.col("order_id").isNotNull())
+           .select("order_id", "product_id"))
     cats = net.join(products.select("product_id", "category"), "product_id").select("order_id", "category").distinct()
     baskets = cats.groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("_cats"))
     total = baskets.agg(F.count(F.lit(1)).alias("total_orders"))
@@ -41,7 +42,7 @@ def basket_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
         n.cast("bigint").alias("total_orders"),
         pct(both, n, 3).alias("support_pct"),
         pct(both, na, 2).alias("confidence_a_to_b_pct"),
-        ratio_round(na * nb, n, 1).alias("expected_if_unrelated"),
+        ratio_round(na.cast("decimal(18,0)") * nb.cast("decimal(18,0)"), n, 1).alias("expected_if_unrelated"),
         rnd(lift, 2).alias("lift"),
     )
 

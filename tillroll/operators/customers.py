@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.functions.dates import month_diff
 from tillroll.functions.numeric import dsum, pct, pct_float, ratio, ratio_round, rnd
-from tillroll.operators.patterns import ntile, quantile_disc
+from tillroll.operators.patterns import log_range, ntile, quantile_disc
 
 
 def net_sales(items: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def first_two_orders(net: DataFrame) -> DataFrame:
     orders = _orders_of(net)
     first = orders.groupBy("user_id").agg(F.min(F.struct("order_date", "order_id")).alias("_first"))
     second = (orders.join(first, "user_id")
-              .where(F.col("order_id") != F.col("_first.order_id"))
+              .where(~F.col("order_id").eqNullSafe(F.col("_first.order_id")))
               .groupBy("user_id").agg(F.min(F.struct("order_date", "order_id")).alias("_second")))
     return (first.join(second, "user_id", "left")
             .select("user_id", F.col("_first.order_date").alias("first_order_date"),
@@ -67,8 +67,7 @@ def first_two_orders(net: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_by_cohort(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF,
-                              windows: tuple[int, int, int] = (90, 180, 365),
-                              rows_bound: int | None = None) -> DataFrame:
+                              windows: tuple[int, int, int] = (90, 180, 365)) -> DataFrame:
     """Share of each first-purchase year buying again within 90, 180 and 365 days,
     counting only customers whose window is fully observed."""
     net = net_sales(items)
@@ -93,7 +92,7 @@ def repeat_purchase_by_cohort(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF,
         F.sum(F.when(obs[year_days], F.coalesce(F.col("_rev12"), F.lit(0).cast("decimal(28,2)")))).alias("_rev_full"),
     )
     medians = quantile_disc(t.where(obs[year_days] & (F.col("_gap") <= year_days)), ["cohort_year"], "_gap",
-                            0.5, "median_days_to_second_order", rows_bound=rows_bound)
+                            0.5, "median_days_to_second_order")
     names = ("repeat_by_month_3_pct", "repeat_by_month_6_pct", "repeat_by_month_12_pct")
     return agg.join(medians, "cohort_year", "left").select(
         "cohort_year",
@@ -128,13 +127,14 @@ def buyer_profile(items: DataFrame) -> DataFrame:
     """Per buyer: net-sale orders, revenue, dates, margin and line counts.
 
     Lines are first reduced to (customer, order), so the distinct order count is
-    a plain count and no aggregate expands rows.
+    a plain count and no aggregate expands rows.  A line without an order id adds
+    to the amounts but is no order.
     """
     lines = items.where(F.col("user_id").isNotNull())
     net = F.col("is_net_sale") == F.lit(True)
     per_order = lines.groupBy("user_id", "order_id").agg(
         F.bool_or(net).alias("_has_net"),
-        F.sum(F.when(net, F.col("net_revenue").cast("decimal(18,2)"))).alias("_rev"),
+        dsum("net_revenue").alias("_rev"),
         F.min(F.when(net, F.col("order_date"))).alias("_first"),
         F.max(F.when(net, F.col("order_date"))).alias("_last"),
         dsum("gross_margin").alias("_margin"),
@@ -144,7 +144,7 @@ def buyer_profile(items: DataFrame) -> DataFrame:
         F.count_if(F.col("is_cancelled") == F.lit(False)).alias("_shipped"),
     )
     per_user = per_order.groupBy("user_id").agg(
-        F.count_if(F.col("_has_net")).alias("frequency_orders"),
+        F.count_if(F.col("_has_net") & F.col("order_id").isNotNull()).alias("frequency_orders"),
         F.sum("_rev").alias("_rev"),
         F.min("_first").alias("first_order_date"),
         F.max("_last").alias("last_order_date"),
@@ -154,20 +154,21 @@ def buyer_profile(items: DataFrame) -> DataFrame:
         F.sum("_kept").alias("items_kept"),
         F.sum("_shipped").alias("items_shipped"),
     )
-    return per_user.where(F.col("frequency_orders") > 0)
+    return per_user.where(F.col("items_kept") > 0)
 
 
-def rfm_segments(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, tiles: int = 5,
-                 rows_bound: int | None = None) -> DataFrame:
+def rfm_segments(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, tiles: int = 5) -> DataFrame:
     """Quintile scores over all buyers and a named segment with campaign priority.
 
     The three tilings are distributed rankings over the whole buyer base.
     """
     buyers = buyer_profile(items).withColumn(
         "recency_days", F.datediff(F.lit(cfg.as_of_date), F.col("last_order_date")).cast("bigint"))
-    scored = ntile(buyers, [-F.col("recency_days"), F.col("user_id")], tiles, "r_score", rows_bound=rows_bound)
-    scored = ntile(scored, [F.col("frequency_orders"), F.col("last_order_date"), F.col("user_id")], tiles, "f_score", rows_bound=rows_bound)
-    scored = ntile(scored, [F.col("_rev"), F.col("user_id")], tiles, "m_score", rows_bound=rows_bound)
+    scored = ntile(buyers, [-F.col("recency_days"), F.col("user_id")], tiles, "r_score",
+                   -F.col("recency_days"))
+    scored = ntile(scored, [F.col("frequency_orders"), F.col("last_order_date"), F.col("user_id")], tiles, "f_score",
+                   F.struct("frequency_orders", "last_order_date"))
+    scored = ntile(scored, [F.col("_rev"), F.col("user_id")], tiles, "m_score", log_range(F.col("_rev")))
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = rfm_segment_rule(r, f, m)
     priority = None
@@ -225,7 +226,7 @@ def customer_value_curve(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, months: in
     per_order = net.groupBy("user_id", "order_month", "order_id").agg(
         dsum("net_revenue").alias("_rev"), dsum("gross_margin").alias("_margin"))
     monthly = per_order.groupBy("user_id", F.col("order_month").alias("tenure_month")).agg(
-        F.count(F.lit(1)).alias("_orders"), F.sum("_rev").alias("_rev"), F.sum("_margin").alias("_margin"))
+        F.count("order_id").alias("_orders"), F.sum("_rev").alias("_rev"), F.sum("_margin").alias("_margin"))
     cohorts = monthly.groupBy("user_id").agg(F.min("tenure_month").alias("cohort_month"))
     spine = cohorts.select("user_id", "cohort_month",
                            F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("month_index"))
@@ -250,7 +251,7 @@ def customer_value_curve(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, months: in
     )
 
 
-def clv_summary(curve: DataFrame, cac_ratio: float = 0.7, rows_bound: int | None = None) -> DataFrame:
+def clv_summary(curve: DataFrame, cac_ratio: float = 0.7) -> DataFrame:
     """Average lifetime value by months since first purchase, over observed months."""
     obs = curve.where(F.col("is_observed"))
     agg = obs.groupBy(F.col("month_index").alias("months_since_first_purchase")).agg(
@@ -261,8 +262,7 @@ def clv_summary(curve: DataFrame, cac_ratio: float = 0.7, rows_bound: int | None
         F.count(F.lit(1)).alias("_rows"),
     )
     medians = quantile_disc(obs.withColumnRenamed("month_index", "months_since_first_purchase"),
-                            ["months_since_first_purchase"], "cumulative_gross_margin", 0.5, "median_cumulative_margin",
-                            rows_bound=rows_bound)
+                            ["months_since_first_purchase"], "cumulative_gross_margin", 0.5, "median_cumulative_margin")
     mean_margin = ratio(F.col("_margin"), F.col("_rows"))
     everyone = Window.partitionBy()
     avg_margin = rnd(mean_margin, 2)

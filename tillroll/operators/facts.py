@@ -19,23 +19,48 @@ FACT_ORDER_ITEM_COLUMNS = [
 ]
 
 
-def order_sequence(items: DataFrame, rows_bound: int | None = None) -> DataFrame:
+def live_orders(items: DataFrame) -> DataFrame:
+    """Each customer's live orders, those holding a line that is not cancelled, with the earliest date of such a line."""
+    return (items.where((F.col("is_cancelled") == F.lit(False)) & F.col("user_id").isNotNull())
+            .groupBy("user_id", "order_id").agg(F.min("order_date").alias("_live_date")))
+
+
+def order_sequence(items: DataFrame) -> DataFrame:
     """Number each customer's live orders 1, 2, ... by (first live line date, order id).
 
-    A live order holds a line that is not cancelled.  The numbering is a
-    distributed rank, so one customer with a huge order history does not end up
-    in a single task.
+    Orders are numbered month by month, so one customer with a huge order history
+    does not end up in a single task.
     """
-    live = (items.where((F.col("is_cancelled") == F.lit(False)) & F.col("user_id").isNotNull())
-            .groupBy("user_id", "order_id").agg(F.min("order_date").alias("_live_date")))
-    return rank_within(live, ["user_id"], ["_live_date", "order_id"], "customer_order_seq",
-                       rows_bound=rows_bound).drop("_live_date")
+    return rank_within(live_orders(items), ["user_id"], ["_live_date", "order_id"], "customer_order_seq",
+                       F.trunc("_live_date", "month")).drop("_live_date")
+
+
+def first_orders(items: DataFrame) -> DataFrame:
+    """``order_sequence`` for readers that only tell a customer's first order from later ones: 1 or 2."""
+    orders = live_orders(items)
+    first = orders.groupBy("user_id").agg(F.min(F.struct("_live_date", "order_id")).alias("_first"))
+    return (orders.join(first, "user_id")
+            .select("user_id", "order_id", F.when(F.col("order_id").eqNullSafe(F.col("_first.order_id")), 1).otherwise(2)
+                    .cast("bigint").alias("customer_order_seq")))
 
 
-def fact_order_items(items: DataFrame, rows_bound: int | None = None) -> DataFrame:
+def fact_order_items(items: DataFrame) -> DataFrame:
     """``stg_order_items`` with order sequence, new/returning type and loss columns."""
-    seq = order_sequence(items, rows_bound)
-    joined = items.join(seq, ["user_id", "order_id"], "left")
+    return _item_columns(items.join(order_sequence(items), ["user_id", "order_id"], "left"))
+
+
+def typed_lines(items: DataFrame) -> DataFrame:
+    """``fact_order_items`` without the order number, for which all orders would have to be ranked."""
+    return _item_columns(items.join(first_orders(items), ["user_id", "order_id"], "left")).drop("customer_order_seq")
+
+
+def sales_lines(items: DataFrame) -> DataFrame:
+    """``fact_order_items`` without anything that depends on a customer's other orders."""
+    return (_item_columns(items.withColumn("customer_order_seq", F.lit(None).cast("bigint")))
+            .drop("customer_order_seq", "is_first_order", "customer_type"))
+
+
+def _item_columns(joined: DataFrame) -> DataFrame:
     cancelled = F.col("is_cancelled") == F.lit(True)
     returned = F.col("is_returned") == F.lit(True)
     zero = F.lit(0.0)
@@ -128,7 +153,7 @@ def fact_inventory_snapshot(units: DataFrame, items: DataFrame, cfg: AsOf = DEFA
                             demand_days: int = 90) -> DataFrame:
     """Stock per (product, holding centre) at the as-of date with recent demand and cover."""
     cost = money("unit_cost")
-    stock = units.groupBy("product_id", "distribution_center_id").agg(
+    held = units.groupBy("product_id", "distribution_center_id").agg(
         F.count_if("is_on_hand").alias("units_on_hand"),
         F.sum(F.when(F.col("is_on_hand"), cost).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("_cost"),
         F.sum(F.when(F.col("is_on_hand"), F.col("days_in_stock"))).alias("_age"),
@@ -139,15 +164,16 @@ def fact_inventory_snapshot(units: DataFrame, items: DataFrame, cfg: AsOf = DEFA
     demand = (items.where((F.col("is_net_sale") == F.lit(True)) & (F.col("order_date") > since))
               .groupBy(F.col("product_id").alias("_p"), F.col("distribution_center_id").alias("_d"))
               .agg(F.count(F.lit(1)).alias("_units90"), dsum("net_revenue").alias("_rev90")))
-    joined = stock.join(demand, (stock["product_id"] == demand["_p"]) & (stock["distribution_center_id"] == demand["_d"]),
+    joined = held.join(demand, (held["product_id"] == demand["_p"]) & (held["distribution_center_id"] == demand["_d"]),
                         "left")
     units90 = F.col("_units90")
     daily = F.try_divide(units90.cast("double"), F.lit(float(demand_days)))
-    cover = F.try_divide(F.col("units_on_hand").cast("double"), daily)
+    # Cover in days is stock / units90; compared as whole numbers, so that exactly 180 days is 180.
+    stock = F.col("units_on_hand") * demand_days
     status = (F.when(F.col("units_on_hand") == 0, "Out of stock")
               .when(units90.isNull(), "Dead stock")
-              .when(cover < 14, "Stockout risk")
-              .when(cover > 180, "Overstocked")
+              .when(stock < 14 * units90, "Stockout risk")
+              .when(stock > 180 * units90, "Overstocked")
               .otherwise("Healthy"))
     return joined.select(
         F.lit(cfg.as_of_date).alias("snapshot_date"),
@@ -159,6 +185,6 @@ def fact_inventory_snapshot(units: DataFrame, items: DataFrame, cfg: AsOf = DEFA
         F.coalesce(units90, F.lit(0)).cast("bigint").alias("units_sold_90d"),
         F.coalesce(rnd(F.col("_rev90"), 2), F.lit(0.0)).alias("net_revenue_90d"),
         rnd(F.coalesce(daily, F.lit(0.0)), 3).alias("avg_daily_demand"),
-        rnd(cover, 1).alias("days_of_cover"),
+        ratio_round(stock, units90, 1).alias("days_of_cover"),
         status.alias("stock_status"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.functions.numeric import dsum, pct, ratio_round, rnd
-from tillroll.operators.patterns import quantile_disc
+from tillroll.operators.patterns import quantile_disc, quantiles_disc
 
 
 def fulfillment_by_market(items: DataFrame, current_customers: DataFrame, centres: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def fulfillment_by_market(items: DataFrame, current_customers: DataFrame, centre
     )
 
 
-def region_scorecard(lines: DataFrame, rows_bound: int | None = None) -> DataFrame:
+def region_scorecard(lines: DataFrame) -> DataFrame:
     net = F.col("is_net_sale") == F.lit(True)
     agg = lines.groupBy("region").agg(
         F.count_distinct("user_id").alias("customers"),
@@ -39,12 +39,10 @@ def region_scorecard(lines: DataFrame, rows_bound: int | None = None) -> DataFra
         F.count_if(F.col("is_cancelled") == F.lit(True)).alias("_cancelled"),
         F.count(F.lit(1)).alias("_lines"),
     )
-    p50 = quantile_disc(lines, ["region"], "hours_ship_to_delivery", 0.5, "median_hours_ship_to_delivery",
-                        rows_bound=rows_bound)
-    p90 = quantile_disc(lines, ["region"], "hours_ship_to_delivery", 0.9, "p90_hours_ship_to_delivery",
-                        rows_bound=rows_bound)
+    delivery = quantiles_disc(lines, ["region"], "hours_ship_to_delivery",
+                              {"median_hours_ship_to_delivery": 0.5, "p90_hours_ship_to_delivery": 0.9})
     everyone = Window.partitionBy()
-    joined = agg.join(p50, "region", "left").join(p90, "region", "left")
+    joined = agg.join(delivery, "region", "left")
     return joined.select(
         "region",
         F.col("customers").cast("bigint").alias("customers"),
@@ -93,7 +91,7 @@ def market_growth(lines: DataFrame, cfg: AsOf = DEFAULT_AS_OF, years: tuple[int,
 
 def warehouse_business_case(lines: DataFrame, cfg: AsOf = DEFAULT_AS_OF, region: str = "Asia Pacific",
                             baseline: str = "North America", cover_years: float = 3.5,
-                            cover_quarter: float = 0.25, rows_bound: int | None = None) -> DataFrame:
+                            cover_quarter: float = 0.25) -> DataFrame:
     """One row: trailing-year demand in ``region``, stock needed, and the delivery gap."""
     recent = lines.where((F.col("region") == region) & (F.col("order_date") > F.lit(cfg.days_before(365))))
     net = F.col("is_net_sale") == F.lit(True)
@@ -104,7 +102,7 @@ def warehouse_business_case(lines: DataFrame, cfg: AsOf = DEFAULT_AS_OF, region:
         dsum("gross_margin").alias("_margin"),
     )
     medians = quantile_disc(lines.where(F.col("region").isin(region, baseline)), ["region"],
-                            "hours_ship_to_delivery", 0.5, "_median", rows_bound=rows_bound)
+                            "hours_ship_to_delivery", 0.5, "_median")
     gap = medians.agg(
         F.max(F.when(F.col("region") == region, F.col("_median"))).alias("apac_median_hours"),
         F.max(F.when(F.col("region") == baseline, F.col("_median"))).alias("us_median_hours"))

@@ -1,21 +1,12 @@
 """Ordered computations that stay distributed when one key is huge.
 
-Spark's ranking windows (``ntile``, ``row_number`` over a whole table, or over
-one customer that owns a third of the rows) run in a single task.  The helpers
-here split the total order into contiguous key ranges instead:
-
-1. a deterministic, hash-based sample of the sort keys gives range boundaries
-   (one small row, broadcast);
-2. each row finds its range with a binary search over the boundaries;
-3. rows are numbered inside their range, and a per-range count turns those
-   numbers into global positions.
-
-On the large path the input is checkpointed first: it is read by several
-branches (sample, counts, numbering), and a checkpoint both avoids computing it
-several times and keeps the plan small when rankings are chained.  Every step is a plain aggregate, window or join over bounded inputs, and the
-sample depends only on the data, so recomputing any branch gives the same
-ranges.  Exact quantiles use the same idea over the distinct values of each
-group.
+A ranking window runs in one task per partition key: a ranking of all buyers in
+a single task, the order numbers of a customer who owns a third of the rows in
+another.  The helpers here cut the order into slices by value, such as one
+month or one amount, rank inside each slice, and add what lies in earlier
+slices.  Only slice totals meet in one task, and their number depends on the
+range of the values, not on the number of rows.  Everything is a lazy
+aggregate, window or join.
 """
 
 from __future__ import annotations
@@ -25,143 +16,57 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
-
-ROWS_PER_RANGE = 1 << 20
-OVERSAMPLE = 32
-# Values per log-scale range: ranges are 1/1024 of a value wide, so a range of
-# cent amounts below $10,000 holds at most 1,000 distinct values.
+# Slices of an amount are 1/1024 of a value wide, so a slice of cent amounts
+# below $10,000 holds at most 1,000 distinct values.
 LOG_RANGES_PER_E = 1024.0
-_HASH_SPACE = 1 << 30
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _hash01(cols: list[str]) -> Column:
-    """A deterministic pseudo-random number in [0, 1) from column values."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(_HASH_SPACE)) / float(_HASH_SPACE)
-
-
-def fits_one_task(df: DataFrame, rows: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> bool:
-    """True when ``df`` has at most ``rows`` rows, so any window over it is bounded.
-
-    ``rows_bound`` is a known upper bound on the rows of ``df`` (for example a
-    source table's row count from Parquet metadata); with it no job runs.
-    Without it one job counts at most ``rows + 1`` rows of ``df``.
-    """
-    if rows_bound is not None:
-        return rows_bound <= rows
-    return df.limit(rows + 1).count() <= rows
-
-
-def range_index(key: Column, bounds: Column) -> Column:
-    """Number of elements of the sorted array ``bounds`` that are smaller than ``key``."""
-    size = F.size(bounds)
-    steps = F.greatest(F.lit(1), F.ceil(F.log2(size + F.lit(1))).cast("int"))
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.shiftright(lo + hi, 1)
-        smaller = F.element_at(bounds, mid + 1) < key
-        moved = F.when(smaller, F.struct((mid + 1).alias("lo"), hi.alias("hi"))).otherwise(
-            F.struct(lo.alias("lo"), mid.alias("hi")))
-        return F.when(lo < hi, moved).otherwise(acc)
-
-    init = F.struct(F.lit(0).alias("lo"), size.alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), steps), init, step)["lo"]
+def log_range(v: Column) -> Column:
+    """A range number that never decreases as ``v`` grows: about 1,024 ranges per
+    factor e on each side of zero, and zero alone in range 0."""
+    x = v.cast("double")
+    offset = F.lit(800_000)
+    up = F.floor(F.log(F.abs(x)) * F.lit(LOG_RANGES_PER_E)) + offset + 1
+    down = -(F.floor(F.log(F.abs(x)) * F.lit(LOG_RANGES_PER_E)) + offset + 1)
+    return F.when(x > 0, up).when(x < 0, down).otherwise(F.when(x == 0, F.lit(0))).cast("bigint")
 
 
-def key_ranges(df: DataFrame, order_by: list[Column | str],
-               rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, list[str]]:
-    """Add ``_range``: contiguous ranges of the order ``order_by`` holding about
-    ``rows_per_range`` rows each, plus the sort keys as ``_k0``, ``_k1``, ...
+def rank_within(df: DataFrame, group_by: list[str], order_by: list[Column | str], name: str,
+                slice_by: Column) -> DataFrame:
+    """Add ``name``: 1, 2, ... per group in the order ``order_by``.
 
-    Returns the frame and the key column names.  Range boundaries come from a
-    hash-based sample of the keys, so they depend only on the data.
+    ``slice_by`` must never decrease along that order; one task ranks the rows
+    of one group and slice.  Rows must be unique on (group, order).  NULL group
+    values form one group.
     """
-    keys = [f"_k{i}" for i in range(len(order_by))]
-    base = df.withColumns({k: _as_col(c) for k, c in zip(keys, order_by)})
-    key = F.struct(*[F.col(k) for k in keys])
-    stats = (base.agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_ranges", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_range))))
-             .withColumn("_rate", F.least(F.lit(1.0), F.lit(float(OVERSAMPLE)) * F.col("_ranges") / F.col("_n"))))
-    sample = (base.select(*keys).crossJoin(F.broadcast(stats))
-              .where((F.col("_ranges") > 1) & (_hash01(keys) < F.col("_rate"))))
-    whole = Window.partitionBy()
-    sample = (sample.withColumn("_rn", F.row_number().over(whole.orderBy(*keys)))
-              .withColumn("_m", F.count(F.lit(1)).over(whole))
-              .withColumn("_step", F.ceil(F.col("_m") / F.col("_ranges"))))
-    bounds = (sample.where((F.col("_rn") % F.col("_step") == 0) & (F.col("_rn") < F.col("_m")))
-              .agg(F.array_sort(F.collect_list(F.struct(*[F.col(k) for k in keys]))).alias("_bounds")))
-    ranged = (base.crossJoin(F.broadcast(bounds)).withColumn("_range", range_index(key, F.col("_bounds")))
-              .drop("_bounds"))
-    return ranged, keys
-
-
-def global_position(df: DataFrame, order_by: list[Column | str], name: str = "position",
-                    rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the order ``order_by``.
-
-    ``order_by`` must be ascending and make rows unique (add the row key as the
-    last column); negate a numeric column to sort it descending.
-    """
-    if fits_one_task(df, rows_per_range, rows_bound):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
-    ranged, keys = key_ranges(materialize(df), order_by, rows_per_range)
-    whole = Window.partitionBy()
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_c").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_c")
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*keys))
-    return (ranged.join(F.broadcast(offsets), "_range")
-            .withColumn(name, (F.col("_offset") + local).cast("bigint"))
-            .drop("_range", "_offset", *keys))
-
-
-def ntile(df: DataFrame, order_by: list[Column | str], tiles: int, name: str,
-          rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
+    sliced = df.withColumn("_grp", F.struct(*[F.col(c) for c in group_by], F.lit(0).alias("_all"))).withColumn("_slice", slice_by)
+    earlier = Window.partitionBy("_grp").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sliced.groupBy("_grp", "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+              .select(F.col("_grp").alias("_g"), F.col("_slice").alias("_s"),
+                      F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    local = F.row_number().over(Window.partitionBy("_grp", "_slice").orderBy(*[_as_col(c) for c in order_by]))
+    return (sliced.withColumn("_local", local)
+            .join(before, (F.col("_grp") == F.col("_g")) & F.col("_slice").eqNullSafe(F.col("_s")))
+            .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_grp", "_slice", "_local", "_g", "_s", "_before"))
+
+
+def ntile(df: DataFrame, order_by: list[Column | str], tiles: int, name: str, slice_by: Column) -> DataFrame:
     """Add ``name``: the tile 1..tiles of each row in the order ``order_by``.
 
     Same result as SQL ``NTILE``: with n rows, q = n div tiles and r = n mod tiles,
     the first r tiles hold q + 1 rows and the rest q.
     """
-    if fits_one_task(df, rows_per_range, rows_bound):
-        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*[_as_col(c) for c in order_by])).cast("bigint"))
-    pos_name = f"_{name}_pos"
-    ranked = materialize(global_position(df, order_by, pos_name, rows_per_range, rows_bound=rows_per_range + 1))
-    n = ranked.agg(F.count(F.lit(1)).alias("_ntile_n"))
-    ranked = ranked.crossJoin(F.broadcast(n))
-    q = F.floor(F.col("_ntile_n") / tiles)
-    r = F.col("_ntile_n") % tiles
-    pos = F.col(pos_name)
+    ranked = (rank_within(df, [], order_by, "_pos", slice_by)
+              .crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias("_n")))))
+    q, r, pos = F.floor(F.col("_n") / tiles), F.col("_n") % tiles, F.col("_pos")
     big = r * (q + 1)
     tile = F.when(pos <= big, F.floor((pos - 1) / (q + 1)) + 1).otherwise(r + F.floor((pos - big - 1) / q) + 1)
-    return ranked.withColumn(name, tile.cast("bigint")).drop(pos_name, "_ntile_n")
-
-
-def rank_within(df: DataFrame, group_by: list[str], order_by: list[Column | str], name: str,
-                rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... per group in the order ``order_by``.
-
-    Rows must be unique on (group, order).  NULL group values form one group.
-    A group may hold any share of the rows: positions come from the global
-    order of (group, order), and each group's first position is an aggregate.
-    """
-    if fits_one_task(df, rows_per_range, rows_bound):
-        w = Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by])
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    pos_name = f"_{name}_pos"
-    ranked = materialize(global_position(df, [*group_by, *order_by], pos_name, rows_per_range,
-                                         rows_bound=rows_per_range + 1))
-    ranked = ranked.withColumn("_grp", F.struct(*[F.col(c) for c in group_by]))
-    first = ranked.groupBy("_grp").agg(F.min(pos_name).alias("_first"))
-    return (ranked.join(first, "_grp")
-            .withColumn(name, (F.col(pos_name) - F.col("_first") + 1).cast("bigint"))
-            .drop(pos_name, "_first", "_grp"))
+    return ranked.withColumn(name, tile.cast("bigint")).drop("_pos", "_n")
 
 
 def _ceil_fraction(n: Column, q: Fraction) -> Column:
@@ -169,57 +74,46 @@ def _ceil_fraction(n: Column, q: Fraction) -> Column:
     return F.floor((n * q.numerator + (q.denominator - 1)) / q.denominator).cast("bigint")
 
 
-def log_range(v: Column) -> Column:
-    """A range number that never decreases as ``v`` grows: about 1,024 ranges per
-    factor e on each side of zero, and zero alone in range 0."""
-    x = v.cast("double")
-    offset = F.lit(800_000)
-    up = F.floor(F.log(F.abs(x)) * F.lit(LOG_RANGES_PER_E)) + offset + 1
-    return F.when(x > 0, up).when(x < 0, -up).otherwise(F.lit(0)).cast("bigint")
+def quantile_disc(df: DataFrame, group_by: list[str], value: str, q: float | Fraction,
+                  name: str = "quantile", count_name: str | None = None) -> DataFrame:
+    """Exact discrete quantile per group, as ``quantiles_disc`` with one share."""
+    return quantiles_disc(df, group_by, value, {name: q}, count_name)
 
 
-def quantile_disc(df: DataFrame, group_by: list[str], value: str, q: float | Fraction,
-                  name: str = "quantile", count_name: str | None = None,
-                  rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
-    """Exact discrete quantile per group: the smallest value v with at least a
-    share q of the group's non-NULL values <= v.
-
-    Returns one row per group that has a non-NULL value: the group columns,
-    ``name`` and, if ``count_name`` is given, the number of non-NULL values.
-
-    Large inputs are split on a value scale first: each group's values are
-    counted per log-scale range (a partial aggregate), the range holding the
-    target rank is found from those counts, and only that range's distinct
-    values are sorted.  A group of any size is therefore spread over many tasks.
+def quantiles_disc(df: DataFrame, group_by: list[str], value: str, shares: dict[str, float | Fraction],
+                   count_name: str | None = None) -> DataFrame:
+    """Exact discrete quantiles per group: for each name and share q, the smallest
+    value v with at least a share q of the group's non-NULL values <= v.
+
+    Returns one row per group that has a non-NULL value: the group columns, the
+    quantiles and, if ``count_name`` is given, the number of non-NULL values.
+
+    Equal values are counted first, in one pass for all quantiles.  The counts
+    per value slice tell which slice holds the wanted rank, and only the distinct
+    values of that slice are put in order.
     """
-    q = Fraction(q).limit_denominator(1_000_000)
     g = "_grp"
-    gkey = F.struct(*[F.col(c) for c in group_by]) if group_by else F.struct(F.lit(0).alias("_all"))
-    rows = df.where(F.col(value).isNotNull()).select(gkey.alias(g), F.col(value).alias("_v"))
-    per_group = Window.partitionBy(g)
+    gkey = F.struct(*[F.col(c) for c in group_by], F.lit(0).alias("_all"))
     upto = Window.unboundedPreceding, Window.currentRow
-
-    if fits_one_task(df, rows_per_range, rows_bound):
-        hist = rows.groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-        target = (hist.withColumn("_n", F.sum("_c").over(per_group))
-                  .withColumn("_k", _ceil_fraction(F.col("_n"), q))
-                  .withColumn("_cum", F.sum("_c").over(per_group.orderBy("_v").rowsBetween(*upto))))
-    else:
-        ranged = materialize(rows.withColumn("_range", log_range(F.col("_v"))))
-        counts = ranged.groupBy(g, "_range").agg(F.count(F.lit(1)).alias("_rc"))
-        chosen = (counts.withColumn("_n", F.sum("_rc").over(per_group))
-                  .withColumn("_k", _ceil_fraction(F.col("_n"), q))
-                  .withColumn("_through", F.sum("_rc").over(per_group.orderBy("_range").rowsBetween(*upto)))
-                  .withColumn("_before", F.col("_through") - F.col("_rc"))
-                  .where((F.col("_before") < F.col("_k")) & (F.col("_through") >= F.col("_k")))
-                  .select(g, "_range", "_before", "_k", "_n"))
-        hist = (ranged.join(chosen.select(g, "_range"), [g, "_range"], "left_semi")
-                .groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c")))
-        target = (hist.join(chosen.drop("_range"), g)
-                  .withColumn("_cum", F.col("_before") + F.sum("_c").over(per_group.orderBy("_v").rowsBetween(*upto))))
-    picked = target.groupBy(g).agg(F.min(F.when(F.col("_cum") >= F.col("_k"), F.col("_v"))).alias(name),
-                                   F.max("_n").alias("_n"))
-    cols = [F.col(f"{g}.{c}").alias(c) for c in group_by] + [F.col(name)]
+    counted = (df.where(F.col(value).isNotNull()).groupBy(gkey.alias(g), F.col(value).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")).withColumn("_slice", log_range(F.col("_v"))))
+    wanted = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), _ceil_fraction(F.col("_n"), Fraction(q).limit_denominator(1_000_000)).alias("rank"))
+        for name, q in shares.items()]))
+    per_group = Window.partitionBy(g)
+    chosen = (counted.groupBy(g, "_slice").agg(F.sum("_c").alias("_sc"))
+              .withColumn("_n", F.sum("_sc").over(per_group))
+              .withColumn("_through", F.sum("_sc").over(per_group.orderBy("_slice").rowsBetween(*upto)))
+              .withColumn("_want", wanted)
+              .where((F.col("_through") - F.col("_sc") < F.col("_want.rank")) & (F.col("_through") >= F.col("_want.rank")))
+              .select(g, "_slice", "_n", "_want", (F.col("_through") - F.col("_sc")).alias("_before")))
+    in_slice = Window.partitionBy(g, "_want.name").orderBy("_v").rowsBetween(*upto)
+    reached = F.col("_before") + F.sum("_c").over(in_slice)
+    picked = (counted.join(chosen, [g, "_slice"]).withColumn("_reached", reached)
+              .where(F.col("_reached") >= F.col("_want.rank"))
+              .groupBy(g).agg(F.max("_n").alias("_n"),
+                              *[F.min(F.when(F.col("_want.name") == name, F.col("_v"))).alias(name) for name in shares]))
+    cols = [F.col(f"{g}.{c}").alias(c) for c in group_by] + [F.col(name) for name in shares]
     if count_name:
         cols.append(F.col("_n").cast("bigint").alias(count_name))
     return picked.select(*cols)

@@ -2,10 +2,9 @@
 
 Each signed-in visitor's events are ordered by (time, event id); a new session
 starts whenever the gap since the visitor's previous event exceeds the limit.
-One visitor can produce a large share of all events, so the ordered scan is
-split into key ranges: "previous event" inside a range is a window lag, across
-a range boundary it is the last event of the previous range (one row per
-range), and session numbers add per-range counts of session starts.
+One visitor can produce a large share of all events, so events are put in order
+day by day: the event before a day's first one is the last of the visitor's day
+before, and session numbers add the sessions that began on earlier days.
 """
 
 from __future__ import annotations
@@ -14,63 +13,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
-from tillroll.operators.patterns import ROWS_PER_RANGE, fits_one_task, key_ranges
 from tillroll.operators.staging import as_of_filter
-from tillroll.session import materialize
 
 SESSION_COLUMNS = ["user_id", "session_number", "session_start", "session_end", "event_count",
                    "supplied_session_ids", "converted"]
 
 
-def _gap_start(prev_user, prev_ts, gap_seconds: int):
-    return (prev_user.isNull() | (prev_user != F.col("user_id"))
-            | (F.timestamp_diff("MICROSECOND", prev_ts, F.col("created_at")) > gap_seconds * 1_000_000))
-
-
-def number_sessions(events: DataFrame, gap_minutes: int = 30, rows_per_range: int = ROWS_PER_RANGE,
-                    rows_bound: int | None = None) -> DataFrame:
+def number_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Add ``session_number`` to events with ``user_id``, ``created_at`` and ``id``."""
-    gap = gap_minutes * 60
-    order = ["user_id", "created_at", "id"]
-    if fits_one_task(events, rows_per_range, rows_bound):
-        w = Window.partitionBy("user_id").orderBy("created_at", "id")
-        start = _gap_start(F.lag("user_id").over(w), F.lag("created_at").over(w), gap)
-        flagged = events.withColumn("_start", start.cast("int"))
-        return flagged.withColumn(
-            "session_number", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint")
-        ).drop("_start")
-
-    ranged, keys = key_ranges(materialize(events), order, rows_per_range)
-    ranged = materialize(ranged)
-    in_range = Window.partitionBy("_range").orderBy(*keys)
-    whole = Window.partitionBy()
-    last_rows = (ranged.groupBy("_range").agg(F.max(F.struct(*keys)).alias("_last"))
-                 .withColumn("_prev_last", F.lag("_last").over(whole.orderBy("_range")))
-                 .select("_range", F.col("_prev_last._k0").alias("_edge_user"),
-                         F.col("_prev_last._k1").alias("_edge_ts")))
-    first_in_range = F.row_number().over(in_range) == 1
-    prev_user = F.when(first_in_range, F.col("_edge_user")).otherwise(F.lag("user_id").over(in_range))
-    prev_ts = F.when(first_in_range, F.col("_edge_ts")).otherwise(F.lag("created_at").over(in_range))
-    flagged = (ranged.join(F.broadcast(last_rows), "_range")
-               .withColumn("_start", _gap_start(prev_user, prev_ts, gap).cast("int")))
-    per_user_range = Window.partitionBy("_range", "user_id").orderBy(*keys)
-    flagged = flagged.withColumn("_local", F.sum("_start").over(per_user_range.rowsBetween(Window.unboundedPreceding, 0)))
-    offsets = (flagged.groupBy("user_id", "_range").agg(F.sum("_start").alias("_starts"))
-               .withColumn("_offset", F.coalesce(F.sum("_starts").over(
-                   Window.partitionBy("user_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .drop("_starts"))
-    return (flagged.join(offsets, ["user_id", "_range"])
-            .withColumn("session_number", (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_edge_user", "_edge_ts", "_start", "_local", "_offset", *keys))
-
-
-def sessionize_inactivity(web_events: DataFrame, cfg: AsOf = DEFAULT_AS_OF, gap_minutes: int = 30,
-                          rows_per_range: int = ROWS_PER_RANGE, rows_bound: int | None = None) -> DataFrame:
+    daily = events.withColumn("_day", F.to_date("created_at"))
+    in_day = Window.partitionBy("user_id", "_day").orderBy("created_at", "id")
+    days = Window.partitionBy("user_id").orderBy("_day")
+    edges = (daily.groupBy("user_id", "_day").agg(F.max("created_at").alias("_last"))
+             .select(F.col("user_id").alias("_u"), F.col("_day").alias("_d"), F.lag("_last").over(days).alias("_edge")))
+    previous = F.coalesce(F.lag("created_at").over(in_day), F.col("_edge"))
+    apart = F.timestamp_diff("MICROSECOND", previous, F.col("created_at")) > gap_minutes * 60_000_000
+    started = (daily.join(edges, F.col("user_id").eqNullSafe(F.col("_u")) & F.col("_day").eqNullSafe(F.col("_d"))).drop("_u", "_d")
+               .withColumn("_start", F.coalesce(apart, F.lit(True)).cast("int"))
+               .withColumn("_local", F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0))))
+    before = (started.groupBy("user_id", "_day").agg(F.sum("_start").alias("_starts"))
+              .select(F.col("user_id").alias("_u"), F.col("_day").alias("_d"), F.coalesce(
+                  F.sum("_starts").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")))
+    return (started.join(before, F.col("user_id").eqNullSafe(F.col("_u")) & F.col("_day").eqNullSafe(F.col("_d")))
+            .withColumn("session_number", (F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_u", "_d", "_day", "_edge", "_start", "_local", "_before"))
+
+
+def sessionize_inactivity(web_events: DataFrame, cfg: AsOf = DEFAULT_AS_OF, gap_minutes: int = 30) -> DataFrame:
     """Signed-in visitors' sessions from a 30-minute inactivity gap, against the supplied ids."""
     events = (as_of_filter(web_events, "created_at", cfg).where(F.col("user_id").isNotNull())
               .dropDuplicates(["id"]).select("id", "user_id", "created_at", "session_id", "event_type"))
-    numbered = number_sessions(events, gap_minutes, rows_per_range, rows_bound)
+    numbered = number_sessions(events, gap_minutes)
     per_supplied = numbered.groupBy("user_id", "session_number", "session_id").agg(
         F.min("created_at").alias("_s"), F.max("created_at").alias("_e"), F.count(F.lit(1)).alias("_n"),
         F.bool_or(F.col("event_type") == "purchase").alias("_p"))

@@ -1,8 +1,9 @@
 """Build jobs: they write layers as Parquet tables and report what they wrote.
 
-Every table is replaced whole (overwrite), so a rerun, or a rerun after a stop
-part way, leaves exactly one copy of each table.  Later layers are built from
-the tables the earlier layers wrote, which cuts lineage between layers.
+Every run writes whole tables into a folder of its own and publishes it last
+(``tillroll.sources.builds``), so a rerun, or a rerun after a stop part way,
+never mixes with what readers use.  Later layers are built from the tables that
+the earlier layers wrote, which cuts lineage between layers.
 """
 
 from __future__ import annotations
@@ -20,32 +21,28 @@ from tillroll.operators.facts import FACT_ORDER_ITEM_COLUMNS, FACT_SESSION_COLUM
 from tillroll.operators.staging import STG_ORDER_ITEM_COLUMNS
 from tillroll.plans.warehouse import MART_TABLES, STAGING_TABLES, Warehouse
 from tillroll.session import materialize, output_root
+from tillroll.sources.builds import counts_table, latest_build, new_build, publish
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import CREATED_AT_TABLES, RAW_SCHEMAS, RAW_TABLES
 from tillroll.sources.sinks import WriteCheckError, export_csv, layer_path, write_table
 
 
-def _counts(spark: SparkSession, root: str, layer: str, names) -> DataFrame:
-    """(table_name, row_count) read back from the written tables."""
-    parts = [spark.read.parquet(layer_path(root, layer, n)).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def raw_snapshot_load(spark: SparkSession, source_root: str, out_root: str | None = None) -> DataFrame:
     """Copy the seven source tables unchanged into the raw layer and return a load manifest."""
     out = out_root or output_root(spark)
+    build = new_build(out, "raw")
     src = RawTables(spark, source_root)
     for name in RAW_TABLES:
-        path = layer_path(out, "raw", name)
+        path = layer_path(build, "raw", name)
         write_table(src.table(name), path, name)
         written = spark.read.parquet(path).schema
         declared = RAW_SCHEMAS[name]
         if [(f.name, f.dataType) for f in written] != [(f.name, f.dataType) for f in declared]:
             raise WriteCheckError(f"{name}: written schema {written.simpleString()} differs from the declared one")
+    publish(spark, out, "raw", source_root, build)
     parts = []
     for name in RAW_TABLES:
-        df = spark.read.parquet(layer_path(out, "raw", name))
+        df = spark.read.parquet(layer_path(build, "raw", name))
         if name in CREATED_AT_TABLES:
             agg = df.agg(F.count(F.lit(1)).alias("row_count"), F.min("created_at").alias("min_created"),
                          F.max("created_at").alias("max_created"))
@@ -57,36 +54,36 @@ def raw_snapshot_load(spark: SparkSession, source_root: str, out_root: str | Non
     return reduce(DataFrame.unionByName, parts)
 
 
-def _write_staging(w: Warehouse, out: str) -> None:
+def _write_staging(w: Warehouse, build: str) -> dict[str, int]:
     frames = w.staging_tables()
     frames["stg_order_items"] = frames["stg_order_items"].select(*STG_ORDER_ITEM_COLUMNS)
-    for name, df in frames.items():
-        write_table(df, layer_path(out, "staging", name), name)
+    return {name: write_table(df, layer_path(build, "staging", name), name).rows for name, df in frames.items()}
 
 
 def staging_build(spark: SparkSession, raw_root: str, out_root: str | None = None,
                   cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Write the seven staging tables; return their row counts."""
     out = out_root or output_root(spark)
-    _write_staging(Warehouse(spark, raw_root, cfg), out)
-    return _counts(spark, out, "staging", STAGING_TABLES)
+    build = new_build(out, "staging")
+    counts = _write_staging(Warehouse(spark, raw_root, cfg), build)
+    publish(spark, out, "staging", raw_root, build)
+    return counts_table(spark, counts)
 
 
 def warehouse_build(spark: SparkSession, raw_root: str, out_root: str | None = None,
-                    cfg: AsOf = DEFAULT_AS_OF, date_grain: str = "month") -> DataFrame:
+                    cfg: AsOf = DEFAULT_AS_OF, date_grain: str = "day") -> DataFrame:
     """Staging, dimensions with the Type 2 history, three facts, then the validation report.
 
     The item fact is partitioned by order date and the session fact by session
-    date, at ``date_grain`` ("month" folders by default, "day" for daily
-    folders once a day holds enough data to fill files); files are sorted by
-    date and the cluster columns so Parquet statistics skip within a folder.
-    The customer month spine is read by both the VIP threshold and the segment
-    step, so the facade checkpoints it once.  Each mart's written row count is checked
-    against the count observed while writing; a mismatch stops the job.
+    date, in daily folders, or monthly ones with ``date_grain`` "month" where a
+    day holds too little to fill files; files are sorted by date and the cluster
+    columns so Parquet statistics skip within a folder.  Each mart is read from
+    the ones written before it.  A mart whose written row count differs from the
+    count observed while writing stops the job, and nothing is published.
     """
     out = out_root or output_root(spark)
-    _write_staging(Warehouse(spark, raw_root, cfg), out)
-    staged = Warehouse(spark, raw_root, cfg, built_root=out, built_layers=("staging",))
+    build = new_build(out, "warehouse")
+    _write_staging(Warehouse(spark, raw_root, cfg), build)
     item_part, session_part = (("order_date", "session_date") if date_grain == "day"
                                else ("order_month", "session_month"))
     layout = {
@@ -95,16 +92,33 @@ def warehouse_build(spark: SparkSession, raw_root: str, out_root: str | None = N
     }
     columns = {"dim_customers": DIM_CUSTOMER_COLUMNS, "fact_order_items": FACT_ORDER_ITEM_COLUMNS,
                "fact_sessions": FACT_SESSION_COLUMNS}
+    marts, counts = Warehouse(spark, raw_root, cfg, built_root=build, built=STAGING_TABLES), {}
     for name in MART_TABLES:
-        df = getattr(staged, name)
+        df = getattr(marts, name)
         if name in columns:
             df = df.select(*columns[name])
         part, cluster = layout.get(name, (None, None))
-        write_table(df, layer_path(out, "marts", name), name, partition_by=part, cluster_by=cluster)
-    marts = Warehouse(spark, raw_root, cfg, built_root=out, built_layers=("staging", "marts"))
+        counts[name] = write_table(df, layer_path(build, "marts", name), name, partition_by=part, cluster_by=cluster).rows
+        marts = Warehouse(spark, raw_root, cfg, built_root=build, built=(*STAGING_TABLES, *counts))
     report = validation.mart_validation_report(marts.mart_tables(), marts.stg_order_items, cfg)
-    write_table(report, layer_path(out, "reports", "mart_validation"), "mart_validation")
-    return _counts(spark, out, "marts", MART_TABLES)
+    write_table(report, layer_path(build, "reports", "mart_validation"), "mart_validation")
+    publish(spark, out, "warehouse", raw_root, build)
+    return counts_table(spark, counts)
+
+
+def built_warehouse(spark: SparkSession, raw_root: str, out_root: str | None = None,
+                    cfg: AsOf = DEFAULT_AS_OF) -> Warehouse:
+    """The latest published marts over ``raw_root``, built now if there are none.
+
+    Analyses take the tables of this facade as they take those of one over the
+    raw folder, and then read no raw table.
+    """
+    out = out_root or output_root(spark)
+    build = latest_build(spark, out, "warehouse", raw_root)
+    if build is None:
+        warehouse_build(spark, raw_root, out, cfg)
+        build = latest_build(spark, out, "warehouse", raw_root)
+    return Warehouse(spark, raw_root, cfg, built_root=build, built=(*STAGING_TABLES, *MART_TABLES))
 
 
 def data_quality_run(spark: SparkSession, raw_root: str, out_root: str | None = None,
@@ -112,25 +126,24 @@ def data_quality_run(spark: SparkSession, raw_root: str, out_root: str | None =
     """Run the 36 source checks, write the report table and a CSV export, return the report."""
     out = out_root or output_root(spark)
     report = quality.data_quality_report(RawTables(spark, raw_root), cfg)
-    path = layer_path(out, "reports", "data_quality")
+    build = new_build(out, "quality")
+    path = layer_path(build, "reports", "data_quality")
     write_table(report, path, "data_quality")
     written = spark.read.parquet(path)
-    export_csv(written, layer_path(out, "exports", "data_quality_csv"))
+    export_csv(written, layer_path(build, "exports", "data_quality_csv"))
+    publish(spark, out, "quality", raw_root, build)
     return quality.order_report(written)
 
 
 def mart_validation_run(spark: SparkSession, raw_root: str, out_root: str | None = None,
                         cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Validate the written marts (building them first when none are written) and return the report."""
+    """Validate the published marts of this source (building them first if there are none) and return the report."""
     out = out_root or output_root(spark)
-    try:
-        spark.read.parquet(layer_path(out, "marts", "fact_order_items")).limit(1).count()
-    except Exception:
-        warehouse_build(spark, raw_root, out, cfg)
-    marts = Warehouse(spark, raw_root, cfg, built_root=out, built_layers=("staging", "marts"))
-    report = validation.mart_validation_report(marts.mart_tables(), marts.stg_order_items, cfg)
-    path = layer_path(out, "reports", "mart_validation")
-    write_table(report, path, "mart_validation")
+    marts = built_warehouse(spark, raw_root, out, cfg)
+    build = new_build(out, "validation")
+    path = layer_path(build, "reports", "mart_validation")
+    write_table(validation.mart_validation_report(marts.mart_tables(), marts.stg_order_items, cfg), path, "mart_validation")
+    publish(spark, out, "validation", raw_root, build)
     return spark.read.parquet(path)
 
 
@@ -145,17 +158,18 @@ def dashboard_refresh(spark: SparkSession, raw_root: str, out_root: str | None =
     w = Warehouse(spark, raw_root, cfg)
     fact = materialize(w.fact_order_items)
     position = stock.stock_position(materialize(w.fact_inventory_snapshot), w.dim_products, w.dim_distribution_centers)
-    weekly = materialize(trading.weekly_business_review(fact, cfg, rows_bound=w.item_rows))
+    weekly = materialize(trading.weekly_business_review(fact, cfg))
     computed = {
         "kpi_scorecard": feeds.kpi_scorecard(weekly),
         "weekly_revenue_trend": feeds.weekly_revenue_trend(weekly),
         "new_vs_returning_by_quarter": feeds.new_vs_returning_by_quarter(weekly),
         "cohort_triangle": feeds.cohort_triangle(customers.cohort_retention(fact, cfg)),
-        "segment_revenue": feeds.segment_revenue(customers.rfm_segments(fact, cfg, rows_bound=w.item_rows)),
+        "segment_revenue": feeds.segment_revenue(customers.rfm_segments(fact, cfg)),
         "trapped_cash_top": feeds.trapped_cash_top(position),
         "growth_vs_company": feeds.growth_vs_company(
             trading.category_growth(trading.category_performance(fact, w.dim_products, cfg))),
     }
-    for name, df in computed.items():
-        write_table(df, layer_path(out, "feeds", name), name)
-    return _counts(spark, out, "feeds", FEED_TABLES)
+    build = new_build(out, "feeds")
+    counts = {name: write_table(df, layer_path(build, "feeds", name), name).rows for name, df in computed.items()}
+    publish(spark, out, "feeds", raw_root, build)
+    return counts_table(spark, counts)

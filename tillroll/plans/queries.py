@@ -61,7 +61,7 @@ def fact_inventory_snapshot(spark, root): return _wh(spark, root).fact_inventory
 # Customers ------------------------------------------------------------------------
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return customers.cohort_retention(w.fact_order_items, w.cfg)
+    return customers.cohort_retention(w.sales_lines, w.cfg)
 
 
 def cohort_retention_from_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -72,12 +72,12 @@ def cohort_retention_from_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_purchase_by_cohort(spark, root):
     w = _wh(spark, root)
-    return customers.repeat_purchase_by_cohort(w.fact_order_items, w.cfg, rows_bound=w.item_rows)
+    return customers.repeat_purchase_by_cohort(w.sales_lines, w.cfg)
 
 
 def rfm_segments(spark, root):
     w = _wh(spark, root)
-    return customers.rfm_segments(w.fact_order_items, w.cfg, rows_bound=w.item_rows)
+    return customers.rfm_segments(w.sales_lines, w.cfg)
 
 
 def rfm_summary(spark, root): return customers.rfm_summary(rfm_segments(spark, root))
@@ -85,24 +85,24 @@ def rfm_summary(spark, root): return customers.rfm_summary(rfm_segments(spark, r
 
 def customer_value_curve(spark, root):
     w = _wh(spark, root)
-    return customers.customer_value_curve(w.fact_order_items, w.cfg)
+    return customers.customer_value_curve(w.sales_lines, w.cfg)
 
 
 def clv_summary(spark, root):
     w = _wh(spark, root)
-    curve = customers.customer_value_curve(w.fact_order_items, w.cfg)
-    return customers.clv_summary(curve, rows_bound=24 * w.item_rows)
+    curve = customers.customer_value_curve(w.sales_lines, w.cfg)
+    return customers.clv_summary(curve)
 
 
 def first_order_return_effect(spark, root):
     w = _wh(spark, root)
-    return customers.first_order_return_effect(w.fact_order_items, w.cfg)
+    return customers.first_order_return_effect(w.sales_lines, w.cfg)
 
 
 # Attribution -----------------------------------------------------------------------
 def attribution_by_customer(spark, root):
     w = _wh(spark, root)
-    return attribution.attribution_by_customer(w.fact_sessions, w.fact_order_items, w.customer_attributes)
+    return attribution.attribution_by_customer(w.fact_sessions, w.sales_lines, w.customer_attributes)
 
 
 def attribution_by_model(spark, root): return attribution.attribution_by_model(attribution_by_customer(spark, root))
@@ -123,17 +123,17 @@ def clearance_list(spark, root): return stock.clearance_list(stock_position(spar
 # Baskets --------------------------------------------------------------------------
 def basket_pairs(spark, root):
     w = _wh(spark, root)
-    return baskets.basket_pairs(w.fact_order_items, w.dim_products)
+    return baskets.basket_pairs(w.sales_lines, w.dim_products)
 
 
-def basket_size_distribution(spark, root): return baskets.basket_size_distribution(_wh(spark, root).fact_order_items)
+def basket_size_distribution(spark, root): return baskets.basket_size_distribution(_wh(spark, root).sales_lines)
 def top_basket_affinities(spark, root): return baskets.top_basket_affinities(basket_pairs(spark, root))
 
 
 # Trading --------------------------------------------------------------------------
 def category_performance(spark, root):
     w = _wh(spark, root)
-    return trading.category_performance(w.fact_order_items, w.dim_products, w.cfg)
+    return trading.category_performance(w.sales_lines, w.dim_products, w.cfg)
 
 
 def category_growth(spark, root): return trading.category_growth(category_performance(spark, root))
@@ -142,7 +142,7 @@ def category_momentum(spark, root): return trading.category_momentum(category_pe
 
 def returns_by_product(spark, root):
     w = _wh(spark, root)
-    return trading.returns_by_product(w.fact_order_items, w.dim_products)
+    return trading.returns_by_product(w.sales_lines, w.dim_products)
 
 
 def margin_leakage_by_category(spark, root):
@@ -151,7 +151,7 @@ def margin_leakage_by_category(spark, root):
 
 def weekly_business_review(spark, root):
     w = _wh(spark, root)
-    return trading.weekly_business_review(w.fact_order_items, w.cfg, rows_bound=w.item_rows)
+    return trading.weekly_business_review(w.typed_lines, w.cfg)
 
 
 def recent_weeks(spark, root): return trading.recent_weeks(weekly_business_review(spark, root))
@@ -168,12 +168,12 @@ def funnel_by_browser(spark, root): return funnel.funnel_by_browser(funnel_sessi
 # Geography and cancellations ------------------------------------------------------------
 def fulfillment_by_market(spark, root):
     w = _wh(spark, root)
-    return geography.fulfillment_by_market(w.fact_order_items, w.customer_attributes, w.dim_distribution_centers)
+    return geography.fulfillment_by_market(w.sales_lines, w.customer_attributes, w.dim_distribution_centers)
 
 
 def region_scorecard(spark, root):
     w = _wh(spark, root)
-    return geography.region_scorecard(fulfillment_by_market(spark, root), rows_bound=w.item_rows)
+    return geography.region_scorecard(fulfillment_by_market(spark, root))
 
 
 def market_growth(spark, root): return geography.market_growth(fulfillment_by_market(spark, root))
@@ -181,13 +181,13 @@ def market_growth(spark, root): return geography.market_growth(fulfillment_by_ma
 
 def warehouse_business_case(spark, root):
     w = _wh(spark, root)
-    return geography.warehouse_business_case(fulfillment_by_market(spark, root), w.cfg, rows_bound=w.item_rows)
+    return geography.warehouse_business_case(fulfillment_by_market(spark, root), w.cfg)
 
 
 def cancellation_features(spark, root):
     w = _wh(spark, root)
-    return cancellations.cancellation_features(w.fact_order_items, w.dim_products, w.dim_distribution_centers,
-                                               w.customer_attributes, rows_bound=w.item_rows)
+    return cancellations.cancellation_features(w.sales_lines, w.dim_products, w.dim_distribution_centers,
+                                               w.customer_attributes)
 
 
 def cancellation_cuts(spark, root): return cancellations.cancellation_cuts(cancellation_features(spark, root))
@@ -210,7 +210,7 @@ def data_quality_report(spark, root): return quality.data_quality_report(_wh(spa
 def profile_raw(spark, root): return quality.profile_raw(_wh(spark, root).raw)
 def ship_timing_investigation(spark, root):
     w = _wh(spark, root)
-    return quality.ship_timing_investigation(w.raw, w.cfg, rows_bound=w.item_rows)
+    return quality.ship_timing_investigation(w.raw, w.cfg)
 def schema_inventory(spark, root): return catalog.schema_inventory(_wh(spark, root).raw.all())
 def schema_summary(spark, root): return catalog.schema_summary(schema_inventory(spark, root))
 
@@ -218,7 +218,7 @@ def schema_summary(spark, root): return catalog.schema_summary(schema_inventory(
 # Validation ----------------------------------------------------------------------------
 def staging_smoke_report(spark, root):
     w = _wh(spark, root)
-    return validation.staging_smoke_report(w.staging_tables(), rows_bound=w.item_rows)
+    return validation.staging_smoke_report(w.staging_tables())
 def mart_grain_checks(spark, root): return validation.mart_grain_checks(_wh(spark, root).mart_tables())
 def scd2_integrity(spark, root): return validation.scd2_integrity(_wh(spark, root).dim_customers)
 
@@ -230,13 +230,13 @@ def mart_reconciliation(spark, root):
 
 
 def segment_mix(spark, root): return validation.segment_mix(_wh(spark, root).dim_customers_current)
-def discount_profile(spark, root): return validation.discount_profile(_wh(spark, root).fact_order_items)
-def customer_type_mix(spark, root): return validation.customer_type_mix(_wh(spark, root).fact_order_items)
+def discount_profile(spark, root): return validation.discount_profile(_wh(spark, root).sales_lines)
+def customer_type_mix(spark, root): return validation.customer_type_mix(_wh(spark, root).typed_lines)
 
 
 def funnel_sanity(spark, root):
     w = _wh(spark, root)
-    return validation.funnel_sanity(w.fact_sessions, w.fact_order_items)
+    return validation.funnel_sanity(w.fact_sessions, w.sales_lines)
 
 
 def stock_status_mix(spark, root): return validation.stock_status_mix(_wh(spark, root).fact_inventory_snapshot)
@@ -255,4 +255,4 @@ def growth_vs_company(spark, root): return feeds.growth_vs_company(category_grow
 # Sessions --------------------------------------------------------------------------------
 def sessionize_inactivity(spark, root):
     w = _wh(spark, root)
-    return sessions.sessionize_inactivity(w.raw.web_events, w.cfg, rows_bound=w.raw_rows("web_events"))
+    return sessions.sessionize_inactivity(w.raw.web_events, w.cfg)

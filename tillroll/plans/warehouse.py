@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators import dimensions as dims
@@ -28,39 +27,18 @@ MART_TABLES = ("dim_date", "dim_products", "dim_distribution_centers", "dim_cust
 
 class Warehouse:
     def __init__(self, spark: SparkSession, raw_root: str, cfg: AsOf = DEFAULT_AS_OF,
-                 built_root: str | None = None, built_layers: tuple[str, ...] = ()):
+                 built_root: str | None = None, built: tuple[str, ...] = ()):
         self.spark = spark
         self.cfg = cfg
         self.raw = RawTables(spark, raw_root)
         self.built_root = built_root
-        self.built_layers = built_layers
+        self.built = built
 
     def _built(self, layer: str, name: str) -> DataFrame | None:
-        if self.built_root and layer in self.built_layers:
+        if self.built_root and name in self.built:
             return self.spark.read.parquet(layer_path(self.built_root, layer, name))
         return None
 
-    # Size bounds -------------------------------------------------------------
-    @functools.cache
-    def raw_rows(self, table: str) -> int:
-        """Row count of a raw table (answered from Parquet footers)."""
-        return self.raw.table(table).count()
-
-    @functools.cached_property
-    def spine_rows(self) -> int:
-        """Upper bound on customer x month spine rows: customers x months from the
-        earliest signup or order to the as-of month."""
-        first = (self.raw.users.select(F.min("created_at").alias("t"))
-                 .unionByName(self.raw.order_items.select(F.min("created_at").alias("t")))
-                 .agg(F.min("t").alias("t")).first()["t"])
-        start = first.date() if first is not None else self.cfg.as_of_date
-        months = (self.cfg.as_of_date.year - start.year) * 12 + self.cfg.as_of_date.month - start.month + 1
-        return self.raw_rows("users") * max(months, 1)
-
-    @property
-    def item_rows(self) -> int:
-        return self.raw_rows("order_items")
-
     # Staging -----------------------------------------------------------------
     @functools.cached_property
     def stg_users(self) -> DataFrame:
@@ -123,7 +101,7 @@ class Warehouse:
 
     @functools.cached_property
     def vip_threshold(self) -> DataFrame:
-        return dims.vip_threshold(self.history_state, rows_bound=self.spine_rows)
+        return dims.vip_threshold(self.history_state)
 
     @functools.cached_property
     def vip_threshold_approx(self) -> DataFrame:
@@ -145,15 +123,24 @@ class Warehouse:
     # Facts -------------------------------------------------------------------
     @functools.cached_property
     def fact_order_items(self) -> DataFrame:
-        return self._built("marts", "fact_order_items") or facts.fact_order_items(self.stg_order_items,
-                                                                                  rows_bound=self.item_rows)
+        return self._built("marts", "fact_order_items") or facts.fact_order_items(self.stg_order_items)
+
+    @functools.cached_property
+    def typed_lines(self) -> DataFrame:
+        """The item fact for readers of ``customer_type`` who need no order number."""
+        return self._built("marts", "fact_order_items") or facts.typed_lines(self.stg_order_items)
+
+    @functools.cached_property
+    def sales_lines(self) -> DataFrame:
+        """The item fact for readers of amounts, dates and statuses only."""
+        return self._built("marts", "fact_order_items") or facts.sales_lines(self.stg_order_items)
 
     @functools.cached_property
     def fact_sessions(self) -> DataFrame:
         built = self._built("marts", "fact_sessions")
         if built is not None:
             return built
-        if self.built_root and "staging" in self.built_layers:
+        if self.built_root and "stg_events" in self.built:
             return facts.fact_sessions(self.stg_events)
         return facts.fact_sessions(staging.stg_events(self.raw.web_events, self.cfg, for_sessions=True))
 

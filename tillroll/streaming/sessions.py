@@ -15,7 +15,6 @@ rewrites whole buckets from the latest state, so replaying a batch is harmless.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators.facts import FACT_SESSION_COLUMNS, finish_sessions, session_aggregates
 from tillroll.operators.staging import SESSION_EVENT_COLUMNS, as_of_filter, clean_events
-from tillroll.session import checkpoint_dir, materialize, output_root
+from tillroll.session import materialize, output_root
+from tillroll.sources.builds import exists
 from tillroll.sources.schemas import RAW_SCHEMAS
 
 BUCKETS = 64
@@ -33,10 +33,8 @@ def _source(spark: SparkSession, path: str, files_per_trigger: int | None) -> Da
     reader = spark.readStream.schema(RAW_SCHEMAS["web_events"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "")):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    # A pattern that names just this path reads one file or a folder of parts alike.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def session_updates(events: DataFrame, cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -53,13 +51,12 @@ def _merge_batch(sink: str, buckets: int):
         touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
         if not touched:
             return
-        try:
+        merged = updates
+        if exists(spark, sink):
             current = spark.read.parquet(sink).where(F.col("bucket").isin(touched))
             kept = current.join(updates.select("session_id"), current["session_id"].eqNullSafe(updates["session_id"]),
                                 "left_anti")
             merged = materialize(kept.unionByName(updates))
-        except Exception:
-            merged = updates
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(sink))
     return merge
@@ -75,7 +72,7 @@ def events_stream_sessions(spark: SparkSession, raw_root: str, out_root: str | N
     # Progress and sink belong to one source: a different source gets its own.
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     sink = f"{out}/stream/fact_sessions_{tag}"
-    progress = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/stream-fact-sessions-{tag}"
+    progress = checkpoint or f"{out}/stream/progress_{tag}"  # beside the sink, where the next application finds it
     events = _source(spark, source, files_per_trigger)
     query = (session_updates(events, cfg).writeStream.outputMode("update")
              .option("checkpointLocation", progress)
