@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, maybe_in, packed, stage, table, text_bytes, text_slices
+from tillroll.llm.common import maybe_in, packed, stage, table, text_bytes, text_slices
 from tillroll.llm.words import mixed, words
 
 #: Lines match when their sets of passages have at least this Jaccard similarity, in hundredths.
@@ -105,6 +105,24 @@ def _plausible() -> Column:
             & ((100 + SIMILAR) * shared >= SIMILAR * (a + b)))
 
 
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All different passages of each line, where they make up the set that was asked for."""
+    for batch in batches:
+        for start, end in text_slices(batch, "text", 1 << 20):
+            part = batch.slice(start, end - start)
+            value, _, row = passages(*text_bytes(part.column("text")))
+            order = np.lexsort((value, row))
+            value, row = value[order], row[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
+            value, row = value[new], row[new]
+            ends = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(value), dtype=np.uint64)])
+            own = (total[ends[1:]] - total[ends[:-1]]).view(np.int64) == part.column("set").to_numpy()
+            bags = pa.ListArray.from_arrays(pa.array(ends), pa.array(value.view(np.int64)))
+            yield pa.record_batch([part.column("set"), bags], ["set", "bag"]).filter(pa.array(own))
+
+
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Which of the ``pairs`` (sets ``a`` and ``b``) are truly similar, by the passages of their lines: column ``b``, once."""
     pairs = stage(pairs, "line-pairs")
@@ -112,10 +130,8 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     places = stage(sets.join(asked, "set").select(F.col("first.doc_id").alias("_id"), F.col("first.line").alias("line"), "set"),
                    "line-places")
     lines = maybe_in(docs.select(F.col("doc_id").alias("_id"), "text"), "_id", places).where("maybe").join(places, "_id")
-    found = F.regexp_extract_all(F.get(F.split("text", "\n", -1), F.col("line")), F.lit(WORD), F.lit(0))
-    bags = stage(lines.select("set", found.alias("words")).dropDuplicates(["set"]).select("set", F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size("words") - PASSAGE + 1),
-        lambda at: F.concat_ws(" ", F.slice("words", at, PASSAGE)))).alias("bag")), "line-passages")
+    line = F.get(F.split("text", "\n", -1), F.col("line"))
+    bags = stage(lines.select("set", line.alias("text")).mapInArrow(_bags, "set long, bag array<long>"), "line-passages")
     shared = F.size(F.array_intersect("x.bag", "y.bag"))
     return (pairs.join(bags.alias("x"), F.col("a") == F.col("x.set")).join(bags.alias("y"), F.col("b") == F.col("y.set"))
             .where(100 * shared >= SIMILAR * (F.size("x.bag") + F.size("y.bag") - shared)).select("b").distinct())
