@@ -19,6 +19,7 @@ from tillroll.operators import (
     funnel,
     geography,
     quality,
+    segments,
     sessions,
     stock,
     trading,
@@ -256,3 +257,17 @@ def growth_vs_company(spark, root): return feeds.growth_vs_company(category_grow
 def sessionize_inactivity(spark, root):
     w = _wh(spark, root)
     return sessions.sessionize_inactivity(w.raw.web_events, w.cfg)
+
+
+# Segments and deliveries ----------------------------------------------------------
+def segment_migration(spark, root): return segments.segment_migration(_wh(spark, root).dim_customers)
+
+
+def revenue_by_prior_segment(spark, root):
+    w = _wh(spark, root)
+    return segments.revenue_by_prior_segment(w.sales_lines, w.dim_customers, w.cfg)
+
+
+def delivery_speed_and_returns(spark, root):
+    w = _wh(spark, root)
+    return segments.delivery_speed_and_returns(w.sales_lines, w.dim_distribution_centers)
