@@ -6,43 +6,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import maybe_in, packed, stage, table, text_bytes, text_slices
 from tillroll.llm.words import mixed, words
 
-#: Lines match when their sets of passages have at least this Jaccard similarity, in hundredths.
+#: Lines match when their sets of words have at least this Jaccard similarity, in hundredths.
 SIMILAR = 80
-#: Words in a passage, and the fewest different passages of a line that is compared: shorter ones recur by chance.
-PASSAGE, LEAST_PASSAGES = 5, 4
-#: Passages are ranked by how common their hash's class is; any ranking gives the same matches.
-CLASSES = 1 << 16
-#: Bits of the filter for passages that several sets share (8 MiB).
-FILTER_BITS = 1 << 26
-
-
-def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every run of PASSAGE words in a line: its hash, its line (counted over all texts) and its text."""
-    found = words(data, offsets)
-    feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
-    line = feeds[found.start] + found.text  # texts are apart, as are their lines
-    whole = np.flatnonzero(line[:max(0, len(line) - PASSAGE + 1)] == line[PASSAGE - 1:])
-    value = np.zeros(len(whole), np.uint64)
-    for k in range(PASSAGE):
-        value = mixed(value + found.hash[whole + k])
-    return value, line[whole], found.text[whole]
+#: Lines with fewer different words are left alone: such short ones recur by chance.
+LEAST_WORDS = 8
+#: Words are ranked by how common their hash's class is; any ranking gives the same matches.
+CLASSES = 1 << 18
+#: Entries, and pairs of them, that are held against each other at a time.
+ENTRIES, PAIRS = 1 << 17, 1 << 19
 
 
 def class_counts(docs: DataFrame) -> np.ndarray:
-    """How many passages of the corpus fall into each of CLASSES hash classes."""
+    """How many words of the corpus fall into each of CLASSES hash classes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
         for batch in batches:
             for start, end in text_slices(batch, "text", 1 << 20):
-                found, _, _ = passages(*text_bytes(batch.column("text")[start:end]))
-                total += np.bincount((found % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
-        yield pa.record_batch([pa.array(np.arange(CLASSES)), pa.array(total)], ["class", "n"])
+                found = words(*text_bytes(batch.column("text")[start:end]))
+                total += np.bincount((found.hash % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["class", "n"])
 
     counts = docs.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(CLASSES, np.int64)
@@ -51,11 +40,11 @@ def class_counts(docs: DataFrame) -> np.ndarray:
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """One row per line with at least LEAST_PASSAGES different passages.
+    """One row per line with at least LEAST_WORDS different words.
 
-    ``doc_id``, ``line`` (from 0), ``set`` (a hash of its set of passages), ``n``
-    (their number), and ``prefix``: hashes of the rarest ones, so many that similar
-    sets share one.
+    ``doc_id``, ``line`` (from 0), ``set`` (a hash of its set of words), ``n``
+    (their number), ``low`` and ``high`` (a bit for each word's hash), and
+    ``prefix``: hashes of the rarest words, so many that similar sets share one.
     """
     common = docs.sparkSession.sparkContext.broadcast(class_counts(docs))
 
@@ -64,55 +53,127 @@ def line_sets(docs: DataFrame) -> DataFrame:
             for start, end in text_slices(batch, "text", 1 << 20):
                 part = batch.slice(start, end - start)
                 data, offsets = text_bytes(part.column("text"))
-                value, line, text = passages(data, offsets)
-                order = np.lexsort((value, common.value[(value % np.uint64(CLASSES)).astype(np.int64)], line))
-                line, value, text = line[order], value[order], text[order]
+                found = words(data, offsets)
+                feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
+                line = feeds[found.start] + found.text  # texts are apart, as are their lines
+                order = np.lexsort((found.hash, common.value[(found.hash % np.uint64(CLASSES)).astype(np.int64)], line))
+                line, word, text = line[order], found.hash[order], found.text[order]
                 new = np.ones(len(line), bool)
-                new[1:] = (line[1:] != line[:-1]) | (value[1:] != value[:-1])
-                line, value, text = line[new], value[new], text[new]
+                new[1:] = (line[1:] != line[:-1]) | (word[1:] != word[:-1])
+                line, word, text = line[new], word[new], text[new]
                 first = np.flatnonzero(np.diff(line, prepend=-1))
+                if not len(first):
+                    continue
                 n = np.diff(np.append(first, len(line)))
-                sets = np.add.reduceat(mixed(value), first) if len(first) else np.zeros(0, np.uint64)
-                wide = n >= LEAST_PASSAGES
+                bit, upper = np.uint64(1) << (word & np.uint64(63)), (word & np.uint64(64)) > 0
+                none = np.uint64(0)
+                numbers = [np.add.reduceat(mixed(word), first), np.bitwise_or.reduceat(np.where(upper, none, bit), first),
+                           np.bitwise_or.reduceat(np.where(upper, bit, none), first)]
+                wide = n >= LEAST_WORDS
                 length = np.where(wide, n + (-SIMILAR * n // 100) + 1, 0)
                 rank = np.arange(len(line)) - np.repeat(first, n)
-                prefix = (value[rank < np.repeat(length, n)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                prefix = (word[rank < np.repeat(length, n)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 ends = np.concatenate([[0], np.cumsum(length[wide])]).astype(np.int32)
                 owner = text[first][wide]
-                before = np.concatenate([[0], np.cumsum(data == 0x0A)])[offsets[owner]] + owner
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(owner)),
-                     pa.array((line[first][wide] - before).astype(np.int32)),
-                     pa.array(sets[wide].view(np.int64)), pa.array(n[wide].astype(np.int32)),
+                     pa.array((line[first][wide] - owner - feeds[offsets[owner]]).astype(np.int32)),
+                     pa.array(n[wide].astype(np.int32)), *(pa.array(x[wide].view(np.int64)) for x in numbers),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))],
-                    ["doc_id", "line", "set", "n", "prefix"])
+                    ["doc_id", "line", "n", "set", "low", "high", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        measure, f"doc_id {kind}, line int, set long, n int, prefix array<int>")
+        measure, f"doc_id {kind}, line int, n int, set long, low long, high long, prefix array<int>")
 
 
-def _plausible() -> Column:
-    """Order, length and position filters for an earlier set ``a`` and a later set ``b`` that share a passage.
+def _plausible(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` that share a word can be similar, by length, position and bits.
 
-    Similar sets of a and b passages have at least SIMILAR (a + b) / (100 + SIMILAR)
-    in common, and the shared one leaves only what follows it in either order.
+    Similar sets of a and b words have at least SIMILAR (a + b) / (100 + SIMILAR)
+    in common.  The first shared word leaves only what follows it in either order,
+    and every bit that one set has and the other lacks stands for a word not shared.
     """
-    a, b = F.col("a.n"), F.col("b.n")
-    earlier = F.struct("a.doc_id", "a.line") < F.struct("b.doc_id", "b.line")
-    shared = 1 + F.least(a - F.col("a.place"), b - F.col("b.place"))
-    return (earlier & (100 * a >= SIMILAR * b) & (100 * b >= SIMILAR * a)
-            & ((100 + SIMILAR) * shared >= SIMILAR * (a + b)))
+    def most(x: dict[str, np.ndarray], y: dict[str, np.ndarray]) -> np.ndarray:
+        lacking = sum(np.bitwise_count(x[half] & ~y[half]).astype(np.int64) for half in ("low", "high"))
+        return x["n"] - np.maximum(x["place"], lacking)
+
+    return (100 + SIMILAR) * np.minimum(most(a, b), most(b, a)) >= SIMILAR * (a["n"] + b["n"])
+
+
+def _to_leaders(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each entry with the earliest one of its word and about its size."""
+    scale = np.floor(np.log(rows["n"]) / 0.22)
+    order = np.lexsort((rows["at"], scale, rows["word"]))
+    word, scale = rows["word"][order], scale[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (word[1:] != word[:-1]) | (scale[1:] != scale[:-1])
+    yield order[np.flatnonzero(new)[np.cumsum(new) - 1]][~new], order[~new]
+
+
+def _to_earlier(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each entry that is not settled with all of its word whose sizes allow a match."""
+    order = np.lexsort((rows["n"], rows["word"]))
+    word, n = rows["word"][order].astype(np.int64) << 32, rows["n"][order]
+    left = np.flatnonzero(~rows["settled"][order])
+    begin = np.searchsorted(word + n, word[left] - (-SIMILAR * n[left] // 100))
+    count = np.searchsorted(word + n, word[left] + 100 * n[left] // SIMILAR, "right") - begin
+    total = np.cumsum(count)
+    done = 0
+    while done < len(left):
+        end = max(done + 1, int(np.searchsorted(total, total[done] - count[done] + PAIRS, "right")))
+        many = count[done:end]
+        place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        yield order[np.repeat(begin[done:end], many) + place], order[np.repeat(left[done:end], many)]
+        done = end
+
+
+def _candidates(sets: DataFrame, paired) -> DataFrame:
+    """Pairs of an earlier set ``a`` and a later set ``b`` that share a word of their prefixes and may be similar."""
+    columns = ["word", "at", "n", "place", "low", "high", "settled"]
+
+    def compare(kept: list[pa.RecordBatch]) -> pa.RecordBatch:
+        together = pa.Table.from_batches(kept)
+        rows = {c: together.column(c).to_numpy() for c in columns}
+        rows |= {c: rows[c].astype(np.int64) for c in ("n", "place")} | {c: rows[c].view(np.uint64) for c in ("low", "high")}
+        found = [np.zeros((0, 2), np.int64)]
+        for a, b in paired(rows):
+            earlier = rows["at"][a] < rows["at"][b]
+            a, b = a[earlier], b[earlier]
+            fits = _plausible({c: x[a] for c, x in rows.items()}, {c: x[b] for c, x in rows.items()})
+            found.append(np.unique(np.stack([rows["at"][a[fits]], rows["at"][b[fits]]], 1), axis=0))
+        pairs = np.concatenate(found)
+        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, size = [], 0
+        for batch in batches:
+            word = batch.column("word").to_numpy()
+            if size >= ENTRIES and len(word):  # all of a word's entries are compared together
+                last = kept[-1].column("word")[-1].as_py()
+                cut = int(np.searchsorted(word, last, "right"))
+                if cut < len(word):
+                    yield compare([*kept, batch.slice(0, cut)])
+                    kept, size, batch = [], 0, batch.slice(cut)
+            if batch.num_rows:
+                kept.append(batch)
+                size += batch.num_rows
+        if kept:
+            yield compare(kept)
+
+    entries = (sets.select("at", "n", "low", "high", "settled", F.posexplode("prefix").alias("place", "word"))
+               .repartition("word").sortWithinPartitions("word").select(columns))
+    return entries.mapInArrow(match, "a long, b long").distinct()
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All different passages of each line, where they make up the set that was asked for."""
+    """All different words of each line, where they make up the set that was asked for."""
     for batch in batches:
         for start, end in text_slices(batch, "text", 1 << 20):
             part = batch.slice(start, end - start)
-            value, _, row = passages(*text_bytes(part.column("text")))
-            order = np.lexsort((value, row))
-            value, row = value[order], row[order]
+            found = words(*text_bytes(part.column("text")))
+            order = np.lexsort((found.hash, found.text))
+            value, row = found.hash[order], found.text[order]
             new = np.ones(len(row), bool)
             new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
             value, row = value[new], row[new]
@@ -120,20 +181,19 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(value), dtype=np.uint64)])
             own = (total[ends[1:]] - total[ends[:-1]]).view(np.int64) == part.column("set").to_numpy()
             bags = pa.ListArray.from_arrays(pa.array(ends), pa.array(value.view(np.int64)))
-            yield pa.record_batch([part.column("set"), bags], ["set", "bag"]).filter(pa.array(own))
+            yield pa.record_batch([part.column("at"), bags], ["at", "bag"]).filter(pa.array(own))
 
 
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Which of the ``pairs`` (sets ``a`` and ``b``) are truly similar, by the passages of their lines: column ``b``, once."""
+    """Which of the ``pairs`` (sets ``a`` and ``b``) are truly similar, by the words of their lines: column ``b``, once."""
     pairs = stage(pairs, "line-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    places = stage(sets.join(asked, "set").select(F.col("first.doc_id").alias("_id"), F.col("first.line").alias("line"), "set"),
-                   "line-places")
-    lines = maybe_in(docs.select(F.col("doc_id").alias("_id"), "text"), "_id", places).where("maybe").join(places, "_id")
-    line = F.get(F.split("text", "\n", -1), F.col("line"))
-    bags = stage(lines.select("set", line.alias("text")).mapInArrow(_bags, "set long, bag array<long>"), "line-passages")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct()
+    places = stage(sets.select("at", "set", "first").join(asked, "at"), "line-places")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    lines = maybe_in(lines.select(F.struct("doc_id", "line").alias("first"), "text"), "first", places).where("maybe")
+    bags = stage(lines.join(places, "first").select("at", "set", "text").mapInArrow(_bags, "at long, bag array<long>"), "line-words")
     shared = F.size(F.array_intersect("x.bag", "y.bag"))
-    return (pairs.join(bags.alias("x"), F.col("a") == F.col("x.set")).join(bags.alias("y"), F.col("b") == F.col("y.set"))
+    return (pairs.join(bags.alias("x"), F.col("a") == F.col("x.at")).join(bags.alias("y"), F.col("b") == F.col("y.at"))
             .where(100 * shared >= SIMILAR * (F.size("x.bag") + F.size("y.bag") - shared)).select("b").distinct())
 
 
@@ -141,37 +201,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that repeat an earlier one: ``doc_id`` and ``lines``, their numbers from 0.
 
     Lines are ordered by ``doc_id`` and place.  A line goes if the Jaccard
-    similarity of its set of passages with that of any earlier line is at least
+    similarity of its set of words with that of any earlier line is at least
     SIMILAR hundredths, whether that one stays or not.
 
-    Lines with the same set of passages are one set, led by the first.  Only
-    passages in the prefixes of several sets can bring sets together.  Each set
-    is first held against the earliest one of about its size at each of its
-    passages, which settles the many variants of one line without pairing them;
-    the sets left are joined with all earlier ones that share a passage.
+    Lines with the same set of words are one set, led by the first; ``at`` numbers
+    the sets in that order.  Only words in the prefixes of several sets can bring
+    sets together.  Each set is first held against the earliest one of about its
+    size at each of its words, which settles the many variants of one line without
+    pairing them; the sets left are held against all earlier ones that share a word.
     """
     lines = stage(line_sets(docs), "lines")
-    sets = stage(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                          F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")), "line-sets")
-    shared = sets.select(F.explode("prefix").alias("passage")).groupBy("passage").count().where("count > 1")
-    entries = sets.select("set", "first.*", "n", F.posexplode("prefix").alias("place", "passage"))
-    entries = stage(maybe_in(entries, "passage", stage(shared.select("passage"), "line-shared"), FILTER_BITS).where("maybe").drop("maybe")
-                    .withColumn("scale", F.floor(F.log(F.col("n").cast("double")) / 0.22).cast("int")), "line-entries")
-
-    same_run = (F.col("a.passage") == F.col("b.passage")) & (F.col("a.scale") == F.col("b.scale"))
-    earliest = entries.groupBy("passage", "scale").agg(F.min("doc_id").alias("doc_id"))
-    leaders = entries.join(earliest, ["passage", "scale", "doc_id"], "left_semi")
-    led = (leaders.alias("a").join(entries.alias("b"), same_run & _plausible())
-           .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
-    settled = stage(_similar(docs, sets, led), "lines-settled")
-
-    left = entries.join(settled, F.col("set") == F.col("b"), "left_anti")
-    met = (entries.alias("a").join(left.alias("b"), (F.col("a.passage") == F.col("b.passage")) & _plausible())
-           .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
-    again = settled.unionByName(_similar(docs, sets, met)).select(F.col("b").alias("_set"))
-    later = lines.select("doc_id", "line", "set").join(sets.select(F.col("set").alias("_own"), "first"), F.col("set") == F.col("_own"))
-    return (later.join(again, F.col("set") == F.col("_set"), "left")
-            .where(F.col("_set").isNotNull() | ~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
+    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"),
+                                    *[F.any_value(c).alias(c) for c in ("n", "low", "high", "prefix")])
+    sets = stage(sets.orderBy("first").withColumn("at", F.monotonically_increasing_id()), "line-sets")
+    settled = stage(_similar(docs, sets, _candidates(sets.withColumn("settled", F.lit(False)), _to_leaders)), "lines-settled")
+    marked = sets.join(settled, F.col("at") == F.col("b"), "left").withColumn("settled", F.col("b").isNotNull())
+    again = settled.unionByName(_similar(docs, sets, _candidates(marked, _to_earlier)))
+    led = sets.select("at", F.col("set").alias("_set"), "first").join(again, F.col("at") == F.col("b"), "left")
+    return (lines.select("doc_id", "line", "set").join(led, F.col("set") == F.col("_set"))
+            .where(F.col("b").isNotNull() | ~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
 
