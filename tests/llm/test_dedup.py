@@ -78,7 +78,7 @@ def brute_force_lines(rows):
     for doc_id, text in sorted(rows):
         for number, line in enumerate((text or "").split("\n")):
             bag = set(re.findall(r"[^\x20\x09-\x0D]+", line))
-            if len(bag) >= line_dedup.LEAST_WORDS:
+            if bag:
                 if any(100 * len(bag & other) >= line_dedup.SIMILAR * len(bag | other) for other in earlier):
                     gone[doc_id].add(number)
                 earlier.append(bag)
@@ -87,7 +87,7 @@ def brute_force_lines(rows):
 
 def test_repeated_lines_equal_brute_force(documents):
     rng = random.Random(4)
-    bases = [[f"w{rng.randrange(60)}" for _ in range(rng.randrange(5, 40))] for _ in range(12)]
+    bases = [[f"w{rng.randrange(60)}" for _ in range(rng.randrange(5, 40))] for _ in range(12)] + [["w1"], ["w2", "w3"], ["w4", "w5", "w6", "w7"]]
     rows = []
     for doc_id in range(60):
         lines = []
@@ -105,6 +105,12 @@ def test_repeated_lines_equal_brute_force(documents):
         assert found[doc_id].text == "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone[doc_id])
 
 
+def test_short_lines_go_when_they_recur(documents):
+    rows = [(1, "All rights reserved.\n\nEnd", "en", "a"), (2, "New\nAll rights  reserved.\n\nEnd", "en", "a"), (3, "All rights", "en", "a")]
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert left == {1: rows[0][1], 2: "New\n", 3: "All rights"}
+
+
 def test_lines_of_odd_rows(odd):
     left = line_dedup.without_repeated_lines(odd)
     assert left.columns == odd.columns

@@ -14,8 +14,6 @@ from tillroll.llm.words import mixed, words
 
 #: Lines match when their sets of words have at least this Jaccard similarity, in hundredths.
 SIMILAR = 80
-#: Lines with fewer different words are left alone: such short ones recur by chance.
-LEAST_WORDS = 8
 #: Words are ranked by how common their hash's class is; any ranking gives the same matches.
 CLASSES = 1 << 18
 #: Entries, and pairs of them, that are held against each other at a time.
@@ -40,7 +38,7 @@ def class_counts(docs: DataFrame) -> np.ndarray:
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """One row per line with at least LEAST_WORDS different words.
+    """One row per line that has a word.
 
     ``doc_id``, ``line`` (from 0), ``set`` (a hash of its set of words), ``n``
     (their number), ``low`` and ``high`` (a bit for each word's hash), and
@@ -69,16 +67,15 @@ def line_sets(docs: DataFrame) -> DataFrame:
                 none = np.uint64(0)
                 numbers = [np.add.reduceat(mixed(word), first), np.bitwise_or.reduceat(np.where(upper, none, bit), first),
                            np.bitwise_or.reduceat(np.where(upper, bit, none), first)]
-                wide = n >= LEAST_WORDS
-                length = np.where(wide, n + (-SIMILAR * n // 100) + 1, 0)
+                length = n + (-SIMILAR * n // 100) + 1
                 rank = np.arange(len(line)) - np.repeat(first, n)
                 prefix = (word[rank < np.repeat(length, n)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                ends = np.concatenate([[0], np.cumsum(length[wide])]).astype(np.int32)
-                owner = text[first][wide]
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                owner = text[first]
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(owner)),
-                     pa.array((line[first][wide] - owner - feeds[offsets[owner]]).astype(np.int32)),
-                     pa.array(n[wide].astype(np.int32)), *(pa.array(x[wide].view(np.int64)) for x in numbers),
+                     pa.array((line[first] - owner - feeds[offsets[owner]]).astype(np.int32)),
+                     pa.array(n.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in numbers),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))],
                     ["doc_id", "line", "n", "set", "low", "high", "prefix"])
 
