@@ -87,3 +87,13 @@ def test_articles_without_surroundings_and_template(spark):
 
 def test_copies_of_one_article_are_not_a_template():
     assert html.induce([PAGE + " " * n for n in range(5)]) is None
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><h1>Title</h1><p>Text of it</article><div class=sidebar>More</div></div>",
+    "<form><div class=menu>More</div><h1>Title</h1><p>Text of it</form>",
+    "<article><div class='article-header'><h1>Title</h1></div><p>Text of it<div class=share>More</div></article>",
+    "<div id=page-widget><p>Title<p>Text of it<div class=ad>More</div></div>",
+    "<aside><article>More</article></aside><p>Title<p>Text of it"])
+def test_wrappers_around_an_article_stay(page):
+    assert html.main_text(page) == "Title\n\nText of it"

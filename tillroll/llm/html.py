@@ -34,15 +34,21 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "header", "masthead",
                "comment", "comments", "disqus", "replies", "reply", "cookie", "cookies", "consent", "notice", "popup", "modal",
                "newsletter", "subscribe", "related", "share", "sharing", "social", "widget"}
+#: Elements that only hold an article.  A form, a role or a name may also belong to a wrapper around it.
+HOLDERS = {"article", "main", "h1"}
 
 
 class Node:
-    """An element: its label (tag and class), its pieces of text and elements in order, and whether it is aside."""
+    """An element: its label (tag and class), its pieces of text and elements in order, and whether it is aside.
 
-    __slots__ = ("tag", "label", "parts", "aside")
+    ``sure``: it is aside whatever it holds.  ``size`` counts its text, and ``holds`` tells whether an article may be in it.
+    """
+
+    __slots__ = ("tag", "label", "parts", "aside", "sure", "above", "size", "holds")
 
-    def __init__(self, tag: str, label: str = "", aside: bool = False):
-        self.tag, self.label, self.parts, self.aside = tag, label or tag, [], aside
+    def __init__(self, tag: str, label: str = "", aside: bool = False, sure: bool = False, above: Node | None = None):
+        self.tag, self.label, self.parts, self.aside, self.sure = tag, label or tag, [], aside or sure, sure
+        self.above, self.size, self.holds = above, 0, tag in HOLDERS
 
 
 class Tree(HTMLParser):
@@ -52,9 +58,25 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
-        self.article = False
+        self.nodes: list[Node] = []
         self.feed(html)
         self.close()
+        self.article = self._judge()
+
+    def _judge(self) -> bool:
+        """Keep what is aside by name only but holds an article or most of the text; tell whether the page marks an article."""
+        for node in reversed(self.nodes):
+            if not node.sure:
+                node.above.size += node.size
+                node.above.holds |= node.holds
+        out, article = set(), False
+        for node in self.nodes:
+            node.aside = node.sure or node.aside and not node.holds and 2 * node.size <= self.root.size
+            if node.aside or node.above in out:
+                out.add(node)
+            article |= node.tag in ("article", "main") and node not in out
+            node.above = None
+        return article
 
     def handle_starttag(self, tag, attrs):
         if tag == "html" or tag == "body":
@@ -72,10 +94,11 @@ class Tree(HTMLParser):
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
         words = set(re.split(r"[^a-z]+", names.lower())) if names != " " else set()
-        aside = (tag in ASIDE_TAGS or (named.get("role") or "") in ASIDE_ROLES or "hidden" in named or bool(words & ASIDE_WORDS)
+        aside = (tag == "form" or (named.get("role") or "") in ASIDE_ROLES or bool(words & ASIDE_WORDS)
                  or tag == "header" and not any(n.tag == "article" for n in self.open))
-        node = Node(tag, f"{tag}.{named['class']}" if named.get("class") else tag, aside)
-        self.article |= tag in ("article", "main") and not aside
+        node = Node(tag, f"{tag}.{named['class']}" if named.get("class") else tag, aside,
+                    tag != "form" and tag in ASIDE_TAGS or "hidden" in named, self.open[-1])
+        self.nodes.append(node)
         self.open[-1].parts.append(node)
         self.open.append(node)
 
@@ -92,6 +115,7 @@ class Tree(HTMLParser):
 
     def handle_data(self, data):
         self.open[-1].parts.append(data)
+        self.open[-1].size += len(data.strip())
 
 
 class Block:
