@@ -85,8 +85,20 @@ def test_articles_without_surroundings_and_template(spark):
     assert found[10].text == found[11].text == "" and found[12].text == "plain text only" and len(found) == 9
 
 
-def test_copies_of_one_article_are_not_a_template():
-    assert html.induce([PAGE + " " * n for n in range(5)]) is None
+def page_texts(spark, pages):
+    rows = [(n, f"https://host.example/{n}", page) for n, page in enumerate(pages)]
+    return [r.text for r in html.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copies_of_one_article_are_not_a_template(spark):
+    copies = [PAGE + " " * n for n in range(5)]
+    assert page_texts(spark, copies) == [html.main_text(PAGE)] * 5
+
+
+def test_template_of_a_host_with_many_copies_of_one_page(spark):
+    page = "<article><h1>Title {n}</h1><p>Text {n}</p><section>Read us daily</section></article>"
+    numbers = [*range(8), *[8] * 300]
+    assert page_texts(spark, [page.replace("{n}", str(n)) for n in numbers]) == [f"Title {n}\n\nText {n}" for n in numbers]
 
 
 @pytest.mark.parametrize("page", [

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import stage, table
 
-#: Pages of each host that its wrapper is induced from, about.
-COMPARED = 6
+#: A text belongs to a host's template if it is on this many pages at least, and on this share of those with its place.
+LEAST_PAGES, CONSTANT = 3, 0.8
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that run inside a line; any other element begins and ends a block of text.
@@ -126,13 +125,6 @@ class Block:
     def __init__(self, label: str, text: str = "", inside: list[Block] | None = None):
         self.label, self.text, self.inside = label, text, inside or []
 
-    def all(self) -> Iterator[Block]:
-        waiting = [self]
-        while waiting:
-            block = waiting.pop()
-            yield block
-            waiting.extend(reversed(block.inside))
-
 
 def blocks(html: str | None) -> Block:
     """The page's blocks.  If it marks an article or main part, only blocks in one count."""
@@ -168,103 +160,77 @@ def blocks(html: str | None) -> Block:
     return root
 
 
-def align(a: Block, b: Block) -> list[tuple[Block, Block]]:
-    """The pairs of blocks that simple tree matching aligns.
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(maxsize=1 << 14)
+def below(place: int, label: str) -> int:
+    """The place of elements with this label inside those at ``place``."""
+    return digest(f"{place} {label}")
+
+
+def placed(page: Block) -> list[tuple[int, int, str]]:
+    """The page's texts in order: where each stands (a hash of the labels around it), its hash and the text."""
+    found, waiting = [], [(page, 0)]
+    while waiting:
+        block, place = waiting.pop()
+        if block.text:
+            found.append((place, digest(block.text), block.text))
+        waiting.extend((inner, below(place, block.label)) for inner in reversed(block.inside))
+    return found
+
+
+def main_text(html: str | None, template: set[tuple[int, int]] | frozenset = frozenset()) -> str:
+    """The page's texts that the host's template does not hold, joined by empty lines.
 
-    Two trees match if their roots have one label; below them the children are
-    aligned in order so that most blocks match, equal texts counting double.
+    Where the template holds most of the texts, the host's pages are copies of
+    one article, and the page stays whole.
     """
-    if a.label != b.label:
-        return []
-    best: list[list[tuple[float, list]]] = [[(0, None)] * (len(b.inside) + 1) for _ in range(len(a.inside) + 1)]
-    for i, x in enumerate(a.inside, 1):
-        for j, y in enumerate(b.inside, 1):
-            if x.label == y.label:
-                below = align(x, y) if x.inside and y.inside else [(x, y)]
-                worth = sum(1 + (p.text == q.text != "") for p, q in below)
-            else:
-                below, worth = None, 0
-            met = best[i - 1][j - 1][0] + worth
-            up, left = best[i - 1][j][0], best[i][j - 1][0]
-            best[i][j] = (met, below) if below and met >= max(up, left) else (max(up, left), None)
-    pairs, i, j = [(a, b)], len(a.inside), len(b.inside)
-    while i and j:
-        if best[i][j][1]:
-            pairs += best[i][j][1]
-            i, j = i - 1, j - 1
-        elif best[i - 1][j][0] >= best[i][j - 1][0]:
-            i -= 1
-        else:
-            j -= 1
-    return pairs
-
-
-def induce(pages: list[str]) -> str | None:
-    """The template that pages of one host share, as JSON: blocks whose text stays while others change.
-
-    The page with most blocks is aligned with each other one.  Pages that are
-    mostly the same text are copies of one article and say nothing about it.
+    texts = placed(blocks(html))
+    own = [text for place, value, text in texts if (place, value) not in template]
+    return "\n\n".join(own if 2 * len(own) >= len(texts) else [text for _, _, text in texts])
+
+
+def host_templates(hosted: DataFrame) -> DataFrame:
+    """The texts that stay the same on the pages of a ``host``: ``template``, their places and hashes.
+
+    All different pages of a host count, each once.
     """
-    trees = sorted((blocks(page) for page in set(pages)), key=lambda t: sum(1 for _ in t.all()))
-    if len(trees) < 3:
-        return None
-    base = trees.pop()
-    seen: dict[int, list[int]] = {}
-    for other in trees:
-        texts = [(id(x), x.text == y.text) for x, y in align(base, other) if x.text and y.text]
-        if sum(same for _, same in texts) * 2 <= len(texts):
-            for block, same in texts:
-                seen.setdefault(block, []).append(same)
-
-    def template(block: Block) -> list | None:
-        inside = [t for t in map(template, block.inside) if t]
-        votes = seen.get(id(block), [])
-        constant = len(votes) >= 2 and sum(votes) >= 0.8 * len(votes)
-        return [block.label, block.text if constant else "", inside] if constant or inside else None
-
-    found = template(base)
-    return json.dumps(found) if found else None
-
-
-@lru_cache(maxsize=1024)
-def wrapper(template: str) -> Block:
-    def build(node: list) -> Block:
-        return Block(node[0], node[1], [build(child) for child in node[2]])
-    return build(json.loads(template))
-
-
-def main_text(html: str | None, template: str | None = None) -> str:
-    """The page's blocks that the host's template does not hold, joined by empty lines."""
-    page = blocks(html)
-    constant = {id(y) for x, y in align(wrapper(template), page) if x.text and x.text == y.text} if template else ()
-    return "\n\n".join(block.text for block in page.all() if block.text and id(block) not in constant)
-
-
-def extract_pages(pages: DataFrame, compared: int = COMPARED) -> DataFrame:
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("place", pa.int64()), ("value", pa.int64())]))
+        for batch in batches:
+            pages, found = [], []
+            for html in batch.column("html").to_pylist():
+                page = [(place, value) for place, value, _ in placed(blocks(html))]
+                pages.append(digest(repr(page)))
+                found.append([{"place": p, "value": v} for p, v in {*page, *((place, None) for place, _ in page)}])
+            yield pa.record_batch([batch.column("host"), pa.array(pages, pa.int64()), pa.array(found, kind)], ["host", "page", "texts"])
+
+    pages = (hosted.where("host is not null and html is not null").select("host", "html")
+             .mapInArrow(texts, "host string, page long, texts array<struct<place: long, value: long>>").dropDuplicates(["host", "page"]))
+    counts = stage(pages.select("host", F.inline("texts")).groupBy("host", "place", "value").count()
+                   .where(F.col("count") >= LEAST_PAGES), "page-texts")
+    places = counts.where("value is null").select("host", "place", F.col("count").alias("pages"))
+    return (counts.where("value is not null").join(places, ["host", "place"]).where(F.col("count") >= CONSTANT * F.col("pages"))
+            .groupBy("host").agg(F.collect_list(F.struct("place", "value")).alias("template")))
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
-    A wrapper is induced for each host from about ``compared`` of its pages and
-    applied to all of them.  Elements that by name surround an article (menus,
-    footers, adverts, forms, comments) are left out first, for their texts may
-    change from page to page.  NULL and empty pages have an empty text; pages
-    without a host, and hosts with fewer than three different pages, are read
-    without a template.
+    Texts that stay the same on a host's pages are its template and left out.
+    Elements that by name surround an article (menus, footers, adverts, forms,
+    comments) are left out first, for their texts may change from page to page.
+    NULL and empty pages have an empty text; pages without a host, and hosts with
+    fewer than three different pages, are read without a template.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    counts = stage(hosted.where("host is not null").groupBy("host").count().where("count > 2"), "hosts")
-    share = F.xxhash64("page_id", "url").bitwiseAND(F.lit((1 << 32) - 1)) / F.lit(float(1 << 32))
-    chosen = hosted.join(counts, "host").where(share * F.col("count") < compared).select("host", "html")
-
-    def induced(group: pd.DataFrame) -> pd.DataFrame:
-        template = induce(group["html"].dropna().tolist())
-        return pd.DataFrame({"host": group["host"][:1], "template": [template]})
-
-    templates = stage(chosen.groupBy("host").applyInPandas(induced, "host string, template string")
-                      .where("template is not null"), "wrappers")
+    templates = stage(host_templates(hosted), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, template) for html, template in
+            texts = [main_text(html, {(x["place"], x["value"]) for x in template or ()}) for html, template in
                      zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                   ["page_id", "url", "text"])
