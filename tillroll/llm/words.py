@@ -37,9 +37,12 @@ def spans_hash(data: np.ndarray, size: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat((data + np.uint64(1)) * power[place], start) + size.astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find the words of the texts that ``offsets`` marks in ``data``: runs without ASCII white space."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> Words:
+    """Find the words of the texts that ``offsets`` marks in ``data``: runs without the bytes that ``apart`` marks.
+
+    These are ASCII white space unless given otherwise.
+    """
+    inside = ~apart[data]
     border = np.zeros(len(data) + 1, bool)  # a text ends before this byte
     border[offsets] = True
     begins, ends = inside.copy(), inside.copy()
