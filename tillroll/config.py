@@ -28,12 +28,13 @@ class AsOf:
 
     @property
     def last_complete_month(self) -> dt.date:
-        first = self.as_of_date.replace(day=1)
-        return (first - dt.timedelta(days=1)).replace(day=1)
+        return self.last_complete_month_end.replace(day=1)
 
     @property
     def last_complete_month_end(self) -> dt.date:
-        return self.as_of_date.replace(day=1) - dt.timedelta(days=1)
+        """The as-of date itself if it ends a month, else the end of the month before."""
+        tomorrow = self.as_of_date + dt.timedelta(days=1)
+        return tomorrow.replace(day=1) - dt.timedelta(days=1)
 
     def days_before(self, days: int) -> dt.date:
         return self.as_of_date - dt.timedelta(days=days)

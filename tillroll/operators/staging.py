@@ -39,17 +39,23 @@ def _first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def stg_users(users: DataFrame, cfg: AsOf = DEFAULT_AS_OF, min_market: int = 50) -> DataFrame:
-    # Personal details are dropped before anything else, so they are never read.
-    u = as_of_filter(users, "created_at", cfg).select(
-        "id", "age", "gender", "state", "city", "postal_code", "country", "latitude", "longitude",
-        "traffic_source", "created_at")
-    # An id with differing rows keeps the latest signup, then the smallest city.
-    u = _first_per_key(u, "id", [
+USER_COLUMNS = ("id", "age", "gender", "state", "city", "postal_code", "country", "latitude", "longitude", "traffic_source",
+                "created_at")
+
+
+def user_version_order() -> list[Column]:
+    """Of an id's differing rows the one that comes first stays: the latest signup, then the smallest city."""
+    return [
         -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("created_at")),
         F.col("city").isNull(),
         F.col("city"),
-    ])
+    ]
+
+
+def stg_users(users: DataFrame, cfg: AsOf = DEFAULT_AS_OF, min_market: int = 50) -> DataFrame:
+    # Personal details are dropped before anything else, so they are never read.
+    u = as_of_filter(users, "created_at", cfg).select(*USER_COLUMNS)
+    u = _first_per_key(u, "id", user_version_order())
     channel, paid = signup_channel(F.col("traffic_source"))
     cleaned = u.select(
         F.col("id").alias("user_id"),

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
-from tillroll.operators import feeds, quality, validation
-from tillroll.operators import customers, stock, trading
+from tillroll.operators import active_customers as active
+from tillroll.operators import customers, feeds, quality, quarantine, stock, trading, validation
 from tillroll.operators.dimensions import DIM_CUSTOMER_COLUMNS
 from tillroll.operators.facts import FACT_ORDER_ITEM_COLUMNS, FACT_SESSION_COLUMNS
 from tillroll.operators.staging import STG_ORDER_ITEM_COLUMNS
@@ -54,7 +54,8 @@ def raw_snapshot_load(spark: SparkSession, source_root: str, out_root: str | Non
     return reduce(DataFrame.unionByName, parts)
 
 
-def _write_staging(w: Warehouse, build: str) -> dict[str, int]:
+def write_staging(w: Warehouse, build: str) -> dict[str, int]:
+    """Write the seven staging tables of ``w`` into a build; return their row counts."""
     frames = w.staging_tables()
     frames["stg_order_items"] = frames["stg_order_items"].select(*STG_ORDER_ITEM_COLUMNS)
     return {name: write_table(df, layer_path(build, "staging", name), name).rows for name, df in frames.items()}
@@ -65,25 +66,49 @@ def staging_build(spark: SparkSession, raw_root: str, out_root: str | None = Non
     """Write the seven staging tables; return their row counts."""
     out = out_root or output_root(spark)
     build = new_build(out, "staging")
-    counts = _write_staging(Warehouse(spark, raw_root, cfg), build)
+    counts = write_staging(Warehouse(spark, raw_root, cfg), build)
     publish(spark, out, "staging", raw_root, build)
     return counts_table(spark, counts)
 
 
-def warehouse_build(spark: SparkSession, raw_root: str, out_root: str | None = None,
-                    cfg: AsOf = DEFAULT_AS_OF, date_grain: str = "day") -> DataFrame:
-    """Staging, dimensions with the Type 2 history, three facts, then the validation report.
+def staging_quarantine(spark: SparkSession, raw_root: str, out_root: str | None = None,
+                       cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Set aside every raw row that staging leaves out, and return how many rows of each table had which outcome.
 
-    The item fact is partitioned by order date and the session fact by session
-    date, in daily folders, or monthly ones with ``date_grain`` "month" where a
-    day holds too little to fill files; files are sorted by date and the cluster
-    columns so Parquet statistics skip within a folder.  Each mart is read from
-    the ones written before it.  A mart whose written row count differs from the
-    count observed while writing stops the job, and nothing is published.
+    There is one quarantine table for each raw table, with the row's own columns.
+    All are published together, in place of those of the run before.
     """
     out = out_root or output_root(spark)
-    build = new_build(out, "warehouse")
-    _write_staging(Warehouse(spark, raw_root, cfg), build)
+    build = new_build(out, "quarantine")
+    outcomes = []
+    for name, raw in RawTables(spark, raw_root).all().items():
+        path = layer_path(build, "quarantine", name)
+        rows = quarantine.left_out_rows(name, raw, cfg)
+        write_table(rows, path, f"quarantine_{name}")
+        left_out = spark.read.schema(rows.schema).parquet(path).groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+        kept = (raw.select(F.lit(1).alias("each")).agg(F.count("each").alias("_all"))
+                .crossJoin(left_out.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("_out")))
+                .select(F.lit(quarantine.KEPT).alias("outcome"), (F.col("_all") - F.col("_out")).alias("row_count")))
+        outcomes.append(left_out.unionByName(kept).where("row_count > 0")
+                        .select(F.lit(name).alias("table_name"), "outcome", "row_count"))
+    publish(spark, out, "quarantine", raw_root, build, cfg.as_of_date)
+    return reduce(DataFrame.unionByName, outcomes)
+
+
+def active_customer_counts(spark: SparkSession, raw_root: str, out_root: str | None = None,
+                           cfg: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Store a summary of each week's customers, and count the customers of all periods from the summaries."""
+    build = new_build(out_root or output_root(spark), "weekly-customers")
+    weeks = active.weekly_summaries(Warehouse(spark, raw_root, cfg).sales_lines, cfg)
+    return active.active_customers(active.store_new_weeks(weeks, layer_path(build, "summaries", "weekly_customers")))
+
+
+def write_marts(marts: Warehouse, build: str, date_grain: str = "day", ready: dict[str, DataFrame] | None = None) -> dict[str, int]:
+    """Write all marts of a build whose staging tables are written, and then their validation report; return row counts.
+
+    ``marts`` reads the staging tables of ``build``.  Marts in ``ready`` are
+    written as they are, all others computed from the ones written before them.
+    """
     item_part, session_part = (("order_date", "session_date") if date_grain == "day"
                                else ("order_month", "session_month"))
     layout = {
@@ -92,18 +117,43 @@ def warehouse_build(spark: SparkSession, raw_root: str, out_root: str | None = N
     }
     columns = {"dim_customers": DIM_CUSTOMER_COLUMNS, "fact_order_items": FACT_ORDER_ITEM_COLUMNS,
                "fact_sessions": FACT_SESSION_COLUMNS}
-    marts, counts = Warehouse(spark, raw_root, cfg, built_root=build, built=STAGING_TABLES), {}
+    counts = {}
     for name in MART_TABLES:
-        df = getattr(marts, name)
+        df = (ready or {}).get(name)
+        if df is None:
+            df = getattr(marts, name)
         if name in columns:
             df = df.select(*columns[name])
         part, cluster = layout.get(name, (None, None))
         counts[name] = write_table(df, layer_path(build, "marts", name), name, partition_by=part, cluster_by=cluster).rows
-        marts = Warehouse(spark, raw_root, cfg, built_root=build, built=(*STAGING_TABLES, *counts))
-    report = validation.mart_validation_report(marts.mart_tables(), marts.stg_order_items, cfg)
+        marts = marts.over(build, (*STAGING_TABLES, *counts))
+    report = validation.mart_validation_report(marts.mart_tables(), marts.stg_order_items, marts.cfg)
     write_table(report, layer_path(build, "reports", "mart_validation"), "mart_validation")
-    publish(spark, out, "warehouse", raw_root, build)
-    return counts_table(spark, counts)
+    return counts
+
+
+def new_warehouse(spark: SparkSession, raw_root: str, out: str, cfg: AsOf, date_grain: str = "day") -> tuple[str, dict[str, int]]:
+    """Write and publish staging and marts; return their folder and the row counts of the marts."""
+    build = new_build(out, "warehouse")
+    source = Warehouse(spark, raw_root, cfg)
+    write_staging(source, build)
+    counts = write_marts(source.over(build, STAGING_TABLES), build, date_grain)
+    publish(spark, out, "warehouse", raw_root, build, cfg.as_of_date)
+    return build, counts
+
+
+def warehouse_build(spark: SparkSession, raw_root: str, out_root: str | None = None,
+                    cfg: AsOf = DEFAULT_AS_OF, date_grain: str = "day") -> DataFrame:
+    """Staging, dimensions with the Type 2 history, three facts, then the validation report.
+
+    The item fact is partitioned by order date and the session fact by session
+    date, in daily folders, or monthly ones with ``date_grain`` "month" where a
+    day holds too little to fill files; files are sorted by date and the cluster
+    columns so Parquet statistics skip within a folder.  Each mart is read from
+    the ones written before it.  A mart whose written row count differs from the
+    count observed while writing stops the job, and nothing is published.
+    """
+    return counts_table(spark, new_warehouse(spark, raw_root, out_root or output_root(spark), cfg, date_grain)[1])
 
 
 def built_warehouse(spark: SparkSession, raw_root: str, out_root: str | None = None,
@@ -114,10 +164,9 @@ def built_warehouse(spark: SparkSession, raw_root: str, out_root: str | None = N
     raw folder, and then read no raw table.
     """
     out = out_root or output_root(spark)
-    build = latest_build(spark, out, "warehouse", raw_root)
+    build = latest_build(spark, out, "warehouse", raw_root, cfg.as_of_date)
     if build is None:
-        warehouse_build(spark, raw_root, out, cfg)
-        build = latest_build(spark, out, "warehouse", raw_root)
+        build, _ = new_warehouse(spark, raw_root, out, cfg)
     return Warehouse(spark, raw_root, cfg, built_root=build, built=(*STAGING_TABLES, *MART_TABLES))
 
 

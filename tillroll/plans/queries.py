@@ -8,6 +8,7 @@ what it needs from the raw tables through the ``Warehouse`` facade.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import (
     attribution,
@@ -15,12 +16,15 @@ from tillroll.operators import (
     cancellations,
     catalog,
     customers,
+    exceptions,
     feeds,
     funnel,
     geography,
+    page_flow as flow,
     quality,
     segments,
     sessions,
+    staging,
     stock,
     trading,
     validation,
@@ -121,6 +125,12 @@ def stock_by_category(spark, root): return stock.stock_by_category(stock_positio
 def clearance_list(spark, root): return stock.clearance_list(stock_position(spark, root))
 
 
+def markdown_plan(spark, root):
+    w = _wh(spark, root)
+    position = stock.stock_position(w.fact_inventory_snapshot, w.dim_products, w.dim_distribution_centers)
+    return stock.markdown_plan(w.stg_inventory_items, position, w.dim_products)
+
+
 # Baskets --------------------------------------------------------------------------
 def basket_pairs(spark, root):
     w = _wh(spark, root)
@@ -155,6 +165,11 @@ def weekly_business_review(spark, root):
     return trading.weekly_business_review(w.typed_lines, w.cfg)
 
 
+def quarterly_exception_report(spark, root):
+    w = _wh(spark, root)
+    return exceptions.quarterly_exceptions(w.sales_lines, w.dim_products, w.customer_attributes, w.dim_distribution_centers, w.cfg)
+
+
 def recent_weeks(spark, root): return trading.recent_weeks(weekly_business_review(spark, root))
 def quarterly_business_review(spark, root): return trading.quarterly_business_review(weekly_business_review(spark, root))
 
@@ -166,6 +181,14 @@ def funnel_by_channel(spark, root): return funnel.funnel_by_channel(funnel_sessi
 def funnel_by_browser(spark, root): return funnel.funnel_by_browser(funnel_sessions(spark, root))
 
 
+def page_flow(spark, root):
+    """Steps between pages; only the event columns that tell their order are read."""
+    w = _wh(spark, root)
+    events = staging.as_of_filter(w.raw.web_events, "created_at", w.cfg).select("id", "session_id", "created_at", "event_type")
+    return flow.page_flow(events.distinct().select(
+        F.col("id").alias("event_id"), "session_id", F.col("created_at").alias("event_ts"), "event_type"))
+
+
 # Geography and cancellations ------------------------------------------------------------
 def fulfillment_by_market(spark, root):
     w = _wh(spark, root)

@@ -34,6 +34,10 @@ class Warehouse:
         self.built_root = built_root
         self.built = built
 
+    def over(self, build: str, built: tuple[str, ...]) -> Warehouse:
+        """The same warehouse, with the tables ``built`` read from a written build."""
+        return Warehouse(self.spark, self.raw.root, self.cfg, built_root=build, built=built)
+
     def _built(self, layer: str, name: str) -> DataFrame | None:
         if self.built_root and name in self.built:
             return self.spark.read.parquet(layer_path(self.built_root, layer, name))
@@ -155,10 +159,11 @@ class Warehouse:
 
         ``dim_customers`` copies these attributes from ``stg_users`` and every
         staged customer has exactly one current spell (the month spine always
-        reaches the as-of month), so they are read from staging without
-        building the history.
+        reaches the as-of month), so where no history is built they are read
+        from staging.
         """
-        return self.stg_users.select("user_id", "age", "gender", "country", "market", "region", "signup_channel")
+        customers = self._built("marts", "dim_customers_current") or self.stg_users
+        return customers.select("user_id", "age", "gender", "country", "market", "region", "signup_channel")
 
     def mart_tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MART_TABLES}
