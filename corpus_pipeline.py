@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training tokens of each document, and the text that they decode to."""
-    return (bpe.decode_documents(bpe.encode_documents(docs))
+    return (bpe.encode_documents(docs, decoded=True)
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text"))
 
 

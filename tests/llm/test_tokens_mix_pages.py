@@ -24,6 +24,8 @@ def test_tokens_equal_the_library_and_decode_again():
 
 
 def test_odd_documents_come_back(odd, documents):
+    assert {(r.doc_id, r.text) for r in bpe.encode_documents(odd, decoded=True).collect()} == {
+        (r.doc_id, r.text) for r in bpe.decode_documents(bpe.encode_documents(odd)).collect()}
     decoded = {r.doc_id: r.text for r in bpe.decode_documents(bpe.encode_documents(odd)).collect()}
     assert decoded == {r.doc_id: r.text or "" for r in odd.collect()}
     assert bpe.tokenized_documents(documents([])).count() == 0

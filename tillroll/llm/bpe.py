@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -68,6 +68,7 @@ class Vocabulary(dict):
             if len(token) == 1 or i in self.parts:
                 self.matcher.add_word(token.decode("latin-1"), i)
         self.matcher.make_automaton()
+        self.longest = max(self.length.values())
         known = {spelled[i]: i for i in spelled if len(spelled[i]) == 1 or i in self.parts}
         self.shorter = {i: next((known[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in known), None)
                         for t, i in known.items()}
@@ -98,7 +99,8 @@ class Vocabulary(dict):
         matches, compatible, length = self.matcher.iter_long, self.compatible, self.length
         size, at, last, dead, tokens = len(spelled), 0, None, set(), []
         while at < size:
-            _, token = next(matches(spelled, at))  # the longest one that begins here, as every byte is a token
+            # The longest one that begins here, as every byte is a token; no more than that is looked at.
+            _, token = next(matches(spelled[at:at + self.longest]))
             while token is not None:
                 if at + length[token] not in dead:
                     if last is None:
@@ -136,15 +138,20 @@ class Vocabulary(dict):
 SPLITTER = regex.compile(SPLIT)
 
 
-@cache
+@lru_cache(1)
 def vocabulary(path: str | None) -> Vocabulary:
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+def _decoded(known: Vocabulary, ids: list[bytes | None]) -> pa.Array:
+    return pa.array([known.decode(np.frombuffer(each or b"", "<u4").astype(np.int64)).tobytes().decode(errors="replace")
+                     for each in ids], pa.string())
+
+
+def encode_documents(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
     """The token ids of every whole text: ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers.
 
-    ``path`` names a byte-level BPE vocabulary file that every executor can
+    ``decoded`` adds the text that they stand for as ``text``.  ``path`` names a byte-level BPE vocabulary file that every executor can
     open; by default it is ``byte_bpe_50k.json`` in the folder that the
     environment variable TOKENIZER_DIR names there.  A special token written out
     in a text is encoded as that token.  NULL and empty texts have no ids.
@@ -155,12 +162,14 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
             for start, end in text_slices(batch, "text", 1 << 20):
                 part = batch.slice(start, end - start)
                 ids = [known.encode(text) if text else b"" for text in part.column("text").to_pylist()]
-                yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+                yield pa.record_batch(columns | {"text": _decoded(known, ids)} if decoded else columns)
                 if max(len(known), len(known.compatible)) > REMEMBERED:
                     known.forget()
-        known.forget()  # the worker may go on to other work
+        vocabulary.cache_clear()  # the worker may go on to other work
 
-    return docs.select("doc_id", "text").mapInArrow(encode, docs.select("doc_id").schema.add("ids", "binary"))
+    schema = docs.select("doc_id").schema.add("ids", "binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, schema.add("text", "string") if decoded else schema)
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -170,16 +179,16 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             for start, end in text_slices(batch, "ids", 1 << 20):
                 part = batch.slice(start, end - start)
-                texts = [known.decode(np.frombuffer(ids or b"", "<u4").astype(np.int64)).tobytes().decode(errors="replace")
-                         for ids in part.column("ids").to_pylist()]
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+                texts = _decoded(known, part.column("ids").to_pylist())
+                yield pa.record_batch([*part.columns, texts], [*part.schema.names, "text"])
+        vocabulary.cache_clear()
 
     return encoded.mapInArrow(decode, encoded.select("*").schema.add("text", "string"))
 
 
 def tokenized_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Encode and decode ``docs``: ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text."""
-    decoded = decode_documents(encode_documents(docs, path), path)
+    decoded = encode_documents(docs, path, decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
