@@ -39,12 +39,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def pct_float(num: Column, den: Column, places: int | None = 1) -> Column:
-    """100 x num / den for double inputs, multiplied before dividing, optionally rounded."""
-    value = F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double"))
-    return value if places is None else rnd(value, places)
-
-
 def pct(num: Column, den: Column, places: int = 1) -> Column:
     """100 x num / den rounded half away from zero, exactly; for counts and cent amounts."""
     return ratio_round(num, den, places, 100)

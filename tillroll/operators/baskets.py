@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import dsum, pct, ratio, ratio_round, rnd
+from tillroll.functions.numeric import dsum, pct, ratio_round, rnd
 
 
 def basket_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def basket_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
     joined = pairs.join(a, "category_a").join(b, "category_b").crossJoin(F.broadcast(total))
     both, na, nb, n = (F.col("orders_with_both"), F.col("orders_with_a"), F.col("orders_with_b"),
                        F.col("total_orders"))
-    lift = F.try_divide(ratio(both, n), ratio(na, n) * ratio(nb, n))
+    product = na.cast("decimal(18,0)") * nb.cast("decimal(18,0)")
     return joined.select(
         "category_a", "category_b",
         both.cast("bigint").alias("orders_with_both"),
@@ -42,8 +42,8 @@ def basket_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
         n.cast("bigint").alias("total_orders"),
         pct(both, n, 3).alias("support_pct"),
         pct(both, na, 2).alias("confidence_a_to_b_pct"),
-        ratio_round(na.cast("decimal(18,0)") * nb.cast("decimal(18,0)"), n, 1).alias("expected_if_unrelated"),
-        rnd(lift, 2).alias("lift"),
+        ratio_round(product, n, 1).alias("expected_if_unrelated"),
+        ratio_round(both.cast("decimal(18,0)") * n.cast("decimal(18,0)"), product, 2).alias("lift"),
     )
 
 

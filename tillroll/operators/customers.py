@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.functions.dates import month_diff
-from tillroll.functions.numeric import dsum, pct, pct_float, ratio, ratio_round, rnd
+from tillroll.functions.numeric import dsum, pct, ratio, ratio_round, rnd
 from tillroll.operators.patterns import log_range, ntile, quantile_disc
+from tillroll.session import materialize
 
 
 def net_sales(items: DataFrame) -> DataFrame:
@@ -160,15 +161,21 @@ def buyer_profile(items: DataFrame) -> DataFrame:
 def rfm_segments(items: DataFrame, cfg: AsOf = DEFAULT_AS_OF, tiles: int = 5) -> DataFrame:
     """Quintile scores over all buyers and a named segment with campaign priority.
 
-    The three tilings are distributed rankings over the whole buyer base.
+    The buyers are computed once.  The three tilings are distributed rankings of
+    narrow rows over the whole buyer base, joined by customer.
     """
-    buyers = buyer_profile(items).withColumn(
-        "recency_days", F.datediff(F.lit(cfg.as_of_date), F.col("last_order_date")).cast("bigint"))
-    scored = ntile(buyers, [-F.col("recency_days"), F.col("user_id")], tiles, "r_score",
-                   -F.col("recency_days"))
-    scored = ntile(scored, [F.col("frequency_orders"), F.col("last_order_date"), F.col("user_id")], tiles, "f_score",
-                   F.struct("frequency_orders", "last_order_date"))
-    scored = ntile(scored, [F.col("_rev"), F.col("user_id")], tiles, "m_score", log_range(F.col("_rev")))
+    buyers = materialize(buyer_profile(items).withColumn(
+        "recency_days", F.datediff(F.lit(cfg.as_of_date), F.col("last_order_date")).cast("bigint")))
+    rankings = {
+        "r_score": ([-F.col("recency_days")], -F.col("recency_days"), ["recency_days"]),
+        "f_score": (["frequency_orders", "last_order_date"], F.struct("frequency_orders", "last_order_date"),
+                    ["frequency_orders", "last_order_date"]),
+        "m_score": (["_rev"], log_range(F.col("_rev")), ["_rev"]),
+    }
+    scored = buyers
+    for name, (order, slices, columns) in rankings.items():
+        tiled = ntile(buyers.select("user_id", *columns), [*order, "user_id"], tiles, name, slices)
+        scored = scored.join(tiled.select("user_id", name), "user_id")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = rfm_segment_rule(r, f, m)
     priority = None
@@ -264,8 +271,11 @@ def clv_summary(curve: DataFrame, cac_ratio: float = 0.7) -> DataFrame:
     medians = quantile_disc(obs.withColumnRenamed("month_index", "months_since_first_purchase"),
                             ["months_since_first_purchase"], "cumulative_gross_margin", 0.5, "median_cumulative_margin")
     mean_margin = ratio(F.col("_margin"), F.col("_rows"))
-    everyone = Window.partitionBy()
-    avg_margin = rnd(mean_margin, 2)
+    # The best month's sum and number of rows, so that the share is one quotient of exact numbers.
+    best = F.max(F.struct(mean_margin, "_margin", "_rows")).over(Window.partitionBy())
+    share = pct(F.col("_margin").cast("decimal(24,2)") * best["_rows"].cast("decimal(12,0)"),
+                best["_margin"].cast("decimal(24,2)") * F.col("_rows").cast("decimal(12,0)"), 1)
+    avg_margin = ratio_round(F.col("_margin"), F.col("_rows"), 2)
     return agg.join(medians, "months_since_first_purchase", "left").select(
         "months_since_first_purchase",
         F.col("customers_observed").cast("bigint").alias("customers_observed"),
@@ -273,7 +283,7 @@ def clv_summary(curve: DataFrame, cac_ratio: float = 0.7) -> DataFrame:
         avg_margin.alias("avg_cumulative_margin"),
         rnd(F.col("median_cumulative_margin"), 2).alias("median_cumulative_margin"),
         ratio_round(F.col("_orders"), F.col("_rows"), 2).alias("avg_cumulative_orders"),
-        pct_float(mean_margin, F.max(mean_margin).over(everyone), 1).alias("pct_of_24_month_value"),
+        share.alias("pct_of_24_month_value"),
         ratio_round(avg_margin * int(round(cac_ratio * 1000)), F.lit(1000), 2).alias("max_affordable_cac"),
     )
 

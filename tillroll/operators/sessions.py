@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators.staging import as_of_filter
+from tillroll.session import materialize
 
 SESSION_COLUMNS = ["user_id", "session_number", "session_start", "session_end", "event_count",
                    "supplied_session_ids", "converted"]
@@ -40,9 +41,12 @@ def number_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def sessionize_inactivity(web_events: DataFrame, cfg: AsOf = DEFAULT_AS_OF, gap_minutes: int = 30) -> DataFrame:
-    """Signed-in visitors' sessions from a 30-minute inactivity gap, against the supplied ids."""
-    events = (as_of_filter(web_events, "created_at", cfg).where(F.col("user_id").isNotNull())
-              .dropDuplicates(["id"]).select("id", "user_id", "created_at", "session_id", "event_type"))
+    """Signed-in visitors' sessions from a 30-minute inactivity gap, against the supplied ids.
+
+    The events are read and de-duplicated once, as putting them in order takes several passes.
+    """
+    events = materialize(as_of_filter(web_events, "created_at", cfg).where(F.col("user_id").isNotNull())
+                         .select("id", "user_id", "created_at", "session_id", "event_type").dropDuplicates(["id"]))
     numbered = number_sessions(events, gap_minutes)
     per_supplied = numbered.groupBy("user_id", "session_number", "session_id").agg(
         F.min("created_at").alias("_s"), F.max("created_at").alias("_e"), F.count(F.lit(1)).alias("_n"),

@@ -192,8 +192,8 @@ def staging_smoke_report(stg: dict[str, DataFrame], top_markets: int = 8) -> Dat
         rnd(F.sum(F.when(F.col("is_returned"), money("sale_price"))), 2).alias("lost_return"),
         pct(F.count_if("has_valid_ship_timeline"), F.count(F.lit(1)), 1).alias("valid_share"),
     )
-    orders = (items.where(F.col("is_net_sale")).select("order_id").distinct().agg(F.count(F.lit(1)).alias("_o")))
-    money_agg = money_agg.crossJoin(orders).withColumn("aov", rnd(F.col("net") / F.col("_o"), 2))
+    orders = (items.where(F.col("is_net_sale") & F.col("order_id").isNotNull()).select("order_id").distinct().agg(F.count(F.lit(1)).alias("_o")))
+    money_agg = money_agg.crossJoin(orders).withColumn("aov", ratio_round(F.col("net"), F.col("_o"), 2))
     parts.append(tall("money", money_agg, [("gross", "gross revenue"), ("net", "net revenue"),
                                            ("margin", "gross margin"), ("margin_pct", "margin %"),
                                            ("lost_cancel", "revenue lost to cancellation"),
