@@ -4,6 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tillroll.config import DEFAULT_AS_OF
+from tillroll.plans import jobs
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -25,3 +28,10 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def small_build(spark, data_dir, tmp_path_factory) -> tuple[str, str]:
+    """An output folder with a warehouse of the smallest tables, and the folder of that build."""
+    out = str(tmp_path_factory.mktemp("warehouse"))
+    return out, jobs.new_warehouse(spark, f"{data_dir}/sf0.001", out, DEFAULT_AS_OF, "month")[0]

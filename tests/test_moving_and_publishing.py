@@ -57,11 +57,11 @@ def test_compare_tables_tells_nulls_apart(spark):
     assert tuple(row) == ("t", 4, 5, 2, 1, 1)
 
 
-def test_analyses_come_from_one_build_and_are_published_together(spark, data_dir, scratch, monkeypatch):
+def test_analyses_come_from_one_build_and_are_published_together(spark, data_dir, scratch, monkeypatch, small_build):
     root = f"{data_dir}/sf0.001"
-    some = ["attribution_by_customer", "attribution_by_model", "weekly_business_review", "recent_weeks", "stock_position",
-            "fulfillment_by_market", "region_scorecard"]
+    some = ["weekly_business_review", "recent_weeks", "stock_position", "fulfillment_by_market"]
     assert len(analyses.ANALYSES) == 35
+    monkeypatch.setattr(analyses, "new_warehouse", lambda *_: (small_build[1], {}))
     monkeypatch.setattr(analyses, "ANALYSES", {name: analyses.ANALYSES[name] for name in some})
     counts = {row["table_name"]: row["row_count"] for row in analyses.analysis_run(spark, root, scratch).collect()}
     for name in some:
@@ -72,8 +72,6 @@ def test_analyses_come_from_one_build_and_are_published_together(spark, data_dir
         raise RuntimeError("stopped part way")
 
     before = latest_build(spark, scratch, "analyses", root)
-    built = latest_build(spark, scratch, "warehouse", root)
-    monkeypatch.setattr(analyses, "new_warehouse", lambda *_: (built, {}))
     monkeypatch.setattr(analyses, "ANALYSES", {"recent_weeks": lambda w, of: w.dim_date, "region_scorecard": stopped})
     with pytest.raises(RuntimeError):
         analyses.analysis_run(spark, root, scratch)

@@ -27,9 +27,8 @@ from tillroll.sources.schemas import CREATED_AT_TABLES, RAW_SCHEMAS, RAW_TABLES
 from tillroll.sources.sinks import WriteCheckError, export_csv, layer_path, write_table
 
 
-def raw_snapshot_load(spark: SparkSession, source_root: str, out_root: str | None = None) -> DataFrame:
-    """Copy the seven source tables unchanged into the raw layer and return a load manifest."""
-    out = out_root or output_root(spark)
+def raw_snapshot(spark: SparkSession, source_root: str, out: str) -> str:
+    """Copy the seven source tables unchanged into a published build and return its folder."""
     build = new_build(out, "raw")
     src = RawTables(spark, source_root)
     for name in RAW_TABLES:
@@ -40,6 +39,12 @@ def raw_snapshot_load(spark: SparkSession, source_root: str, out_root: str | Non
         if [(f.name, f.dataType) for f in written] != [(f.name, f.dataType) for f in declared]:
             raise WriteCheckError(f"{name}: written schema {written.simpleString()} differs from the declared one")
     publish(spark, out, "raw", source_root, build)
+    return build
+
+
+def raw_snapshot_load(spark: SparkSession, source_root: str, out_root: str | None = None) -> DataFrame:
+    """Copy the seven source tables unchanged into the raw layer and return a load manifest."""
+    build = raw_snapshot(spark, source_root, out_root or output_root(spark))
     parts = []
     for name in RAW_TABLES:
         df = spark.read.parquet(layer_path(build, "raw", name))

@@ -115,6 +115,11 @@ def attribution_channel_roles(spark, root):
     return attribution.attribution_channel_roles(attribution_by_customer(spark, root))
 
 
+def order_visits(spark, root):
+    w = _wh(spark, root)
+    return attribution.order_visits(w.stg_orders, w.sales_lines, w.stg_events, w.fact_sessions)
+
+
 # Stock ---------------------------------------------------------------------------
 def stock_position(spark, root):
     w = _wh(spark, root)
@@ -125,6 +130,11 @@ def stock_by_category(spark, root): return stock.stock_by_category(stock_positio
 def clearance_list(spark, root): return stock.clearance_list(stock_position(spark, root))
 
 
+def stock_ledger(spark, root):
+    w = _wh(spark, root)
+    return stock.stock_ledger(w.stg_inventory_items, w.dim_products, w.cfg)
+
+
 def markdown_plan(spark, root):
     w = _wh(spark, root)
     position = stock.stock_position(w.fact_inventory_snapshot, w.dim_products, w.dim_distribution_centers)
