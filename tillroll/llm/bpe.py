@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -138,7 +138,7 @@ class Vocabulary(dict):
 SPLITTER = regex.compile(SPLIT)
 
 
-@lru_cache(1)
+@cache
 def vocabulary(path: str | None) -> Vocabulary:
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
@@ -166,7 +166,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, decoded: bool = F
                 yield pa.record_batch(columns | {"text": _decoded(known, ids)} if decoded else columns)
                 if max(len(known), len(known.compatible)) > REMEMBERED:
                     known.forget()
-        vocabulary.cache_clear()  # the worker may go on to other work
+        known.forget()  # the worker may go on to other work; loading the vocabulary again would cost small tasks most of their time
 
     schema = docs.select("doc_id").schema.add("ids", "binary")
     return docs.select("doc_id", "text").mapInArrow(encode, schema.add("text", "string") if decoded else schema)
@@ -181,7 +181,6 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
                 part = batch.slice(start, end - start)
                 texts = _decoded(known, part.column("ids").to_pylist())
                 yield pa.record_batch([*part.columns, texts], [*part.schema.names, "text"])
-        vocabulary.cache_clear()
 
     return encoded.mapInArrow(decode, encoded.select("*").schema.add("text", "string"))
 
