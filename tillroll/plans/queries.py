@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import (
     attribution,
     baskets,
+    bundles,
     cancellations,
     catalog,
     customers,
@@ -22,6 +23,7 @@ from tillroll.operators import (
     geography,
     page_flow as flow,
     quality,
+    repurchase,
     segments,
     sessions,
     staging,
@@ -304,3 +306,17 @@ def revenue_by_prior_segment(spark, root):
 def delivery_speed_and_returns(spark, root):
     w = _wh(spark, root)
     return segments.delivery_speed_and_returns(w.sales_lines, w.dim_distribution_centers)
+
+
+# Campaigns --------------------------------------------------------------------------
+def product_bundles(spark, root): return bundles.product_bundles(_wh(spark, root).sales_lines)
+
+
+def repurchase_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each buyer's chance to order again: a backtest one year back, and the forecast from the last month end."""
+    w = _wh(spark, root)
+    now = w.cfg.last_complete_month_end
+    return repurchase.repurchase_forecast(w.sales_lines, w.raw.users, now.replace(year=now.year - 1), now)
+
+
+def repurchase_backtest(spark, root): return repurchase.backtest_quality(repurchase_forecast(spark, root))
