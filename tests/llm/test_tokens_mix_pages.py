@@ -108,6 +108,54 @@ def test_template_of_a_host_with_many_copies_of_one_page(spark):
     "<form><div class=menu>More</div><h1>Title</h1><p>Text of it</form>",
     "<article><div class='article-header'><h1>Title</h1></div><p>Text of it<div class=share>More</div></article>",
     "<div id=page-widget><p>Title<p>Text of it<div class=ad>More</div></div>",
-    "<aside><article>More</article></aside><p>Title<p>Text of it"])
+    "<aside><article>More</article></aside><p>Title<p>Text of it",
+    "<div><h1>Title</h1></div><article><p>Text of it</article><p>More",
+    "<div><h1>More</h1></div><article><h1>Title</h1><p>Text of it</article>",
+    "<article><h1>Title</h1><section class=social-history><p>Text of it</section><div class='related-posts'>More</div></article>"])
 def test_wrappers_around_an_article_stay(page):
     assert html.main_text(page) == "Title\n\nText of it"
+
+
+def test_template_goes_where_it_is_most_of_a_page(spark):
+    page = "<article><p>One of us</p><p>Two of us</p><p>Three of us</p><p>Story {n}</p></article>"
+    assert page_texts(spark, [page.replace("{n}", str(n)) for n in range(10)]) == [f"Story {n}" for n in range(10)]
+
+
+def test_nodes_are_told_apart_by_alignment(spark):
+    """A text stays where it varies, though another node of the same labels always holds it."""
+    page = "<article><div><p>News</p><ul><li>x{n}</ul></div><div><p>{title}</p></div></article>"
+    pages = [page.replace("{n}", str(n)).replace("{title}", "News" if n == 3 else f"Title {n}") for n in range(8)]
+    assert page_texts(spark, pages) == [f"x{n}\n\n{'News' if n == 3 else f'Title {n}'}" for n in range(8)]
+
+
+def most_shared(a, b):
+    """Nodes that two trees (label, *children) share at most, by trying every choice of partners in order."""
+    def rows(left, right):
+        if not left or not right:
+            return 0
+        return max(rows(left[1:], right), rows(left, right[1:]), most_shared(left[0], right[0]) + rows(left[1:], right[1:]))
+    return 1 + rows(a[1:], b[1:]) if a[0] == b[0] else 0
+
+
+def test_tree_matching_shares_the_most_nodes():
+    rng, shapes = random.Random(6), html.Shapes()
+
+    def tree(depth):
+        inside = {tree(depth - 1): None for _ in range(rng.randrange(4))} if depth else {}
+        return (rng.choice("ab"), *inside)
+
+    def lines(tree, depth=0):
+        return "\n".join([f"{depth} {tree[0]}", *(lines(kid, depth + 1) for kid in tree[1:])])
+
+    for _ in range(300):
+        a, b = tree(3), tree(3)
+        assert shapes.match(shapes.read(lines(a))[0][2], shapes.read(lines(b))[0][2])[0] == most_shared(a, b)
+
+
+def test_no_pages_deep_pages_and_repeated_rows(spark):
+    schema = "page_id long, url string, html string, host string, outline string"
+    deep = "<div>" * 3_000 + "end"
+    rows = [(n, "https://a.example/", f"<p>{n}</p>{deep if n == 3 else ''}", "h", "o") for n in (1, 1, 2, 3)]
+    found = html.extract_pages(spark.createDataFrame(rows, schema))
+    assert sorted((r.page_id, r.text) for r in found.collect()) == [(1, "1"), (1, "1"), (2, "2"), (3, "3\n\nend")]
+    assert html.extract_pages(spark.createDataFrame([], schema)).count() == 0
