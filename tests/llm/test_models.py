@@ -94,13 +94,35 @@ def test_toxic_words_are_found_in_long_held_out_texts(documents, odd):
     assert strange[3] == strange[4] == strange[5] == 0.0 and all(0 <= s <= 1 for s in strange.values())
 
 
-def test_windows_cover_every_word():
+@pytest.mark.parametrize("step", [toxicity.STEP, toxicity.LEARNED_STEP])
+def test_windows_cover_every_word(step):
     for n in (1, toxicity.WINDOW, toxicity.WINDOW + 1, 500):
-        passages = toxicity.Passages(*text_bytes(pa.array(["", " ".join(map(str, range(n))), "x"])))
+        passages = toxicity.Passages(*text_bytes(pa.array(["", " ".join(map(str, range(n))), "x"])), step)
         seen = {w for start, size, text in zip(passages.start, passages.length, passages.text) if text == 1 for w in range(start, start + size)}
         assert seen == set(range(n))
 
 
+def test_gradients_equal_small_changes_of_the_loss():
+    passages = toxicity.Passages(*text_bytes(pa.array([sentence(random.Random(i), "aa", 4 + i) for i in range(6)])), toxicity.STEP)
+    network, label = toxicity.Network(), np.array([0, 1, 0, 1, 1, 0])
+    network.weights = {name: value.astype(np.float64) for name, value in network.weights.items()}
+    batch = passages.batch(np.arange(6))
+
+    def loss() -> float:
+        score = network.run(network.vectors(*batch[:3]), *batch[3:])
+        return float(np.mean(np.log1p(np.exp(score)) - label * score))
+
+    slopes = network.gradients(batch, label)
+    for name, value in network.weights.items():
+        place = np.unravel_index(np.abs(slopes[name]).argmax(), value.shape)
+        value[place] += 0.02
+        above = loss()
+        value[place] -= 0.04
+        below = loss()
+        value[place] += 0.02
+        assert (above - below) / 0.04 == pytest.approx(slopes[name][place], rel=0.02, abs=1e-4), name
+
+
 def test_quality_of_held_out_texts(documents, odd):
     rng = random.Random(5)
 
@@ -145,6 +167,11 @@ def test_outliers_go_and_ordinary_documents_stay(documents, odd):
     judged = {r.doc_id: r for r in outliers.judge_documents(documents(rows)).collect()}
     assert np.mean([judged[i].kept or judged[i].base_failed for i in range(600)]) == 1
     assert not any(judged[1000 + i].kept for i in range(40))
+    # A source of its own, however small, is judged by itself and by its language.
+    few = [r for r in rows if r[0] < 600] + [(2000 + i, sentence(rng, "aa", 60), "aa", "few") for i in range(3)]
+    few += [(2010, sentence(rng, "aa", 60).replace(" ", " #%& "), "aa", "one")]
+    judged = {r.doc_id: r.kept for r in outliers.judge_documents(documents(few)).collect()}
+    assert judged[2000] and judged[2001] and judged[2002] and not judged[2010]
     strange = {r.doc_id: (r.n_words, r.kept) for r in outliers.judge_documents(odd).collect()}
     assert strange[3] == strange[4] == strange[5] == (0, False) and len(strange) == 9
     assert outliers.judge_documents(documents([])).count() == 0

@@ -64,6 +64,16 @@ def test_mix_reaches_its_targets(documents, monkeypatch, slice_rows):
     assert sorted(mix) == sorted(mixing.mix_sources(documents(rows)).collect())
 
 
+def test_mix_does_not_depend_on_slices(documents, monkeypatch):
+    rng = random.Random(10)
+    rows = [(i, "w " * rng.randrange(0, 30), "en", rng.choice("aab")) for i in range(600)]
+    mixes = []
+    for slice_rows in (10_000, 200, 20):
+        monkeypatch.setattr(mixing, "SLICE_ROWS", slice_rows)
+        mixes.append(sorted((r.doc_id, r.taken) for r in mixing.mix_sources(documents(rows)).collect()))
+    assert mixes[0] == mixes[1] == mixes[2]
+
+
 def test_mix_of_odd_rows(odd, documents):
     mixed = mixing.mixed_documents(odd)
     assert mixed.columns == odd.columns and {r.doc_id for r in mixed.collect()} <= {1, 2, 6, 7, 8, 9}

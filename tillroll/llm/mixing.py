@@ -60,9 +60,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """
     sized = stage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                               .cast("long").alias("size"), F.xxhash64("doc_id").alias("turn")), "mix-sizes")
-    bits = max(0, math.ceil(math.log2(max(1, sized.count()) / SLICE_ROWS)))
-    slices = F.shiftrightunsigned("turn", 64 - bits) if bits else F.lit(0).cast("long")
-    sized = sized.withColumn("slice", slices)
+    # At least two slices, so that the order is always that of unsigned numbers.
+    bits = max(1, math.ceil(math.log2(max(1, sized.count()) / SLICE_ROWS)))
+    sized = sized.withColumn("slice", F.shiftrightunsigned("turn", 64 - bits))
 
     totals = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

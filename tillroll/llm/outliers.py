@@ -19,8 +19,8 @@ SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
 WINDOW = 5
 
-#: A source with fewer documents in a language is judged with the language's other small sources.
-LEAST_ROWS = 200
+#: A source's estimate is drawn towards its language's as if that rested on so many documents more.
+DRAWN = 50
 #: Documents of each group that the first estimate is drawn from, about; later ones use all.
 FIRST_ROWS = 1_000
 #: Share of a group's documents that the estimate rests on, and how often it is refined over all of them.
@@ -168,6 +168,29 @@ def group_estimates(vectors: DataFrame) -> DataFrame:
     return found
 
 
+def drawn_estimates(sources: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each source's estimate mixed with its language's; the more documents a source has, the more its own counts.
+
+    ``sources`` has ``group_rows`` beside the columns of ``group_estimates``.
+    """
+    wide = languages.select(F.col("lang").alias("_lang"), F.col("centre").alias("wide_centre"), F.col("precision").alias("wide_precision"))
+
+    def mix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            centres, precisions = [], []
+            for row in batch.itertuples():
+                own = row.group_rows / (row.group_rows + DRAWN)
+                spread, wide_spread = (np.linalg.inv(np.reshape(p, (len(AXES), -1))) for p in (row.precision, row.wide_precision))
+                apart = np.subtract(row.centre, row.wide_centre)
+                centres.append(own * np.asarray(row.centre) + (1 - own) * np.asarray(row.wide_centre))
+                mixed_spread = own * spread + (1 - own) * wide_spread + own * (1 - own) * np.outer(apart, apart)
+                precisions.append(np.linalg.inv(mixed_spread).ravel())
+            yield batch[["lang", "pool"]].assign(centre=centres, precision=precisions)
+
+    return (sources.join(wide, F.col("lang").eqNullSafe(F.col("_lang"))).drop("_lang")
+            .mapInPandas(mix, "lang string, pool string, centre array<double>, precision array<double>"))
+
+
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     groups = groups.withColumnsRenamed({"lang": "_lang", "pool": "_pool"})
     return (rows.join(groups, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("pool").eqNullSafe(F.col("_pool")))
@@ -180,21 +203,19 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     A document fails the base rules with fewer than 10 words or with more than
     a fifth of them in passages that repeat.  The others are kept if their
     transformed statistics are within CUTOFF of the robust centre of their
-    language and source.  NULL languages and sources are groups like any other.
+    language and source, which for a small source leans on that of its language.
+    NULL languages and sources are groups like any other.  Repeated rows count each;
+    an empty table gives no rows; texts of any length are read whole.
     """
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counted = stage(measured(docs), "rule-statistics").withColumn("base_failed", base_failed)
-    # A source's name marked with "=" is a group of its own; the small ones of a language share the group "".
-    own = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
-    rows = counted.groupBy("lang", own.alias("source_key")).agg(F.count(F.lit(1)).alias("rows"))
-    pools = rows.withColumn("pool", F.when(F.col("rows") >= LEAST_ROWS, F.col("source_key")).otherwise(""))
-    sizes = pools.groupBy("lang", "pool").agg(F.sum("rows").alias("group_rows"), F.collect_set("source_key").alias("source_keys"))
-    pools = stage(sizes.withColumn("source_key", F.explode("source_keys"))
-                  .select(F.col("lang").alias("_lang"), "source_key", "pool", "group_rows"), "pools")
-    vectors = (counted.withColumns(transformed()).withColumn("_key", own)
-               .join(pools, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("_key") == F.col("source_key")))
-               .drop("_lang", "_key", "source_key"))
-    far = _with_group(vectors, group_estimates(vectors)).withColumn("distance", _distance())
+    counted = counted.withColumns(transformed()).withColumn("pool", F.col("source"))
+    sizes = stage(counted.groupBy("lang", "pool").agg(F.count(F.lit(1)).alias("group_rows")), "group-sizes")
+    by_source = _with_group(counted, sizes)
+    whole = sizes.groupBy("lang").agg(F.sum("group_rows").alias("group_rows")).withColumn("pool", F.lit(""))
+    by_language = _with_group(counted.withColumn("pool", F.lit("")), whole)
+    estimates = stage(drawn_estimates(_with_group(group_estimates(by_source), sizes), group_estimates(by_language)), "drawn-estimates")
+    far = _with_group(counted, estimates).withColumn("distance", _distance())
     return far.select("doc_id", *STATISTICS, "base_failed", "distance",
                       (~F.col("base_failed") & (F.col("distance") <= CUTOFF)).alias("kept"))
 

@@ -14,8 +14,10 @@ from tillroll.llm.words import Words, mixed, words
 
 #: Learned documents of each label, about, and the most characters a learned document has.
 SAMPLE, LEARNED_CHARS = 1_500, 20_000
-#: Words in a window, and from one window to the next.
-WINDOW, STEP = 32, 24
+#: Words in a window, and from one window to the next: half a window, so that a passage of 16 words is whole in one.
+WINDOW, STEP = 32, 16
+#: The same step while learning, where fewer windows a text leave less room for chance among them.
+LEARNED_STEP = 24
 #: Sizes of the hashed tables of words and of runs of CHARS bytes, of their vectors, and of the state in each direction.
 BUCKETS, CHARS, INPUT, STATE = 1 << 14, 4, 8, 8
 EPOCHS, RATE, BATCH, DECAY = 8, 0.02, 128, 0.1
@@ -42,13 +44,13 @@ def characters(data: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray]:
 class Passages:
     """The windows of several texts, with each distinct word's buckets worked out once."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, step: int):
         found = words(data, offsets)
         _, first, self.which = np.unique(found.hash, return_index=True, return_inverse=True)
         self.bucket = (found.hash[first] % np.uint64(BUCKETS)).astype(np.int64)
         distinct = Words(found.start[first], found.size[first], found.text[first], found.hash[first])
         self.chars, self.runs = characters(data, distinct)
-        self.start, self.length, self.text = windows(found, len(offsets) - 1)
+        self.start, self.length, self.text = windows(found, len(offsets) - 1, step)
         self.texts = len(offsets) - 1
 
     def steps(self, chosen: np.ndarray | slice) -> np.ndarray:
@@ -73,148 +75,12 @@ class Passages:
                                for at in range(0, len(self.start), most)])
 
 
-def windows(found: Words, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(found: Words, texts: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first word, the number of words and the text of every window; together they cover every word."""
     n = np.bincount(found.text, minlength=texts)
-    each = np.where(n > 0, 1 + np.maximum(0, -(-(n - WINDOW) // STEP)), 0)
+    each = np.where(n > 0, 1 + np.maximum(0, -(-(n - WINDOW) // step)), 0)
     text = np.repeat(np.arange(texts), each)
-    start = (np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)) * STEP
-    return start + (np.cumsum(n) - n)[text], np.minimum(WINDOW, n[text] - start), text
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-class Network:
-    """Two gated recurrent passes over word and character vectors, attention over their states, one score."""
-
-    def __init__(self, seed: int = 3):
-        random = np.random.default_rng(seed)
-
-        def normal(*shape: int, scale: float) -> np.ndarray:
-            return random.normal(0, scale, shape).astype(np.float32)
-
-        self.weights = {"word": normal(BUCKETS, INPUT, scale=0.01), "char": normal(BUCKETS, INPUT, scale=0.05),
-                        "attend": normal(2 * STATE, scale=0.3), "out": normal(2 * STATE, scale=0.3),
-                        "bias": np.zeros(1, np.float32)}
-        for way in "fb":  # forwards and backwards
-            self.weights |= {f"in_{way}": normal(2 * INPUT, 3 * STATE, scale=0.35), f"add_{way}": np.zeros(3 * STATE, np.float32),
-                             f"gates_{way}": normal(STATE, 2 * STATE, scale=0.35), f"new_{way}": normal(STATE, STATE, scale=0.35)}
-
-    def vectors(self, bucket: np.ndarray, chars: np.ndarray, runs: np.ndarray) -> np.ndarray:
-        """Input of each word: its own vector, and the sum of its character runs' vectors over the root of their number."""
-        spelled = np.add.reduceat(self.weights["char"][chars], np.cumsum(runs) - runs) / np.sqrt(runs)[:, None].astype(np.float32)
-        return np.concatenate([self.weights["word"][bucket], spelled], 1)
-
-    def run(self, inputs: np.ndarray, steps: np.ndarray, length: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """The score, before the sigmoid, of each window.
-
-        ``steps`` holds, for each window, the row of ``inputs`` of each of its
-        words; past ``length`` the state stands still and gets no attention.
-        ``keep`` collects what learning needs to go back.  States have a column
-        for each window.
-        """
-        w, rows, width = self.weights, len(steps), steps.shape[1]
-        steps = np.ascontiguousarray(steps.T)
-        states = np.empty((width, 2 * STATE, rows), np.float32)
-        for side, way in enumerate("fb"):
-            projected = inputs @ w[f"in_{way}"] + w[f"add_{way}"]
-            to_gates, to_new = w[f"gates_{way}"].T, w[f"new_{way}"].T
-            h = np.zeros((STATE, rows), np.float32)
-            for t in range(width) if way == "f" else reversed(range(width)):
-                x = np.ascontiguousarray(projected.take(steps[t], 0).T)
-                gates = _sigmoid(x[:2 * STATE] + to_gates @ h)
-                update, reset = gates[:STATE], gates[STATE:]
-                new = np.tanh(x[2 * STATE:] + to_new @ (reset * h))
-                live = t < length
-                if keep is not None:
-                    keep.append((way, t, h, update, reset, new, live))
-                h = h + update * (new - h) * live
-                states[t, side * STATE:(side + 1) * STATE] = h
-        heat = np.where(np.arange(width)[:, None] < length, w["attend"] @ states, -np.inf)
-        heat = np.exp(heat - heat.max(0))
-        heat /= heat.sum(0)
-        pooled = np.einsum("tn,tkn->kn", heat, states)
-        if keep is not None:
-            keep.append((states, heat, pooled))
-        return w["out"] @ pooled + w["bias"][0]
-
-    def gradients(self, batch: tuple, label: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean log loss; ``batch`` is (bucket, chars, runs, steps, length), and no two windows share a row."""
-        bucket, chars, runs, steps, length = batch
-        w, keep = self.weights, []
-        inputs = self.vectors(bucket, chars, runs)
-        error = ((_sigmoid(self.run(inputs, steps, length, keep)) - label) / len(label)).astype(np.float32)
-        states, heat, pooled = keep.pop()
-        grad = {name: np.zeros_like(value) for name, value in w.items()}
-        grad["out"], grad["bias"] = pooled @ error, error.sum(keepdims=True)
-        to_pooled = w["out"][:, None] * error
-        along = np.einsum("tkn,kn->tn", states, to_pooled)
-        to_heat = heat * (along - (heat * along).sum(0))
-        grad["attend"] = np.einsum("tn,tkn->k", to_heat, states)
-        to_states = heat[:, None] * to_pooled + to_heat[:, None] * w["attend"][:, None]
-        after = {way: np.zeros((STATE, len(steps)), np.float32) for way in "fb"}
-        to_projected = {way: np.zeros((len(inputs), 3 * STATE), np.float32) for way in "fb"}
-        for way, t, h, update, reset, new, live in reversed(keep):
-            to_h = after[way] + (to_states[t, :STATE] if way == "f" else to_states[t, STATE:])
-            moved = to_h * live
-            to_new = moved * update * (1 - new * new)
-            back = w[f"new_{way}"] @ to_new
-            to_gates = np.concatenate([moved * (new - h) * update * (1 - update), back * h * reset * (1 - reset)])
-            grad[f"new_{way}"] += (reset * h) @ to_new.T
-            grad[f"gates_{way}"] += h @ to_gates.T
-            after[way] = to_h - moved * update + back * reset + w[f"gates_{way}"] @ to_gates
-            to_projected[way][steps[:, t]] += np.concatenate([to_gates, to_new]).T
-        to_inputs = np.zeros_like(inputs)
-        for way, back in to_projected.items():
-            grad[f"in_{way}"], grad[f"add_{way}"] = inputs.T @ back, back.sum(0)
-            to_inputs += back @ w[f"in_{way}"].T
-        np.add.at(grad["word"], bucket, to_inputs[:, :INPUT])
-        np.add.at(grad["char"], chars, np.repeat(to_inputs[:, INPUT:] / np.sqrt(runs)[:, None], runs, 0))
-        return grad
-
-
-class Passages:
-    """The windows of several texts, with each distinct word's buckets worked out once."""
-
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        found = words(data, offsets)
-        _, first, self.which = np.unique(found.hash, return_index=True, return_inverse=True)
-        self.bucket = (found.hash[first] % np.uint64(BUCKETS)).astype(np.int64)
-        distinct = Words(found.start[first], found.size[first], found.text[first], found.hash[first])
-        self.chars, self.runs = characters(data, distinct)
-        self.start, self.length, self.text = windows(found, len(offsets) - 1)
-        self.texts = len(offsets) - 1
-
-    def steps(self, chosen: np.ndarray | slice) -> np.ndarray:
-        """The distinct word at each step of the chosen windows; short windows repeat their last word."""
-        length = self.length[chosen]
-        return self.which[self.start[chosen][:, None] + np.minimum(np.arange(WINDOW), length[:, None] - 1)]
-
-    def batch(self, chosen: np.ndarray) -> tuple:
-        """The chosen windows with rows of their own for each step, as learning needs them."""
-        word = self.steps(chosen).ravel()
-        runs = self.runs[word]
-        begin = (np.cumsum(self.runs) - self.runs)[word]
-        chars = self.chars[np.repeat(begin - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())]
-        return self.bucket[word], chars, runs, np.arange(len(word)).reshape(-1, WINDOW), self.length[chosen]
-
-    def scores(self, network: Network, most: int = 1_024) -> np.ndarray:
-        """The network's score of every window."""
-        if not len(self.start):
-            return np.zeros(0, np.float32)
-        inputs = network.vectors(self.bucket, self.chars, self.runs)
-        return np.concatenate([network.run(inputs, self.steps(slice(at, at + most)), self.length[at:at + most])
-                               for at in range(0, len(self.start), most)])
-
-
-def windows(found: Words, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word, the number of words and the text of every window; together they cover every word."""
-    n = np.bincount(found.text, minlength=texts)
-    each = np.where(n > 0, 1 + np.maximum(0, -(-(n - WINDOW) // STEP)), 0)
-    text = np.repeat(np.arange(texts), each)
-    start = (np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)) * STEP
+    start = (np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)) * step
     return start + (np.cumsum(n) - n)[text], np.minimum(WINDOW, n[text] - start), text
 
 
@@ -317,7 +183,7 @@ def train(data: np.ndarray, offsets: np.ndarray, label: np.ndarray, seed: int =
     clean texts also by one at random.
     """
     network, random = Network(seed), np.random.default_rng(seed)
-    passages = Passages(data, offsets)
+    passages = Passages(data, offsets, LEARNED_STEP)
     mean = {name: np.zeros_like(value) for name, value in network.weights.items()}
     square = {name: np.zeros_like(value) for name, value in network.weights.items()}
     turn = 0
@@ -377,7 +243,7 @@ def score_toxicity(docs: DataFrame, network: Network | None) -> DataFrame:
                 part = batch.slice(start, end - start)
                 highest = np.full(part.num_rows, -np.inf)
                 if network:
-                    passages = Passages(*text_bytes(part.column("text")))
+                    passages = Passages(*text_bytes(part.column("text")), STEP)
                     np.maximum.at(highest, passages.text, passages.scores(network))
                 yield pa.record_batch([part.column("doc_id"), pa.array(_sigmoid(highest))], ["doc_id", "score"])
 
