@@ -377,7 +377,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                   ["page_id", "url", "text"])
 
-    return (outlines.join(trees.join(templates, "host", "left"), "host", "left").select("page_id", "url", "outline", "host_tree", "template")
+    # Joined one by one, each small table can go to the pages; joined first, the pages would go to them.
+    return (outlines.join(trees, "host", "left").join(templates, "host", "left")
+            .select("page_id", "url", "outline", "host_tree", "template")
             .mapInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
