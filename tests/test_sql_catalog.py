@@ -1,6 +1,7 @@
 """Every layer can be queried by name, and staging views equal the staging tables."""
 
 from tillroll.config import DEFAULT_AS_OF
+from tillroll.operators import customers
 from tillroll.plans import sql_catalog
 from tillroll.plans.warehouse import MART_TABLES, STAGING_TABLES, Warehouse
 from tillroll.sources.schemas import RAW_TABLES
@@ -44,6 +45,25 @@ def test_every_layer_has_names(spark, data_dir, scratch, monkeypatch, small_buil
     assert spark.table("staging.stg_users").count() == 1
 
 
+def test_sales_by_customer_need_no_shuffle(spark, scratch, small_build):
+    facts = layer_path(small_build[1], "marts", "fact_order_items")
+    spark.sql("CREATE DATABASE IF NOT EXISTS marts")
+    sql_catalog.publish_table(spark, "marts.fact_order_items", facts)
+    sql_catalog.sales_by_customer(spark, scratch, buckets=3)
+    by_customer = sql_catalog.sales_by_customer(spark, scratch, buckets=4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        plans = {}
+        for name, lines in (("bucketed", by_customer), ("plain", spark.read.parquet(facts))):
+            result = customers.repeat_purchase_by_cohort(lines)
+            plans[name] = result._jdf.queryExecution().executedPlan().toString(), sorted(map(tuple, result.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(user_id" in plans["plain"][0] and "hashpartitioning(user_id" not in plans["bucketed"][0]
+    assert plans["plain"][1] == plans["bucketed"][1]
+
+
 def _halved(spark, scratch, w) -> str:
     path = layer_path(scratch, "halved", "distribution_centers")
     w.raw.distribution_centers.limit(5).write.parquet(path)

@@ -11,8 +11,9 @@ from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.plans.jobs import new_warehouse, raw_snapshot
 from tillroll.plans.warehouse import MART_TABLES, STAGING_TABLES
 from tillroll.session import output_root
+from tillroll.sources.builds import new_build
 from tillroll.sources.schemas import RAW_TABLES
-from tillroll.sources.sinks import layer_path
+from tillroll.sources.sinks import layer_path, write_bucketed
 from tillroll.staging_views import view_definition
 
 RAW, STAGING, MARTS = "raw", "staging", "marts"
@@ -78,3 +79,16 @@ def warehouse_catalog(spark: SparkSession, raw_root: str, out_root: str | None =
         spark.table(f"{layer}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(layer).alias("layer"), F.lit(name).alias("object_name"), F.lit(kind).alias("object_type"), "row_count")
         for (layer, name), kind in kinds.items()])
+
+
+def sales_by_customer(spark: SparkSession, out_root: str | None = None, buckets: int = 200,
+                      name: str = f"{MARTS}.sales_by_customer") -> DataFrame:
+    """Lay ``marts.fact_order_items`` out by customer under ``name``, for analyses that follow each customer; return the table.
+
+    Grouping it by ``user_id`` or joining two uses of it needs no shuffle.  Choose
+    ``buckets`` so that one of them fits a task: about 200 MB each.
+    """
+    path = layer_path(new_build(out_root or output_root(spark), "sales-by-customer"), "marts", "sales_by_customer")
+    _drop(spark, name)
+    write_bucketed(spark.table(f"{MARTS}.fact_order_items"), name, path, "user_id", buckets)
+    return spark.table(name)

@@ -56,6 +56,16 @@ def write_table(df: DataFrame, path: str, name: str, partition_by: list[str] | N
     return Written(name, path, rows)
 
 
+def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` to ``path`` as the catalogue table ``name``, one sorted file for each of ``buckets`` hash buckets of ``key``.
+
+    Spark then groups and joins the table by ``key`` without a shuffle.  One task
+    reads a bucket, so take a key whose largest value fits a task's time.
+    """
+    (df.repartition(buckets, key).write.format("parquet").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
