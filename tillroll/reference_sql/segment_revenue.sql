@@ -1,40 +1,4 @@
--- uses prelude
-per_user AS (
-  SELECT user_id,
-    count(DISTINCT CASE WHEN is_net_sale THEN order_id END) AS frequency_orders,
-    sum(CASE WHEN is_net_sale THEN CAST(net_revenue AS DECIMAL(18,2)) END) AS rev,
-    min(CASE WHEN is_net_sale THEN order_date END) AS first_order_date,
-    max(CASE WHEN is_net_sale THEN order_date END) AS last_order_date,
-    sum(CAST(gross_margin AS DECIMAL(18,2))) AS margin,
-    count(*) FILTER (WHERE is_returned) AS items_returned, count(*) FILTER (WHERE is_cancelled) AS items_cancelled,
-    count(*) FILTER (WHERE is_net_sale) AS items_kept, count(*) FILTER (WHERE NOT is_cancelled) AS items_shipped
-  FROM fact_order_items WHERE user_id IS NOT NULL GROUP BY user_id
-),
-buyers AS (SELECT *, CAST(DATE '2026-09-17' - last_order_date AS BIGINT) AS recency_days FROM per_user WHERE frequency_orders > 0),
-scored AS (
-  SELECT *, ntile(5) OVER (ORDER BY recency_days DESC, user_id) AS r_score,
-    ntile(5) OVER (ORDER BY frequency_orders, last_order_date, user_id) AS f_score,
-    ntile(5) OVER (ORDER BY rev, user_id) AS m_score
-  FROM buyers
-),
-rfm AS (
-SELECT user_id, recency_days, frequency_orders, CAST(round(rev, 2) AS DOUBLE) AS monetary_value,
-  first_order_date, last_order_date, items_returned, items_cancelled, items_kept, items_shipped,
-  CAST(round(margin, 2) AS DOUBLE) AS gross_margin, r_score, f_score, m_score,
-  concat(r_score, f_score, m_score) AS rfm_cell, r_score + f_score + m_score AS rfm_total,
-  CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
-       WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal'
-       WHEN r_score >= 4 AND f_score <= 2 THEN 'Promising newcomers'
-       WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'Cannot lose them'
-       WHEN r_score <= 2 AND f_score >= 3 THEN 'At risk'
-       WHEN r_score = 3 THEN 'Needs attention'
-       WHEN r_score <= 2 AND m_score >= 3 THEN 'Hibernating'
-       ELSE 'Lost' END AS rfm_segment
-FROM scored
-),
-g AS (
-  SELECT rfm_segment, sum(monetary_value) AS rev_d, count(*) AS customers FROM rfm GROUP BY 1
-)
-SELECT rfm_segment, round(rev_d, 2) AS revenue, customers,
-  row_number() OVER (ORDER BY rev_d DESC, rfm_segment) AS revenue_rank
-FROM g
+-- over rfm_segments
+SELECT rfm_segment, round(sum(monetary_value), 2) AS revenue, count(*) AS customers,
+  row_number() OVER (ORDER BY sum(monetary_value) DESC, rfm_segment) AS revenue_rank
+FROM rfm_segments GROUP BY rfm_segment
