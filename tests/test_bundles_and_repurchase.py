@@ -6,6 +6,8 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tillroll.operators import bundles, repurchase
 
@@ -93,3 +95,10 @@ def test_forecast_of_a_shop_without_a_past(spark):
     rows = repurchase.repurchase_forecast(lines, users, DAY, DAY + repurchase.YEAR).collect()
     assert len(rows) == 2 and all(0 <= r.repurchase_probability <= 1 for r in rows)
     assert repurchase.repurchase_forecast(lines.limit(0), users, DAY, DAY + repurchase.YEAR).count() == 0
+
+
+def test_forecast_after_a_counted_write(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("id").alias("rows")).collect()
+    assert counted.get == {"rows": 3}
+    test_forecast_of_a_shop_without_a_past(spark)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,15 +43,17 @@ def repurchase_probability(orders: DataFrame, joined: DataFrame, day: dt.date) -
     """``buyers_at`` with ``repurchase_probability``, learned from what buyers did in the year up to ``day``.
 
     One imaginary buyer of each outcome joins those learned from, so that a young
-    shop, or one where all or none came back, has an estimate too.
+    shop, or one where all or none came back, has an estimate too.  The model is
+    applied by its coefficients: a fitted model carries its session along, which
+    cannot be sent to tasks once the session has observed a write.
     """
     habits = VectorAssembler(inputCols=HABITS, outputCol="habits")
     past = buyers_at(orders, joined, day - YEAR).select(F.col("bought_again").cast("double").alias("label"), *HABITS)
     imaginary = orders.sparkSession.createDataFrame([(y, *[0.0] * len(HABITS)) for y in (0.0, 1.0)], past.schema)
     learned = materialize(past.unionByName(imaginary))
     model = LogisticRegression(featuresCol="habits", labelCol="label", regParam=1e-3).fit(habits.transform(learned))
-    return (model.transform(habits.transform(buyers_at(orders, joined, day)))
-            .withColumn("repurchase_probability", vector_to_array("probability")[1]))
+    score = reduce(add, (F.col(habit) * float(weight) for habit, weight in zip(HABITS, model.coefficients, strict=True)), F.lit(model.intercept))
+    return buyers_at(orders, joined, day).withColumn("repurchase_probability", 1 / (1 + F.exp(-score)))
 
 
 def repurchase_forecast(lines: DataFrame, users: DataFrame, backtest: dt.date, forecast: dt.date) -> DataFrame:
