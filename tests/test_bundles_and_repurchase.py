@@ -10,6 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators import bundles, repurchase
+from tillroll.plans import queries
 
 
 def sold(spark, orders: dict):
@@ -97,8 +98,18 @@ def test_forecast_of_a_shop_without_a_past(spark):
     assert repurchase.repurchase_forecast(lines.limit(0), users, DAY, DAY + repurchase.YEAR).count() == 0
 
 
-def test_forecast_after_a_counted_write(spark):
+def count_a_write(spark):
     counted = Observation()
     spark.range(3).observe(counted, F.count("id").alias("rows")).collect()
     assert counted.get == {"rows": 3}
+
+
+def test_forecast_after_a_counted_write(spark):
+    count_a_write(spark)
     test_forecast_of_a_shop_without_a_past(spark)
+
+
+def test_backtest_after_a_counted_write(spark, data_dir):
+    count_a_write(spark)
+    (quality,) = queries.repurchase_backtest(spark, f"{data_dir}/sf0.001").collect()
+    assert quality.as_of_date == DAY and quality.buyers > 0 and 0 <= quality.mean_probability <= 1
