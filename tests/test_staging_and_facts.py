@@ -6,6 +6,7 @@ All rows are made up for the tests.
 import datetime as dt
 
 from tests.builders import FakeRaw, ts
+from tillroll import session
 from tillroll.config import AsOf
 from tillroll.operators import facts, quality, staging
 from tillroll.operators.dimensions import dim_products
@@ -92,6 +93,16 @@ def test_session_with_three_purchases(spark):
     assert row["session_seconds"] == 240
 
 
+def test_events_that_came_once_are_not_shuffled(spark, monkeypatch):
+    events = [{"id": i, "session_id": f"s{i % 7}", "uri": None if i % 5 else "/", "created_at": ts("2025-01-01 10:00:00")} for i in range(60)]
+    web_events = FakeRaw(spark, web_events=events + events[:20] + events[:3]).web_events
+    staged = staging.stg_events(web_events)
+    assert sorted(r.event_id for r in staged.collect()) == list(range(60))
+    assert "BroadcastHashJoin" in (plan := staged._jdf.queryExecution().executedPlan().toString()) and "LeftAnti, BuildRight" in plan
+    monkeypatch.setattr(session, "FEW_KEYS", 2)
+    assert sorted(r.event_id for r in staging.stg_events(web_events).collect()) == list(range(60))
+
+
 def test_stock_status_rules(spark):
     cases = [(0, 5), (3, None), (1, 9), (14, 90), (180, 90), (3, 1)]
     units, lines = [], []
