@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import raw, ts
 from tillroll.config import DEFAULT_AS_OF, AsOf
 from tillroll.operators import active_customers as active
+from tillroll.operators import facts, staging
 from tillroll.operators.quarantine import left_out_rows
 from tillroll.plans import analyses, jobs, queries, roll_forward
 from tillroll.plans.warehouse import MART_TABLES, STAGING_TABLES, Warehouse
@@ -50,6 +51,25 @@ def test_moved_warehouse_equals_a_full_build(spark, data_dir, scratch):
                 marts.fact_order_items)
 
 
+def test_moved_sessions_look_up_earlier_events_without_a_shuffle(spark):
+    # Made-up visits: one ended before the cut, one and the NULL session went on after it, one began after it.
+    visits = {"old": [1, 2], "on": [2, 9], None: [3, 8], "new": [8, 9]}
+    rows = [{"id": 10 * i + day, "session_id": name, "sequence_number": day, "event_type": "home", "created_at": ts(f"2025-01-0{day} 10:00:00")}
+            for i, (name, days) in enumerate(visits.items()) for day in days]
+    since = AsOf(dt.date(2025, 1, 5))
+    events = raw(spark, "web_events", rows)
+    before, after = (facts.fact_sessions(staging.stg_events(events, cfg)) for cfg in (since, DEFAULT_AS_OF))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = roll_forward.moved_sessions(before, staging.stg_events(events), since)
+        plan = moved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert same(moved, after) and moved.count() == 4
+    assert "SortMergeJoin" not in plan
+
+
 def test_compare_tables_tells_nulls_apart(spark):
     before = spark.createDataFrame([(1, "a", None), (None, "b", "c"), (3, "d", "e"), (4, "f", None)], "id int, x string, y string")
     after = spark.createDataFrame([(1, None, "a"), (None, "b", "c"), (4, "f", None), (5, "g", "h"), (6, "i", "j")], before.schema)
