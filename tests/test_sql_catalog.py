@@ -21,6 +21,8 @@ def test_staging_views_equal_staging(spark, data_dir, scratch):
             assert [(f.name, f.dataType) for f in view.schema] == [(f.name, f.dataType) for f in expected.schema], name
         expected = expected.select(*view.columns)
         assert view.exceptAll(expected).count() == expected.exceptAll(view).count() == 0, name
+    counted = spark.sql(view_definition("stg_events", "views_test", DEFAULT_AS_OF)).groupBy().count()
+    assert "uri" not in counted._jdf.queryExecution().executedPlan().toString()
 
 
 def test_every_layer_has_names(spark, data_dir, scratch, monkeypatch, small_build):
