@@ -4,11 +4,13 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import PROSE
 from tillroll.llm import components, exact_dedup, line_dedup, simhash
+from tillroll.llm.words import words
 
 
 def registered(spark, docs, scratch, **options):
@@ -105,6 +107,39 @@ def test_repeated_lines_equal_brute_force(documents):
         assert found[doc_id].text == "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone[doc_id])
 
 
+def test_long_lines_in_many_buckets_of_words(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "ENTRIES", 100)
+    rng = random.Random(5)
+    bases = [[f"w{rng.randrange(3000)}" for _ in range(size)] for size in (30, 60, 64, 66, 80, 150)]
+    rows = []
+    for doc_id in range(80):
+        line = list(rng.choice(bases))
+        for _ in range(rng.randrange(0, len(line) // 6)):
+            line[rng.randrange(len(line))] = f"v{rng.randrange(500)}"
+        rows.append((doc_id, " ".join(line[rng.randrange(0, len(line) // 8):]), "en", "a"))
+    gone = brute_force_lines([row[:2] for row in rows])
+    found = {r.doc_id: set(r.lines) for r in line_dedup.repeated_lines(documents(rows)).collect()}
+    assert 20 < len(gone) < 80 and found == dict(gone)
+
+
+def test_the_words_of_lines_travel_together(documents):
+    rows = [(i, " ".join(f"w{i * 7 + j}" for j in range(40)), "en", "a") for i in range(200)]
+    sets = line_dedup.line_sets(documents(rows)).select(
+        "*", F.monotonically_increasing_id().alias("at"), F.lit(False).alias("settled"), F.col("prefix").alias("words"))
+    batches = sets.select("at", "n", "low", "high", "settled", "words").toArrow().to_batches()
+    entries = [line_dedup.packed_entries(line_dedup.entries_of(batch), 4) for batch in batches]
+    assert sum(len(line_dedup.unpacked_entries(*part)) for batch in entries for part in zip(
+        batch.column("many").to_pylist(), batch.column("entries").to_pylist(), strict=True)) == 200 * 9
+    assert sum(batch.nbytes for batch in entries) < 200 * 9 * 25
+
+
+def test_quick_hashes_tell_words_apart():
+    distinct = [b"a" * size for size in range(1, 200)] + [b"a" * size + b"b" for size in range(200)] + [b"b" + b"a" * size for size in range(1, 200)]
+    data = np.frombuffer(b" ".join(distinct + distinct[::-1]), np.uint8)
+    hashes = words(data, np.array([0, len(data)]), quick=True).hash
+    assert len(set(hashes.tolist())) == len(distinct) and (hashes == hashes[::-1]).all()
+
+
 def test_short_lines_go_when_they_recur(documents):
     rows = [(1, "All rights reserved.\n\nEnd", "en", "a"), (2, "New\nAll rights  reserved.\n\nEnd", "en", "a"), (3, "All rights", "en", "a")]
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect()}

@@ -6,6 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: The first 0 to 8 bytes of a 64-bit number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Bytes of a word that are hashed eight at a time.
+SHORT_BYTES = 64
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -37,10 +41,28 @@ def spans_hash(data: np.ndarray, size: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat((data + np.uint64(1)) * power[place], start) + size.astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> Words:
+def quick_hash(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``size`` bytes from ``start``, in steps of eight bytes; other numbers than ``spans_hash`` gives."""
+    eight = np.ndarray(len(data) + 1, np.dtype("<u8"), np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    value = mixed((eight[start] & FIRST_BYTES[np.minimum(size, 8)]) ^ (size.astype(np.uint64) * factor))
+    for done in range(8, SHORT_BYTES, 8):
+        more = np.flatnonzero(size > done)
+        if not len(more):
+            return value
+        value[more] = mixed(value[more] * factor + (eight[start[more] + done] & FIRST_BYTES[np.minimum(size[more] - done, 8)]))
+    more = np.flatnonzero(size > SHORT_BYTES)
+    left = size[more] - SHORT_BYTES
+    place = np.arange(left.sum()) + np.repeat(start[more] + SHORT_BYTES - (np.cumsum(left) - left), left)
+    value[more] = mixed(value[more] * factor + spans_hash(data[place], left))
+    return value
+
+
+def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE, quick: bool = False) -> Words:
     """Find the words of the texts that ``offsets`` marks in ``data``: runs without the bytes that ``apart`` marks.
 
-    These are ASCII white space unless given otherwise.
+    These are ASCII white space unless given otherwise.  With ``quick``, hashes
+    are those of ``quick_hash``, for use where only equality counts.
     """
     inside = ~apart[data]
     border = np.zeros(len(data) + 1, bool)  # a text ends before this byte
@@ -50,4 +72,5 @@ def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> W
     ends[:-1] &= ~inside[1:] | border[1:-1]
     start = np.flatnonzero(begins)
     size = np.flatnonzero(ends) - start + 1
-    return Words(start, size, np.searchsorted(offsets, start, "right") - 1, spans_hash(data[inside], size))
+    hashes = quick_hash(data, start, size) if quick else spans_hash(data[inside], size)
+    return Words(start, size, np.searchsorted(offsets, start, "right") - 1, hashes)
