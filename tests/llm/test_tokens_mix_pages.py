@@ -81,6 +81,28 @@ def test_mix_of_odd_rows(odd, documents):
     assert mixing.mix_sources(documents([])).count() == 0 and mixing.mixed_documents(documents([(1, None, None, None)])).count() == 0
 
 
+def test_mixed_documents_stay_where_they_lie(spark, documents):
+    rng = random.Random(11)
+    rows = [(i, "w " * rng.randrange(0, 30), "en", rng.choice(["a", "b", "c", None])) for i in range(300)]
+    times = {r.doc_id: r.taken // r.size if r.size else 0 for r in mixing.mix_sources(documents(rows)).collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent
+    try:
+        found = [r.doc_id for r in mixing.mixed_documents(documents(rows).coalesce(1)).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert set(times.values()) == {0, 1, 2} and found == [i for i in range(300) for _ in range(times[i])]
+
+
+def test_rows_that_share_an_id_enter_equally_often(documents):
+    rows = [(i % 40, "w " * (i % 7), "en", "abc"[i % 3]) for i in range(100)]
+    luckiest = {}
+    for r in mixing.mix_sources(documents(rows)).collect():
+        luckiest[r.doc_id] = max(luckiest.get(r.doc_id, 0), r.taken // r.size if r.size else 0)
+    found = sorted(r.doc_id for r in mixing.mixed_documents(documents(rows)).collect())
+    assert found == sorted(i % 40 for i in range(100) for _ in range(luckiest[i % 40]))
+
+
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><header>Top</header><nav><a>Menu</a></nav>
 <div class="cookie-notice">We use cookies</div><div class="ad">Buy</div><article><h1>Title {n}</h1><p>First &amp; <b>bold {n}
 text<br><p>Second{n}&nbsp;part.<form><input>Sign up</form><p>Follow us every day for more stories</p>

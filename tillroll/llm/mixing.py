@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, packed, stage, table
+from tillroll.llm.common import WORD, maybe_in, packed, stage, table
 
 #: Documents that one task orders at a time.
 SLICE_ROWS = 10_000
@@ -114,12 +114,29 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as the mix takes it, with its columns unchanged.
 
     Rows that share an id enter equally often, as often as the luckiest of them.
+
+    The mix takes the head of each source's queue, so where it ends in each lap
+    tells of every document how often it enters, and texts stay where they lie.
+    Only rows that may share an id are looked up one by one.
     """
-    times = (F.col("taken") / F.col("size")).cast("int")
-    taken = (mix_sources(docs, **options).where(F.col("taken") > 0)
-             .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(times).alias("times")))
-    return (packed(docs).join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
+    # As signed numbers, turns then have the order of the queue, which is that of unsigned ones.
+    turn = F.struct(F.xxhash64("doc_id").bitwiseXOR(F.lit(-1 << 63)).alias("turn"), F.col("doc_id"))
+    times = F.coalesce(F.try_divide("taken", "size"), F.lit(0)).cast("int").alias("times")
+    mix = stage(mix_sources(docs, **options).select("doc_id", "source", times), "mix-times")
+    laps = mix.agg(F.max("times")).first()[0] or 0
+    ends = mix.groupBy(F.col("source").alias("in_source")).agg(
+        F.array(*[F.max(F.when(F.col("times") >= lap, turn)) for lap in range(1, laps + 1)]).alias("ends"))
+    shared = stage(mix.groupBy(F.col("doc_id").alias("shared_id")).agg(F.max("times").alias("shared_times"), F.count(F.lit(1)).alias("rows"))
+                   .where("rows > 1").drop("rows"), "mix-shared-ids")
+
+    asked = maybe_in(packed(docs), "doc_id", shared.withColumnRenamed("shared_id", "doc_id"))
+    entered = F.when(F.col("row.text").rlike(WORD), F.size(F.filter("ends", lambda end: turn <= end)))
+    timed = (asked.join(F.broadcast(ends), F.col("row.source").eqNullSafe(F.col("in_source")))
+             .select("row", "doc_id", "maybe", F.coalesce(entered, F.lit(0)).alias("times")))
+    looked_up = (timed.where("maybe").join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left")
+                 .select("row", F.coalesce("shared_times", "times").alias("times")))
+    return (timed.where("not maybe").select("row", "times").unionByName(looked_up)
+            .select("row", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
