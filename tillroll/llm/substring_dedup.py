@@ -143,7 +143,7 @@ def _places(docs: DataFrame, shortest: int, long: bool) -> DataFrame:
         for batch in batches:
             for start, end in text_slices(batch, "text"):
                 ids = np.asarray(batch.column("doc_id").slice(start, end - start))
-                found = words(*text_bytes(batch.column("text").slice(start, end - start)))
+                found = words(*text_bytes(batch.column("text").slice(start, end - start)), quick=True)
                 yield _rows(ids, found, *_names(found, shortest)[long])
 
     return docs.select("doc_id", "text").mapInArrow(compute, PLACES)
@@ -193,7 +193,7 @@ def _open_windows(texts: DataFrame, shortest: int) -> DataFrame:
         for batch in batches:
             for start, end in text_slices(batch, "text"):
                 part = batch.slice(start, end - start)
-                found = words(*text_bytes(part.column("text")))
+                found = words(*text_bytes(part.column("text")), quick=True)
                 begin = np.searchsorted(found.text, np.arange(part.num_rows + 1))
                 owner, offset, first, last, settled = _spans(part, "spans", begin)
                 until = begin[owner + 1]
