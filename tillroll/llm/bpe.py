@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import table, text_slices
+from tillroll.llm.common import releasing, table, text_slices
 
 #: Words are encoded apart from each other: letters, digits, contractions, other characters, white space.
 SPLIT = r""" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
@@ -156,6 +156,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, decoded: bool = F
     environment variable TOKENIZER_DIR names there.  A special token written out
     in a text is encoded as that token.  NULL and empty texts have no ids.
     """
+    @releasing
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(path)
         for batch in batches:
@@ -174,6 +175,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, decoded: bool = F
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """Add the text that each row's ``ids`` stand for as column ``text``."""
+    @releasing
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(path)
         for batch in batches:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +81,27 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
             .select("row.*"))
 
 
+def releasing(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``step`` for ``mapInArrow``, with freed memory given back to the system before and after it.
+
+    Python workers stay for later tasks.  Allocators keep what was freed, often more than a worker needs,
+    and the next task or the JVM beside it cannot count on that memory.
+    """
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it; NumPy and Python allocate there
+        if trim:
+            trim(0)
+
+    @wraps(step)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        yield from step(batches)
+        release()
+
+    return run
+
+
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of ``batch`` whose texts hold about ``most_bytes`` together; a longer text stands alone."""
     sizes = np.diff(text_offsets(batch.column(column)))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import maybe_in, packed, stage, table, text_bytes, text_slices
+from tillroll.llm.common import maybe_in, packed, releasing, stage, table, text_bytes, text_slices
 from tillroll.llm.words import mixed, words
 from tillroll.session import sent_if_few
 
@@ -33,6 +33,7 @@ ENTRY = np.dtype([("word", "<i4"), ("at", "<i8"), ("n", "<i4"), ("place", "<i4")
 
 def class_ranks(docs: DataFrame) -> np.ndarray:
     """The rank of each of CLASSES hash classes by how many words of the corpus fall into it, the rarest first."""
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
         for batch in batches:
@@ -84,6 +85,7 @@ def line_sets(docs: DataFrame) -> DataFrame:
     """
     ranks = docs.sparkSession.sparkContext.broadcast(class_ranks(docs))
 
+    @releasing
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in text_slices(batch, "text", 1 << 20):
@@ -203,6 +205,7 @@ def _candidates(sets: DataFrame, paired, buckets: int, ordered: bool = True) ->
     Entries travel in ``buckets`` of words, many in a row.  ``ordered`` tells that
     ``words`` are the rarest of a set in order, so that places count.
     """
+    @releasing
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for batch in batches:
@@ -229,6 +232,7 @@ def _candidates(sets: DataFrame, paired, buckets: int, ordered: bool = True) ->
         pairs = np.concatenate(found)
         return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
+    @releasing
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns, strict=True))
         for _, parts in groupby(rows, itemgetter(0)):  # all of a word's entries are compared together
@@ -238,6 +242,7 @@ def _candidates(sets: DataFrame, paired, buckets: int, ordered: bool = True) ->
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "a long, b long").distinct())
 
 
+@releasing
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All different words of each line, where they make up the set that was asked for."""
     for batch in batches:
