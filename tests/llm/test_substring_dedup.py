@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tillroll.llm import substring_dedup
+from tillroll.llm.words import words
 
 
 def plain(texts: dict[int, str | None], shortest: int) -> dict[int, tuple[int, int, str]]:
@@ -48,3 +49,12 @@ def test_odd_documents(odd):
     assert len(found) == 10
     assert {row["doc_id"]: row["n_removed"] for row in found} == {1: 0, 2: 21, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0, 8: 21, 9: 0}
     assert substring_dedup.without_repeats(odd.limit(0)).count() == 0
+
+
+def test_short_symbols_are_sought_only_while_there_can_be_new_ones(monkeypatch):
+    turns = []
+    join = substring_dedup.Symbols.join_pairs
+    monkeypatch.setattr(substring_dedup.Symbols, "join_pairs", lambda self, turn: turns.append(turn) or join(self, turn))
+    text = " ".join(f"w{i}" for i in range(5_000)).encode()
+    name, *_ = substring_dedup._marks(words(np.frombuffer(text, np.uint8), np.array([0, len(text)])), 20)
+    assert len(name) > 100 and len(turns) < substring_dedup.ROUNDS / 2

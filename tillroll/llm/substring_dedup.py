@@ -11,7 +11,7 @@ window by window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -49,42 +49,44 @@ class Passages:
 
 
 class Symbols:
-    """The symbols of several texts in order, and the words that decide that each is there (``low`` to ``high``)."""
+    """The symbols of several texts in order.
 
-    def __init__(self, found: Words, frozen: int):
-        self.frozen = frozen
+    If asked ``why``, also the words that decide that each is there (``low`` to ``high``).
+    """
+
+    def __init__(self, found: Words, frozen: int, why: bool = False):
+        self.frozen, self.why = frozen, why
         self.name, self.text = found.hash, found.text
         self.start = np.arange(len(found.hash))
         self.end = self.start + 1
         self.low, self.high = self.start, self.end
 
-    def _neighbour(self, values: np.ndarray, step: int, beyond: int) -> np.ndarray:
-        """The value of each symbol's next (1) or previous (-1) one; at a text's end, ``beyond``."""
-        moved = np.full(len(values), beyond)
-        if step > 0:
-            moved[:-1] = np.where(self.text[:-1] == self.text[1:], values[1:], beyond)
-        else:
-            moved[1:] = np.where(self.text[:-1] == self.text[1:], values[:-1], beyond)
-        return moved
-
     def _depend(self, before: np.ndarray, after: np.ndarray) -> None:
-        """These symbols are there only because of what is before, or after, them."""
+        """These symbols are there only because of what is before, or after, them; a text's end is far away."""
         low, high = self.low.copy(), self.high.copy()
         for which, step in ((before, -1), (after, 1)):
-            low[which] = np.minimum(low, self._neighbour(self.low, step, -FAR))[which]
-            high[which] = np.maximum(high, self._neighbour(self.high, step, FAR))[which]
+            here = np.flatnonzero(which)
+            near = np.clip(here + step, 0, len(which) - 1)
+            ends = (near == here) | (self.text[near] != self.text[here])
+            low[here] = np.minimum(low[here], np.where(ends, -FAR, self.low[near]))
+            high[here] = np.maximum(high[here], np.where(ends, FAR, self.high[near]))
         self.low, self.high = low, high
 
     def _join(self, first: np.ndarray, name: np.ndarray) -> None:
         """Join each symbol where ``first`` is false to the one before it."""
         begin = np.flatnonzero(first)
-        self.end = self.end[np.append(begin[1:], len(first)) - 1]
-        self.low, self.high = np.minimum.reduceat(self.low, begin), np.maximum.reduceat(self.high, begin)
+        last = np.append(begin[1:], len(first)) - 1
+        self.end = self.end[last]
+        if self.why and np.all(last - begin < 2):
+            self.low, self.high = np.minimum(self.low[begin], self.low[last]), np.maximum(self.high[begin], self.high[last])
+        elif self.why:
+            self.low, self.high = np.minimum.reduceat(self.low, begin), np.maximum.reduceat(self.high, begin)
         self.name, self.text, self.start = name[begin], self.text[begin], self.start[begin]
 
     def join_equal(self) -> None:
         growing = self.end - self.start < self.frozen
-        self._depend(growing, growing)
+        if self.why:
+            self._depend(growing, growing)
         first = np.ones(len(self.name), bool)
         first[1:] = (self.name[1:] != self.name[:-1]) | (self.text[1:] != self.text[:-1]) | ~growing[1:]
         times = np.diff(np.append(np.flatnonzero(first), len(first)))
@@ -99,8 +101,9 @@ class Symbols:
         second = np.zeros(len(self.name), bool)
         second[1:] = left[:-1] & ~left[1:] & growing[:-1] & growing[1:] & (self.text[:-1] == self.text[1:])
         opening = np.append(second[1:], False)
-        alone = growing & ~second & ~opening
-        self._depend(alone & ~left, alone & left)
+        if self.why:
+            alone = growing & ~second & ~opening
+            self._depend(alone & ~left, alone & left)
         name = self.name.copy()
         pair = np.flatnonzero(opening)
         name[pair] = mixed(self.name[pair] * np.uint64(STEP) + mixed(self.name[pair + 1]))
@@ -108,43 +111,50 @@ class Symbols:
         return opening[~second]
 
 
-def _names(found: Words, shortest: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Short symbols whose presence fewer than ``shortest`` words decide, and chains of long ones: name, check, text, first, last.
-
-    For a short symbol, ``first`` and ``last`` bound the words that decide it.  For
-    a chain they bound the places where windows start that lie inside it.
-    """
-    symbols = Symbols(found, shortest)
-    marks = []
+def _marks(found: Words, shortest: int) -> list[np.ndarray]:
+    """Short symbols whose presence fewer than ``shortest`` words decide: name, check, text, and the bounds of these words."""
+    symbols = Symbols(found, shortest, why=True)
+    marks = [(np.zeros(0, np.int64),) * 4]
     for turn in range(ROUNDS if len(found.hash) else 0):
         if turn % PAIR_ROUNDS == 0:
             symbols.join_equal()
         size = symbols.end - symbols.start
-        new = symbols.join_pairs(turn)
-        grown = symbols.end - symbols.start
-        begin = np.searchsorted(np.cumsum(size), np.cumsum(grown), "left") - new  # the first part of each new symbol
+        short = (size < MARK) & (symbols.high - symbols.low <= shortest)
+        if not np.any(short[1:] & short[:-1]):
+            break  # symbols only grow, and with them the words that decide them
+        new = np.flatnonzero(symbols.join_pairs(turn))
+        grown = symbols.end[new] - symbols.start[new]
+        begin = new + np.arange(len(new))  # each new symbol before had one part more than it has now
         parts = np.maximum(size[begin], grown - size[begin])
-        mark = np.flatnonzero(new & (grown >= MARK) & (parts < MARK) & (symbols.high - symbols.low <= shortest))
-        marks.append((symbols.name[mark].view(np.int64), np.zeros(len(mark), np.int32), symbols.text[mark],
-                      symbols.low[mark], symbols.high[mark]))
+        mark = new[(grown >= MARK) & (parts < MARK) & (symbols.high[new] - symbols.low[new] <= shortest)]
+        marks.append((symbols.name[mark].view(np.int64), symbols.text[mark], symbols.low[mark], symbols.high[mark]))
+    name, *bounds = (np.concatenate(column) for column in zip(*marks, strict=True))
+    return [name, np.zeros(len(name), np.int32), *bounds]
 
+
+def _chains(found: Words, shortest: int) -> list[np.ndarray]:
+    """Chains of long symbols: name, check, text, and the bounds of the places where windows start that lie inside it."""
+    symbols = Symbols(found, shortest)
+    for turn in range(ROUNDS if len(found.hash) else 0):
+        if turn % PAIR_ROUNDS == 0:
+            symbols.join_equal()
+        symbols.join_pairs(turn)
     borders = np.searchsorted(found.text, symbols.text, "right")
     reach = np.searchsorted(symbols.end, np.minimum(symbols.end + shortest - 1, borders))
     last = np.minimum(symbols.end, borders - shortest + 1)
     whole = np.flatnonzero(last > symbols.start)
     name, check = Passages(found.hash).names(symbols.start[whole], symbols.end[reach[whole]]) if len(whole) else (whole, whole)
-    chains = name, check, symbols.text[whole], symbols.start[whole], last[whole]
-    return [np.concatenate(column) for column in zip(*marks)] if marks else list(chains), list(chains)
+    return [name, check, symbols.text[whole], symbols.start[whole], last[whole]]
 
 
-def _places(docs: DataFrame, shortest: int, long: bool) -> DataFrame:
-    """The short symbols, or the chains of ``long`` ones, of all texts."""
+def _places(docs: DataFrame, shortest: int, named: Callable[[Words, int], list[np.ndarray]]) -> DataFrame:
+    """What ``named`` finds in all texts: their short symbols, or their chains of long ones."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in text_slices(batch, "text"):
+            for start, end in text_slices(batch, "text", 1 << 20):
                 ids = np.asarray(batch.column("doc_id").slice(start, end - start))
                 found = words(*text_bytes(batch.column("text").slice(start, end - start)))
-                yield _rows(ids, found, *_names(found, shortest)[long])
+                yield _rows(ids, found, *named(found, shortest))
 
     return docs.select("doc_id", "text").mapInArrow(compute, PLACES)
 
@@ -223,10 +233,10 @@ def without_repeats(docs: DataFrame, shortest: int = 20) -> DataFrame:
         raise ValueError("a window has at least two words")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     named = texts.where("doc_id is not null and text is not null")
-    once = (_places(named, shortest, long=False).groupBy("name")
+    once = (_places(named, shortest, _marks).groupBy("name")
             .agg(F.count(F.lit(1)).alias("times"), *[F.min(column).alias(column) for column in ("doc_id", "first", "last")])
             .where("times = 1").select("doc_id", "first", "last", F.lit(False).alias("settled")))
-    chains = stage(_repeated(stage(_places(named, shortest, long=True), "chains")), "repeated-chains")
+    chains = stage(_repeated(stage(_places(named, shortest, _chains), "chains")), "repeated-chains")
     spans = (once.unionByName(chains.withColumn("settled", F.lit(True)))
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "settled")).alias("spans")))
     windows = stage(_open_windows(named.join(spans, "doc_id", "left"), shortest), "windows")
