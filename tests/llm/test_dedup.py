@@ -62,6 +62,11 @@ def test_linked_fingerprints_equal_brute_force(spark, monkeypatch, crowded):
     assert found == {(i, j) for i in range(len(values)) for j in range(i + 1, len(values)) if bits_apart(values[i], values[j]) <= 3}
 
 
+def test_the_plan_of_the_fingerprint_index_is_small(spark):
+    links = simhash.linked_fingerprints(spark.createDataFrame([(1, 2)], "node long, fp long"))
+    assert len(links._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
 def test_near_duplicates_of_odd_rows(odd):
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(odd).collect()}
     assert groups == {1: 1, 2: 1, 8: 1, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 9: 9}

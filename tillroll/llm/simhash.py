@@ -54,15 +54,16 @@ def fingerprints(docs: DataFrame, words_each: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, docs.select("doc_id").schema.add("fp", "long"))
 
 
-def _entries(nodes: DataFrame, positions: list[tuple[int, ...]]) -> DataFrame:
-    """The index entries of each row: the number of the tuple of positions, and the fingerprint's bytes there."""
-    def value(chosen: tuple[int, ...]) -> Column:
-        return sum((F.shiftleft(F.shiftright("fp", 8 * position).bitwiseAND(F.lit(0xFF)), 8 * place)
-                    for place, position in enumerate(chosen)), F.lit(0).cast("long"))
+def _masks(positions: list[tuple[int, ...]]) -> Column:
+    """For each tuple of positions, a number whose bits are set in the bytes there."""
+    masks = [sum(0xFF << 8 * position for position in chosen) for chosen in positions]
+    return F.expr(f"array({', '.join(f'{(mask ^ 1 << 63) - (1 << 63)}L' for mask in masks)})")
 
-    entries = F.array(*[F.struct(F.lit(number).alias("number"), value(chosen).alias("bytes"))
-                        for number, chosen in enumerate(positions)])
-    return nodes.withColumn("entry", F.explode(entries)).select("*", "entry.*").drop("entry")
+
+def _entries(nodes: DataFrame, masks: Column) -> DataFrame:
+    """The index entries of each row: the place of each of its ``masks`` as ``number``, and the fingerprint's bytes there."""
+    entries = nodes.select("*", F.posexplode(masks).alias("number", "mask"))
+    return entries.withColumn("bytes", F.col("fp").bitwiseAND(F.col("mask"))).drop("mask")
 
 
 def linked_fingerprints(nodes: DataFrame, most_bits: int = 3) -> DataFrame:
@@ -78,11 +79,11 @@ def linked_fingerprints(nodes: DataFrame, most_bits: int = 3) -> DataFrame:
     """
     if not 0 <= most_bits <= 3:
         raise ValueError("the byte index finds pairs that differ in at most three bits")
-    index = _entries(nodes.select("fp", "node"), INDEXED)
+    index = _entries(nodes.select("fp", "node"), _masks(INDEXED))
     crowded = index.groupBy("number", "bytes").count().where(F.col("count") > CROWDED).select("number", "bytes")
     apart = (index.join(crowded, ["number", "bytes"], "left_semi").select("fp", "node", F.col("number").alias("parent")))
-    apart = (_entries(apart, DIVIDED).where(F.floor(F.col("number") / 10) == F.col("parent"))
-             .select("fp", "node", (F.col("number") + len(INDEXED)).alias("number"), "bytes"))
+    apart = (_entries(apart, F.slice(_masks(DIVIDED), 10 * F.col("parent") + 1, 10))
+             .select("fp", "node", (10 * F.col("parent") + F.col("number") + len(INDEXED)).alias("number"), "bytes"))
     index = index.join(crowded, ["number", "bytes"], "left_anti").select("fp", "node", "number", "bytes").unionByName(apart)
 
     difference = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
