@@ -164,3 +164,13 @@ def test_empty_tables(spark, documents, scratch):
     assert simhash.near_duplicates(empty).count() == 0
     assert line_dedup.without_repeated_lines(empty).count() == 0
     assert exact_dedup.duplicate_groups(empty, registered(spark, empty, scratch)).count() == 0
+
+
+@pytest.mark.parametrize("few, reads", [(line_dedup.FEW_KEYS, 1), (0, 2)])
+def test_texts_are_read_once_if_few_lose_lines(spark, documents, scratch, monkeypatch, few, reads):
+    monkeypatch.setattr(line_dedup, "FEW_KEYS", few)
+    documents([(1, f"{PROSE}\nown", "en", "a"), (2, f"other\n{PROSE}", "en", "a"), (3, None, None, None)]).write.parquet(f"{scratch}/docs")
+    left = line_dedup.without_repeated_lines(spark.read.parquet(f"{scratch}/docs"))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: f"{PROSE}\nown", 2: "other", 3: None}
+    plan = left._jdf.queryExecution().optimizedPlan()
+    assert sum("text#" in line for line in plan.toString().splitlines() if "Relation" in line) == reads

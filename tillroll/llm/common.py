@@ -63,7 +63,7 @@ def maybe_in(rows: DataFrame, key: str, keys: DataFrame, filter_bits: int = FILT
     marks = (keys.select(place.alias("place"))
              .select(F.shiftright("place", 6).alias("id"), F.expr("shiftleft(1L, int(place % 64))").alias("bit")))
     bits = (rows.sparkSession.range(filter_bits // 64).join(marks.groupBy("id").agg(F.bit_or("bit").alias("bits")), "id", "left")
-            .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("bits"))
+            .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("bits"))
             .select(F.col("bits.bits").alias("_bits")))
     hit = F.getbit(F.get("_bits", F.shiftright(place, 6)), (place % 64).cast("int")) == 1
     return rows.crossJoin(F.broadcast(bits)).withColumn("maybe", hit).drop("_bits")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import maybe_in, packed, releasing, stage, table, text_bytes, text_slices
 from tillroll.llm.words import mixed, words
-from tillroll.session import sent_if_few
+from tillroll.session import FEW_KEYS, sent_if_few
 
 #: Lines match when their sets of words have at least this Jaccard similarity, in hundredths.
 SIMILAR = 80
@@ -92,8 +92,8 @@ def line_sets(docs: DataFrame) -> DataFrame:
                 part = batch.slice(start, end - start)
                 data, offsets = text_bytes(part.column("text"))
                 found = words(data, offsets, quick=True)
-                feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
-                line = feeds[found.start] + found.text  # texts are apart, as are their lines
+                feeds = np.flatnonzero(data == 0x0A)
+                line = np.searchsorted(feeds, found.start) + found.text  # texts are apart, as are their lines
                 order = _rarest_first(line, found.hash, ranks.value)
                 line, word, text = line[order], found.hash[order], found.text[order]
                 new = np.ones(len(line), bool)
@@ -115,7 +115,7 @@ def line_sets(docs: DataFrame) -> DataFrame:
                 owner = text[first]
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(owner)),
-                     pa.array((line[first] - owner - feeds[offsets[owner]]).astype(np.int32)),
+                     pa.array((line[first] - owner - np.searchsorted(feeds, offsets[owner])).astype(np.int32)),
                      pa.array(n.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in numbers),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))],
                     ["doc_id", "line", "n", "set", "low", "high", "prefix"])
@@ -289,11 +289,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     any word of their prefixes.
     """
     lines = stage(line_sets(docs), "lines")
-    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                    *[F.any_value(c).alias(c) for c in ("n", "low", "high", "prefix")])
+    sets = (lines.groupBy("set").agg(F.min(F.struct("doc_id", "line", "n", "low", "high", "prefix")).alias("led"))
+            .select("set", F.struct("led.doc_id", "led.line").alias("first"), "led.n", "led.low", "led.high", "led.prefix"))
     sets = stage(sets.orderBy("first").withColumn("at", F.monotonically_increasing_id()), "line-sets")
     buckets = 1 + (sets.agg(F.sum(F.size("prefix"))).first()[0] or 0) // ENTRIES
-    leading = sets.select("*", F.lit(False).alias("settled"), F.slice(F.array_sort("prefix"), 1, LEADING).alias("words"))
+    leading = sets.select("*", F.lit(False).alias("settled"), F.slice(F.sort_array("prefix"), 1, LEADING).alias("words"))
     settled = stage(_similar(docs, sets, _candidates(leading, _to_leaders, buckets, ordered=False)), "lines-settled")
     marked = sets.join(sent_if_few(settled), F.col("at") == F.col("b"), "left").select(
         "at", "n", "low", "high", F.col("b").isNotNull().alias("settled"), F.col("prefix").alias("words"))
@@ -301,21 +301,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     led = sets.select("at", F.col("set").alias("_set"), "first").join(sent_if_few(again), F.col("at") == F.col("b"), "left")
     return (lines.select("doc_id", "line", "set").join(led, F.col("set") == F.col("_set"))
             .where(F.col("b").isNotNull() | ~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines")))
+            .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 
 def edited(docs: DataFrame) -> DataFrame:
     """Each document whole as ``row``, its text without the lines that repeat an earlier one, and ``removed``, their numbers."""
-    gone = stage(repeated_lines(docs).select("doc_id", F.col("lines").alias("removed")), "lines-removed")
-    asked = maybe_in(packed(docs), "doc_id", gone)
-    gone = sent_if_few(gone)
+    gone = stage(repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("removed")), "lines-removed")
     none = F.array().cast("array<int>")
     kept = F.filter(F.split("row.text", "\n", -1), lambda _, place: ~F.array_contains("removed", place))
-    touched = (asked.where("maybe").join(gone.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-               .select(F.when(F.col("removed").isNull(), F.col("row"))
-                       .otherwise(F.col("row").withField("text", F.array_join(kept, "\n"))).alias("row"),
-                       F.coalesce("removed", none).alias("removed")))
-    return asked.where("not maybe").select("row", none.alias("removed")).unionByName(touched)
+
+    def cut(rows: DataFrame, gone: DataFrame) -> DataFrame:
+        return (rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+                .select(F.when(F.col("removed").isNull(), F.col("row"))
+                        .otherwise(F.col("row").withField("text", F.array_join(kept, "\n"))).alias("row"),
+                        F.coalesce("removed", none).alias("removed")))
+
+    if gone.count() <= FEW_KEYS:  # sent to all tasks, so no text is shuffled and each is read once
+        return cut(packed(docs), F.broadcast(gone))
+    asked = maybe_in(packed(docs), "doc_id", gone.withColumnRenamed("_id", "doc_id"))
+    return asked.where("not maybe").select("row", none.alias("removed")).unionByName(cut(asked.where("maybe"), gone))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
